@@ -170,9 +170,9 @@ def fit_additive_effects(
                 F.sum("n").alias("n"), F.sum(F.col("s") - F.col("n") * F.col("_bg")).alias("_s"))
             effects["year"] = save("year", by_year.select(
                 "release_year", "n", shrunken_effect(F.col("_s"), F.col("n"), pen["year"]).alias("effect")))
-    spark = data.sparkSession
-    params = spark.createDataFrame(
-        [(s, pen[s], mu) for s in stages], "stage string, penalty double, mu double")
+    rows = F.array(*[F.struct(F.lit(s).alias("stage"), F.lit(pen[s]).cast("double").alias("penalty"),
+                              F.lit(mu).cast("double").alias("mu")) for s in stages])
+    params = data.sparkSession.range(1).select(F.explode(rows).alias("p")).select("p.*")
     write_table(params.coalesce(1), ws.path(name, "params"))
     return AdditiveEffectsModel(mu=mu, penalties=pen, effects=effects, attributes=attributes,
                                 stages=stages)

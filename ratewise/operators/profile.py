@@ -108,8 +108,10 @@ def rows_of_frequent_keys(df: DataFrame, key: str, min_count: int) -> DataFrame:
 
     Counts come from a partial aggregate and return by a semi join, instead
     of a window that would put all rows of the largest group in one task.
+    Adaptive execution broadcasts the key set when its measured size is
+    small and otherwise splits skewed partitions of the semi join.
     """
-    keys = broadcast_if_small(frequent_keys(df, key, min_count).select(key))
+    keys = frequent_keys(df, key, min_count).select(key)
     return df.join(keys, key, "left_semi")
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.functions.columns import seeded_key
-from ratewise.session import broadcast_if_small
+from ratewise.session import write_table
 
 QUANTILES = [0.0, 0.25, 0.5, 0.75, 1.0]
 
@@ -106,14 +106,16 @@ def stratified_draw(
     buckets = {r: F.substring(keys[r], 1, digits) for r in live}
 
     # 2. Rows per (rep, stratum, bucket); running totals find the bucket
-    #    holding each stratum's quota.
+    #    holding each stratum's quota.  Each row is hashed once per rep.
     cells = F.array(*[
         F.when(elig[r], F.struct(F.lit(r).alias("rep"), strata[r].alias("stratum"),
-                                 buckets[r].alias("bucket")))
+                                 keys[r].alias("key")))
         for r in live])
-    bucket_counts = (df.select(F.explode(cells).alias("c")).where(F.col("c").isNotNull())
-                     .select("c.*").groupBy("rep", "stratum", "bucket")
-                     .agg(F.count(F.lit(1)).alias("cnt")))
+    exploded = (df.select(F.explode(cells).alias("c"), rid.alias("rid"))
+                .where(F.col("c").isNotNull())
+                .select("c.rep", "c.stratum", "c.key", "rid",
+                        F.substring(F.col("c.key"), 1, digits).alias("bucket")))
+    bucket_counts = exploded.groupBy("rep", "stratum", "bucket").agg(F.count(F.lit(1)).alias("cnt"))
     part = Window.partitionBy("rep", "stratum")
     running = part.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     quota = F.ceil(F.lit(Decimal(str(draw.p))) * F.sum("cnt").over(part)).cast("bigint")
@@ -127,35 +129,36 @@ def stratified_draw(
 
     # 3. Rank only the rows of straddling buckets; the row at the quota is the
     #    stratum's cut-off.
-    cutoffs: dict[int, list[tuple[int, str, str]]] = {r: [] for r in live}
+    cutoffs: dict[int, dict[int, str]] = {r: {} for r in live}
     if straddle:
-        probes = []
+        hit = F.lit(False)
+        need = F.lit(None).cast("bigint")
         for t in straddle:
-            r = t["rep"]
-            hit = elig[r] & (strata[r] == t["stratum"]) & (buckets[r] == t["bucket"])
-            probes.append(F.when(hit, F.struct(
-                F.lit(r).alias("rep"), F.lit(t["stratum"]).alias("stratum"),
-                F.lit(t["need"]).alias("need"), keys[r].alias("key"), rid.alias("rid"))))
-        ranked = (df.select(F.explode(F.array(*probes)).alias("c")).where(F.col("c").isNotNull())
-                  .select("c.*")
+            cond = ((F.col("rep") == t["rep"]) & (F.col("stratum") == t["stratum"])
+                    & (F.col("bucket") == t["bucket"]))
+            hit = hit | cond
+            need = F.when(cond, F.lit(t["need"])).otherwise(need)
+        ranked = (exploded.where(hit).withColumn("need", need)
                   .withColumn("_rank", F.row_number().over(
                       Window.partitionBy("rep", "stratum").orderBy("key", "rid")))
                   .where(F.col("_rank") == F.col("need"))
                   .select("rep", "stratum", "key", "rid").collect())
         for t in ranked:
-            cutoffs[t["rep"]].append((t["stratum"], t["key"], t["rid"]))
+            cutoffs[t["rep"]][t["stratum"]] = t["key"] + t["rid"]
 
-    # 4. Per-row comparison with the cut-offs.
+    # 4. Per-row comparison with the cut-offs.  The hash has a fixed length,
+    #    so comparing ``hash || row_id`` as text orders rows by hash, then id.
     flags: dict[int, Column] = {}
     for r in reps:
-        if r not in live:
+        if r not in live or not cutoffs[r]:
             flags[r] = F.lit(False)
             continue
-        cond = F.lit(False)
-        for s, k, i in cutoffs[r]:
-            below = (keys[r] < F.lit(k)) | ((keys[r] == F.lit(k)) & (rid <= F.lit(i)))
-            cond = cond | ((strata[r] == F.lit(s)) & below)
-        flags[r] = elig[r] & cond
+        cut = None
+        for stratum, value in sorted(cutoffs[r].items()):
+            cut = (F.when(strata[r] == F.lit(stratum), F.lit(value)) if cut is None
+                   else cut.when(strata[r] == F.lit(stratum), F.lit(value)))
+        below = F.concat(keys[r], rid) <= cut
+        flags[r] = elig[r] & F.coalesce(below, F.lit(False))
     return flags
 
 
@@ -176,7 +179,7 @@ def holdout_split(obs: DataFrame, p: float = 0.1, seed: int = 1,
     marked = obs.withColumn("drawn", drawn)
     undrawn = marked.where(~F.col("drawn"))
     users = undrawn.select("user_id").distinct().withColumn("_u", F.lit(True))
-    movies = broadcast_if_small(undrawn.select("movie_id").distinct().withColumn("_m", F.lit(True)))
+    movies = undrawn.select("movie_id").distinct().withColumn("_m", F.lit(True))
     held = (marked.where(F.col("drawn"))
             .join(users, "user_id", "left").join(movies, "movie_id", "left"))
     role = F.when(_flag("_u") & _flag("_m"), F.lit(VALIDATION)).otherwise(F.lit(TRAIN))
@@ -202,7 +205,7 @@ def approx_holdout_split(obs: DataFrame, p: float = 0.1, seed: int = 1,
     marked = obs.withColumn("drawn", bernoulli_draw(id_col, p, seed, "holdout"))
     undrawn = marked.where(~F.col("drawn"))
     users = undrawn.select("user_id").distinct().withColumn("_u", F.lit(True))
-    movies = broadcast_if_small(undrawn.select("movie_id").distinct().withColumn("_m", F.lit(True)))
+    movies = undrawn.select("movie_id").distinct().withColumn("_m", F.lit(True))
     held = (marked.where(F.col("drawn"))
             .join(users, "user_id", "left").join(movies, "movie_id", "left"))
     role = F.when(_flag("_u") & _flag("_m"), F.lit(VALIDATION)).otherwise(F.lit(TRAIN))
@@ -221,7 +224,7 @@ def scored_col(rep: int) -> str:
 
 def resample_membership(train: DataFrame, times: int = 5, p: float = 0.2, inner_p: float = 0.2,
                         seed: int = 1, label: str = "rating",
-                        id_col: str = "rating_id") -> DataFrame:
+                        id_col: str = "rating_id", stage_path: str | None = None) -> DataFrame:
     """Repeated stratified resamples of a training table and a tuning split inside each.
 
     One row per input row (not one per rep) with, for each rep ``r``:
@@ -234,10 +237,15 @@ def resample_membership(train: DataFrame, times: int = 5, p: float = 0.2, inner_
       training part (every part but ``test``), the rows a rep is scored on.
 
     Test parts of different reps are independent and may overlap.
+    ``stage_path``, a workspace path, stores the outer draw for the later passes.
     """
     reps = list(range(1, times + 1))
     outer = stratified_draw(train, Draw(p, seed, "outer"), reps, label, id_col)
     marked = train.withColumns({f"_test_{r}": outer[r] for r in reps})
+    if stage_path is not None:
+        # The inner draw, the key flags and the final join all read the outer
+        # flags; writing them once spares recomputing five hashes per row.
+        marked = write_table(marked, stage_path)
     inner = stratified_draw(marked, Draw(inner_p, seed, "inner"), reps, label, id_col,
                             eligible={r: ~F.col(f"_test_{r}") for r in reps})
     marked = marked.withColumns({f"_inner_{r}": inner[r] for r in reps})
@@ -249,8 +257,10 @@ def resample_membership(train: DataFrame, times: int = 5, p: float = 0.2, inner_
                      F.max(~F.col(f"_test_{r}")).alias(f"{key}_tr_{r}")]
         return marked.groupBy(key).agg(*aggs)
 
-    users = broadcast_if_small(key_flags("user_id"))
-    movies = broadcast_if_small(key_flags("movie_id"))
+    # The flag tables are aggregates not yet materialized; adaptive execution
+    # measures their shuffled size and broadcasts them only when small.
+    users = key_flags("user_id")
+    movies = key_flags("movie_id")
     joined = marked.join(users, "user_id").join(movies, "movie_id")
     out = []
     for r in reps:

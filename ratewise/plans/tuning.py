@@ -53,7 +53,8 @@ def membership_columns(times: int = TIMES) -> list[str]:
 def resample_table(ratings: DataFrame, ws: Workspace, run: str, times: int = TIMES) -> DataFrame:
     """Five stratified 80/20 resamples with inner tuning splits, written to the workspace."""
     keyed = keyed_ratings(ratings, ws, run)
-    membership = resample_membership(keyed, times, RESAMPLE_P, RESAMPLE_P, SEED)
+    membership = resample_membership(keyed, times, RESAMPLE_P, RESAMPLE_P, SEED,
+                                     stage_path=ws.path(run, "outer"))
     return write_table(membership, ws.path(run, "resamples"))
 
 
@@ -230,7 +231,8 @@ def tune_fit_and_score(ratings: DataFrame, movies: DataFrame, ws: Workspace, run
     split = write_table(holdout_split(keyed, HOLDOUT_P, SEED), ws.path(run, "split"),
                         partition_by=["role"])
     train = split.where(F.col("role") == TRAIN).select("rating_id", *RATING_COLS)
-    membership = write_table(resample_membership(train, TIMES, RESAMPLE_P, RESAMPLE_P, SEED),
+    membership = write_table(resample_membership(train, TIMES, RESAMPLE_P, RESAMPLE_P, SEED,
+                                                 stage_path=ws.path(run, "outer")),
                              ws.path(run, "resamples"))
     tuning = ResampleTuning(membership.select("user_id", "movie_id", "rating", *membership_columns()),
                             attrs, ws, f"{run}/tuning", TIMES)
