@@ -32,7 +32,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.operators.effects import EFFECT_NAMES, STAGE_KEYS, STAGES
@@ -58,53 +58,67 @@ def col_name(stat: str, part: str, rep: int) -> str:
     return f"{stat}_{part}_{rep}"
 
 
-def _part_conditions(rep: int) -> dict[str, Column]:
-    part = F.col(part_col(rep))
+def sql_double(x: float) -> str:
+    """A double literal for a SQL expression."""
+    return f"CAST('{float(x)!r}' AS DOUBLE)"
+
+
+# The expressions below are SQL text: one wide aggregate is parsed by Spark in
+# a single call instead of being assembled from hundreds of Column objects.
+
+def _part_conditions(rep: int) -> dict[str, str]:
     return {
-        "in": part == INNER_TRAIN,
-        "it": part == INNER_TEST,
-        "tr": part != TEST,
-        "sc": F.col(scored_col(rep)),
+        "in": f"{part_col(rep)} = '{INNER_TRAIN}'",
+        "it": f"{part_col(rep)} = '{INNER_TEST}'",
+        "tr": f"{part_col(rep)} <> '{TEST}'",
+        "sc": scored_col(rep),
     }
 
 
-def part_sums(df: DataFrame, keys: Sequence[str], residual: Column, times: int) -> DataFrame:
-    """Per key: ``n``, ``s`` and ``q`` of ``residual`` on each part of each rep, one pass."""
+def part_sums(df: DataFrame, keys: Sequence[str], residual: str, times: int) -> DataFrame:
+    """Per key: ``n``, ``s`` and ``q`` of the SQL expression ``residual`` on each part of each rep."""
+    e = f"({residual})"
     aggs = []
     for r in range(1, times + 1):
         for p, cond in _part_conditions(r).items():
-            e = F.when(cond, residual).otherwise(F.lit(0.0))
-            aggs += [F.count_if(cond).alias(col_name("n", p, r)),
-                     F.sum(e).alias(col_name("s", p, r)),
-                     F.sum(e * e).alias(col_name("q", p, r))]
-    return df.groupBy(*keys).agg(*aggs)
+            aggs += [f"count_if({cond}) AS {col_name('n', p, r)}",
+                     f"sum(CASE WHEN {cond} THEN {e} ELSE 0D END) AS {col_name('s', p, r)}",
+                     f"sum(CASE WHEN {cond} THEN {e} * {e} ELSE 0D END) AS {col_name('q', p, r)}"]
+    return df.groupBy(*keys).agg(*[F.expr(a) for a in aggs])
 
 
 def sum_columns(times: int) -> list[str]:
     return [col_name(st, p, r) for r in range(1, times + 1) for p in PARTS for st in STATS]
 
 
-def shift_sums(df: DataFrame, keys: Sequence[str], offset: Column, times: int) -> DataFrame:
-    """Sums of ``x - c`` from sums of ``x``, with ``c`` constant on each row of ``df``."""
-    c = F.coalesce(offset, F.lit(0.0))
-    cols = [F.col(k) for k in keys]
+def shift_sums(df: DataFrame, keys: Sequence[str], offset: str, times: int) -> DataFrame:
+    """Sums of ``x - c`` from sums of ``x``, with the SQL expression ``c`` constant on each row."""
+    inner = df.selectExpr(*keys, *sum_columns(times), f"coalesce({offset}, 0D) AS _c")
+    cols = list(keys)
     for r in range(1, times + 1):
         for p in PARTS:
-            n, s, q = (F.col(col_name(st, p, r)) for st in STATS)
-            cols += [n.alias(col_name("n", p, r)),
-                     (s - n * c).alias(col_name("s", p, r)),
-                     (q - 2 * c * s + n * c * c).alias(col_name("q", p, r))]
-    return df.select(*cols)
+            n, sm, q = (col_name(st, p, r) for st in STATS)
+            cols += [n, f"{sm} - {n} * _c AS {sm}", f"{q} - 2 * _c * {sm} + {n} * _c * _c AS {q}"]
+    return inner.selectExpr(*cols)
 
 
 def roll_up(df: DataFrame, keys: Sequence[str], times: int) -> DataFrame:
     """Add the sums of all rows with equal ``keys`` (null keys form one group)."""
-    return df.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sum_columns(times)])
+    return df.groupBy(*keys).agg(*[F.expr(f"sum({c}) AS {c}") for c in sum_columns(times)])
+
+
+def _effect(s: str, n: str, penalty: float) -> str:
+    lam = sql_double(penalty)
+    return f"CASE WHEN {n} > 0 AND {n} + {lam} > 0 THEN {s} / ({n} + {lam}) END"
 
 
-def _effect(s: Column, n: Column, penalty: float | Column) -> Column:
-    lam = penalty if isinstance(penalty, Column) else F.lit(float(penalty))
-    return F.when((n > 0) & (n + lam > 0), s / (n + lam))
+def _long_by_rep(sums: DataFrame, train: str, test: str, times: int) -> DataFrame:
+    """One row per key and rep: ``n, s`` of the fitting part, ``m, t, q`` of the scored part."""
+    items = ", ".join(
+        f"named_struct('rep', {r}, 'n', {col_name('n', train, r)}, 's', {col_name('s', train, r)}, "
+        f"'m', {col_name('n', test, r)}, 't', {col_name('s', test, r)}, 'q', {col_name('q', test, r)})"
+        for r in range(1, times + 1))
+    return sums.selectExpr(f"explode(array({items})) AS x").selectExpr("x.*").where("m > 0")
 
 
 def penalty_curve(sums: DataFrame, penalties: Sequence[float], times: int) -> DataFrame:
@@ -113,24 +127,18 @@ def penalty_curve(sums: DataFrame, penalties: Sequence[float], times: int) -> Da
     Keys with inner-test rows but no inner-training rows would have no
     effect; their presence makes the rep's RMSE null, as a missing prediction does.
     """
-    items = F.array(*[F.struct(
-        F.lit(r).alias("rep"),
-        F.col(col_name("n", "in", r)).alias("n"), F.col(col_name("s", "in", r)).alias("s"),
-        F.col(col_name("n", "it", r)).alias("m"), F.col(col_name("s", "it", r)).alias("t"),
-        F.col(col_name("q", "it", r)).alias("q")) for r in range(1, times + 1)])
-    long = sums.select(F.explode(items).alias("x")).select("x.*").where(F.col("m") > 0)
-    aggs = [F.sum("m").alias("den"), F.count_if(F.col("n") == 0).alias("missing")]
+    long = _long_by_rep(sums, "in", "it", times)
+    aggs = ["sum(m) AS den", "count_if(n = 0) AS missing"]
     for i, lam in enumerate(penalties):
-        b = _effect(F.col("s"), F.col("n"), lam)
-        aggs.append(F.sum(F.col("q") - 2 * b * F.col("t") + F.col("m") * b * b).alias(f"num_{i}"))
-    per_rep = long.groupBy("rep").agg(*aggs)
-    points = F.array(*[F.struct(F.lit(float(lam)).alias("penalty"), F.col(f"num_{i}").alias("num"))
-                       for i, lam in enumerate(penalties)])
-    rmse = F.when((F.col("missing") == 0) & (F.col("den") > 0),
-                  F.sqrt(F.greatest(F.col("p.num"), F.lit(0.0)) / F.col("den")))
-    return per_rep.select(F.col("rep").cast("int").alias("rep"), F.explode(points).alias("p"),
-                          "missing", "den").select("rep", F.col("p.penalty").alias("penalty"),
-                                                   rmse.alias("rmse"))
+        b = f"({_effect('s', 'n', lam)})"
+        aggs.append(f"sum(q - 2 * {b} * t + m * {b} * {b}) AS num_{i}")
+    per_rep = long.groupBy("rep").agg(*[F.expr(a) for a in aggs])
+    points = ", ".join(f"named_struct('penalty', {sql_double(lam)}, 'num', num_{i})"
+                       for i, lam in enumerate(penalties))
+    return per_rep.selectExpr("CAST(rep AS INT) AS rep", f"explode(array({points})) AS p",
+                              "missing", "den").selectExpr(
+        "rep", "p.penalty AS penalty",
+        "CASE WHEN missing = 0 AND den > 0 THEN sqrt(greatest(p.num, 0D) / den) END AS rmse")
 
 
 def best_penalties(curve: DataFrame) -> DataFrame:
@@ -145,8 +153,8 @@ def best_penalties(curve: DataFrame) -> DataFrame:
 
 def rep_effects(sums: DataFrame, key: str, penalty: float, times: int) -> DataFrame:
     """``key, effect_1 .. effect_times``: the effect fitted on each rep's training part."""
-    return sums.select(key, *[
-        _effect(F.col(col_name("s", "tr", r)), F.col(col_name("n", "tr", r)), penalty).alias(f"effect_{r}")
+    return sums.selectExpr(key, *[
+        f"{_effect(col_name('s', 'tr', r), col_name('n', 'tr', r), penalty)} AS effect_{r}"
         for r in range(1, times + 1)])
 
 
@@ -155,12 +163,12 @@ def averaged_effects(sums: DataFrame, key: str, penalty: float, times: int) -> D
 
     A rep without the key is skipped, not counted as zero.
     """
-    per_rep = [_effect(F.col(col_name("s", "tr", r)), F.col(col_name("n", "tr", r)), penalty)
-               for r in range(1, times + 1)]
-    present = sum((F.when(b.isNotNull(), F.lit(1)).otherwise(F.lit(0)) for b in per_rep), F.lit(0))
-    total = sum((F.coalesce(b, F.lit(0.0)) for b in per_rep), F.lit(0.0))
-    return sums.select(key, F.when(present > 0, total / present).alias("effect"),
-                       present.cast("int").alias("reps")).where(F.col("reps") > 0)
+    wide = rep_effects(sums, key, penalty, times)
+    effects = [f"effect_{r}" for r in range(1, times + 1)]
+    present = " + ".join(f"CASE WHEN {e} IS NULL THEN 0 ELSE 1 END" for e in effects)
+    total = " + ".join(f"coalesce({e}, 0D)" for e in effects)
+    return wide.selectExpr(key, f"CAST({present} AS INT) AS reps", f"{total} AS _total").selectExpr(
+        key, "CASE WHEN reps > 0 THEN _total / reps END AS effect", "reps").where("reps > 0")
 
 
 def rep_scores(sums: DataFrame, penalty: float | None, times: int) -> DataFrame:
@@ -168,19 +176,14 @@ def rep_scores(sums: DataFrame, penalty: float | None, times: int) -> DataFrame:
 
     A scored key without training rows has no effect, which makes that rep's RMSE null.
     """
-    items = F.array(*[F.struct(
-        F.lit(r).alias("rep"),
-        F.col(col_name("n", "tr", r)).alias("n"), F.col(col_name("s", "tr", r)).alias("s"),
-        F.col(col_name("n", "sc", r)).alias("m"), F.col(col_name("s", "sc", r)).alias("t"),
-        F.col(col_name("q", "sc", r)).alias("q")) for r in range(1, times + 1)])
-    long = sums.select(F.explode(items).alias("x")).select("x.*").where(F.col("m") > 0)
-    b = F.lit(0.0) if penalty is None else _effect(F.col("s"), F.col("n"), penalty)
+    long = _long_by_rep(sums, "tr", "sc", times)
+    b = "0D" if penalty is None else f"({_effect('s', 'n', penalty)})"
     per_rep = long.groupBy("rep").agg(
-        F.sum("m").alias("den"), F.count_if(b.isNull()).alias("missing"),
-        F.sum(F.col("q") - 2 * b * F.col("t") + F.col("m") * b * b).alias("num"))
-    return per_rep.select(F.col("rep").cast("int").alias("rep"), F.when(
-        (F.col("missing") == 0) & (F.col("den") > 0),
-        F.sqrt(F.greatest(F.col("num"), F.lit(0.0)) / F.col("den"))).alias("rmse"))
+        F.expr("sum(m) AS den"), F.expr(f"count_if({b} IS NULL) AS missing"),
+        F.expr(f"sum(q - 2 * {b} * t + m * {b} * {b}) AS num"))
+    return per_rep.selectExpr(
+        "CAST(rep AS INT) AS rep",
+        "CASE WHEN missing = 0 AND den > 0 THEN sqrt(greatest(num, 0D) / den) END AS rmse")
 
 
 def mean_score(scores: DataFrame) -> float | None:
@@ -238,14 +241,14 @@ class ResampleTuning:
         """Pass 1: per-movie sums of the raw rating."""
         if self._raw is None:
             self._raw = self._save(
-                part_sums(self.membership, ["movie_id"], F.col("rating"), self.times), "sums_raw")
+                part_sums(self.membership, ["movie_id"], "rating", self.times), "sums_raw")
         return self._raw
 
     def resampled_mean(self) -> float:
         """``mu``: the unweighted mean over reps of each training part's mean rating."""
         if self.mu is None:
             raw = self.raw_movie_sums()
-            row = raw.agg(*[(F.sum(col_name("s", "tr", r)) / F.sum(col_name("n", "tr", r))).alias(f"m{r}")
+            row = raw.agg(*[F.expr(f"sum({col_name('s', 'tr', r)}) / sum({col_name('n', 'tr', r)}) AS m{r}")
                             for r in range(1, self.times + 1)]).first()
             self.mu = sum(row[f"m{r}"] for r in range(1, self.times + 1)) / self.times
         return self.mu
@@ -253,7 +256,7 @@ class ResampleTuning:
     def baseline_score(self) -> float | None:
         """Mean over reps of the RMSE of predicting ``mu`` on each rep's scored rows."""
         if self.baseline is None:
-            shifted = shift_sums(self.raw_movie_sums(), ["movie_id"], F.lit(self.resampled_mean()), self.times)
+            shifted = shift_sums(self.raw_movie_sums(), ["movie_id"], sql_double(self.resampled_mean()), self.times)
             self.baseline_scores = rep_scores(shifted, None, self.times)
             self.baseline = mean_score(self.baseline_scores)
         return self.baseline
@@ -282,7 +285,7 @@ class ResampleTuning:
             users = broadcast_if_small(self.results["user"].averaged.select(
                 "user_id", F.col("effect").alias("_au")))
             rest = self.membership.join(users, "user_id")
-            sums = part_sums(rest, ["movie_id"], F.col("rating") - F.col("_au"), self.times)
+            sums = part_sums(rest, ["movie_id"], "rating - _au", self.times)
             attrs = broadcast_if_small(self.attributes.select("movie_id", "genres", "release_year"))
             self._per_movie = self._save(sums.join(attrs, "movie_id", "left"), "sums_movie_rest")
         return self._per_movie
@@ -292,12 +295,12 @@ class ResampleTuning:
         movies = broadcast_if_small(self.results["movie"].averaged.select(
             "movie_id", F.col("effect").alias("_am")))
         out = pm.join(movies, "movie_id", "left")
-        offset = F.lit(self.resampled_mean()) + F.coalesce(F.col("_am"), F.lit(0.0))
+        offset = f"{sql_double(self.resampled_mean())} + coalesce(_am, 0D)"
         if with_genre:
             genres = broadcast_if_small(self.results["genres"].averaged.select(
                 F.col("genres").alias("_g"), F.col("effect").alias("_ag")))
             out = out.join(genres, out["genres"].eqNullSafe(genres["_g"]), "left")
-            offset = offset + F.coalesce(F.col("_ag"), F.lit(0.0))
+            offset = f"{offset} + coalesce(_ag, 0D)"
         return shift_sums(out, ["movie_id", "genres", "release_year"], offset, self.times)
 
     def run_stage(self, stage: str) -> StageTuning:
@@ -307,12 +310,12 @@ class ResampleTuning:
             self.run_stage(earlier)
         mu = self.resampled_mean()
         if stage == "movie":
-            sums = shift_sums(self.raw_movie_sums(), ["movie_id"], F.lit(mu), self.times)
+            sums = shift_sums(self.raw_movie_sums(), ["movie_id"], sql_double(mu), self.times)
         elif stage == "user":
             movies = broadcast_if_small(self.results["movie"].averaged.select(
                 "movie_id", F.col("effect").alias("_am")))
             with_m = self.membership.join(movies, "movie_id")
-            sums = part_sums(with_m, ["user_id"], F.col("rating") - F.lit(mu) - F.col("_am"), self.times)
+            sums = part_sums(with_m, ["user_id"], f"rating - {sql_double(mu)} - _am", self.times)
         elif stage == "genres":
             sums = roll_up(self._movie_offsets(False), ["genres"], self.times)
         else:

@@ -279,3 +279,36 @@ def tune_fit_and_score_model(spark: SparkSession, folder: str) -> DataFrame:
         *[F.lit(p[s]).cast("double").alias(f"{EFFECT_NAMES[s]}_penalty") for s in STAGES],
         F.lit(result.validation_rmse).cast("double").alias("validation_rmse"),
         F.lit(result.validation_rows).cast("bigint").alias("validation_rows"))
+
+
+def penalty_winners_by_rep(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stage and rep: the winning penalty and its inner-test RMSE, before averaging."""
+    tuning = _tuning(spark, folder, "tuning")
+    tuning.run()
+    parts = []
+    for s in STAGES:
+        curve = tuning.results[s].curve
+        best = curve.where(F.col("rmse").isNotNull()).groupBy("rep").agg(
+            F.min_by(F.struct("penalty", "rmse"), F.struct(F.round("rmse", 12), F.col("penalty"))).alias("b"))
+        parts.append(best.select(F.lit(EFFECT_NAMES[s]).alias("effect_name"), "rep",
+                                 F.col("b.penalty").alias("penalty"), F.col("b.rmse").alias("rmse")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def resample_stage_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per model and rep: the scored-test RMSE behind each averaged stage score."""
+    tuning = _tuning(spark, folder, "tuning")
+    tuning.run()
+    tuning.baseline_score()
+    parts = [tuning.baseline_scores.select(F.lit(0).alias("step"), F.lit("mean").alias("model_name"),
+                                           "rep", "rmse")]
+    for i, s in enumerate(STAGES, start=1):
+        parts.append(tuning.results[s].scores.select(F.lit(i).alias("step"), F.lit(f"+{s}").alias("model_name"),
+                                                     "rep", "rmse"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select(F.col("step").cast("int").alias("step"), "model_name", "rep", "rmse")
