@@ -8,7 +8,7 @@ regression or a matrix factorization.
 Three passes over the ratings fit all four stages:
 
 1. movie effect: aggregate ``rating - mu`` by movie;
-2. user effect: join the movie effect (a size-checked broadcast), aggregate by user;
+2. user effect: join the movie effect (broadcast by the planner when its file is small), aggregate by user;
 3. join both, aggregate what is left by movie.  Genres and release year are
    attributes of a movie, so the genre and year effects follow from that
    per-movie table (bounded by the catalogue) without touching ratings again.
@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.functions.stats import null_safe_rmse
-from ratewise.session import Workspace, broadcast_if_small, write_table
+from ratewise.session import Workspace, write_table
 
 STAGES = ("movie", "user", "genres", "year")
 STAGE_KEYS = {"movie": "movie_id", "user": "user_id", "genres": "genres", "year": "release_year"}
@@ -55,7 +55,7 @@ def lookup(table: DataFrame, key: str, name: str) -> DataFrame:
 
 def join_nullable_key(df: DataFrame, table: DataFrame, key: str, name: str) -> DataFrame:
     """Left join on a key where null matches null (null genres or year form one group)."""
-    right = broadcast_if_small(table.select(F.col(key).alias("_k"), F.col("effect").alias(name)))
+    right = table.select(F.col(key).alias("_k"), F.col("effect").alias(name))
     return df.join(right, df[key].eqNullSafe(right["_k"]), "left").drop("_k")
 
 
@@ -74,14 +74,14 @@ class AdditiveEffectsModel:
         stages = list(stages or self.stages)
         out = df
         if "movie" in stages:
-            out = out.join(broadcast_if_small(lookup(self.effects["movie"], "movie_id", "b_movie")),
+            out = out.join(lookup(self.effects["movie"], "movie_id", "b_movie"),
                            "movie_id", "left")
         if "user" in stages:
-            out = out.join(broadcast_if_small(lookup(self.effects["user"], "user_id", "b_user")),
+            out = out.join(lookup(self.effects["user"], "user_id", "b_user"),
                            "user_id", "left")
         if "genres" in stages or "year" in stages:
             if not {"genres", "release_year"} <= set(df.columns):
-                attrs = broadcast_if_small(self.attributes.select("movie_id", "genres", "release_year"))
+                attrs = self.attributes.select("movie_id", "genres", "release_year")
                 out = out.join(attrs, "movie_id", "left")
             if "genres" in stages:
                 out = join_nullable_key(out, self.effects["genres"], "genres", "b_genres")
@@ -148,18 +148,18 @@ def fit_additive_effects(
 
     effects["movie"] = save("movie", group_effect(data, "movie_id", rating - F.lit(mu), pen["movie"]))
     if "user" in stages:
-        bm = broadcast_if_small(lookup(effects["movie"], "movie_id", "_bm"))
+        bm = lookup(effects["movie"], "movie_id", "_bm")
         with_m = data.join(bm, "movie_id")
         effects["user"] = save("user", group_effect(
             with_m, "user_id", rating - F.lit(mu) - F.col("_bm"), pen["user"]))
     if "genres" in stages:
-        bm = broadcast_if_small(lookup(effects["movie"], "movie_id", "_bm"))
-        bu = broadcast_if_small(lookup(effects["user"], "user_id", "_bu"))
+        bm = lookup(effects["movie"], "movie_id", "_bm")
+        bu = lookup(effects["user"], "user_id", "_bu")
         rest = data.join(bm, "movie_id").join(bu, "user_id")
         per_movie = rest.groupBy("movie_id").agg(
             F.count(F.lit(1)).alias("n"),
             F.sum(rating - F.lit(mu) - F.col("_bm") - F.col("_bu")).alias("s"))
-        attrs = broadcast_if_small(attributes.select("movie_id", "genres", "release_year"))
+        attrs = attributes.select("movie_id", "genres", "release_year")
         per_movie = save("per_movie", per_movie.join(attrs, "movie_id", "left"))
         by_genre = per_movie.groupBy("genres").agg(F.sum("n").alias("n"), F.sum("s").alias("_s"))
         effects["genres"] = save("genres", by_genre.select(

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.functions.columns import release_year
-from ratewise.session import broadcast_if_small
 
 
 def movie_attributes(movies: DataFrame) -> DataFrame:
@@ -21,10 +20,11 @@ def enrich_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Ratings with their movie's title, genres and release year: the analysis table.
 
     A left join: a rating without a catalogue row stays, with null attributes.
-    The catalogue is broadcast when its size is proven small; otherwise the
-    shuffle join relies on adaptive execution to split the hot movie.
+    The planner broadcasts the catalogue when its file size is below the
+    broadcast threshold; otherwise the shuffle join relies on adaptive
+    execution to split the hot movie's partition.
     """
-    attrs = broadcast_if_small(movie_attributes(movies))
+    attrs = movie_attributes(movies)
     return ratings.join(attrs, "movie_id", "left").select(
         *ratings.columns, "title", "genres", "release_year"
     )
@@ -63,5 +63,5 @@ def removed_rows(df: DataFrame, other: DataFrame) -> DataFrame:
 
 def orphans(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Ratings whose movie id matches no catalogue row."""
-    ids = broadcast_if_small(movies.select("movie_id").distinct())
+    ids = movies.select("movie_id").distinct()
     return ratings.join(ids, "movie_id", "left_anti").select(*ratings.columns)

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.functions.stats import bin_edges, bin_index
-from ratewise.session import broadcast_if_small
 
 HIST_COLUMNS = ["bin", "lower", "upper", "n"]
 
@@ -169,7 +168,7 @@ def quality_check(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
     Two stacked aggregates (identical rows, then user-movie pairs) give all
     counts in one plan; catalogue misses are found per pair through a
-    size-checked broadcast of the movie ids.
+    join with the catalogue's movie ids, broadcast by the planner when small.
     """
     r = F.col("rating")
     cols = ["user_id", "movie_id", "rating", "rated_at"]
@@ -186,7 +185,7 @@ def quality_check(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         weighted(r.between(0.5, 5) & (r * 2 != F.floor(r * 2))).alias("off_scale"),
         weighted(F.col("rated_at").isNull()).alias("null_rated_at"),
     )
-    ids = broadcast_if_small(movies.select("movie_id").distinct().withColumn("_known", F.lit(True)))
+    ids = movies.select("movie_id").distinct().withColumn("_known", F.lit(True))
     joined = pairs.join(ids, "movie_id", "left")
     return joined.agg(
         F.sum("rows").alias("rows"),

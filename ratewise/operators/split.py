@@ -18,6 +18,7 @@ a per-row comparison with literals, with no join back and no global sort.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
@@ -56,6 +57,17 @@ def stratum_of(label: Column, cuts: Sequence[float]) -> Column:
     return s
 
 
+def _stratum_sql(label: str, cuts: Sequence[float]) -> str:
+    terms = [f"CAST({label} > CAST('{float(c)!r}' AS DOUBLE) AS INT)" for c in cuts[1:-1]]
+    return "(" + " + ".join(["0", *terms]) + ")"
+
+
+def _key_sql(draw: Draw, rep: int, id_col: str) -> str:
+    if not re.fullmatch(r"[A-Za-z0-9_]+", draw.salt):
+        raise ValueError(f"salt must be a plain word, got {draw.salt!r}")
+    return f"md5(concat('{int(draw.seed)}:{draw.salt}:{int(rep)}:', {id_col}))"
+
+
 def _bucket_digits(n_max: int) -> int:
     if n_max <= BUCKET_TARGET_ROWS:
         return 0
@@ -68,33 +80,33 @@ def stratified_draw(
     reps: Sequence[int],
     label: str = "rating",
     id_col: str = "rating_id",
-    eligible: Mapping[int, Column] | None = None,
+    eligible: Mapping[int, str] | None = None,
 ) -> dict[int, Column]:
     """For each rep, a boolean Column marking the rows of ``df`` the draw takes.
 
-    ``eligible[rep]`` restricts a rep's draw (and its quantiles) to some rows;
-    by default every row is eligible.  ``label`` must be non-null.  Three
-    small jobs run here: quantiles and counts, bucket counts, and the ranking
-    of the straddling buckets; they return at most a few numbers per rep and
-    stratum to the driver.
+    ``eligible[rep]``, a SQL condition, restricts a rep's draw (and its
+    quantiles) to some rows; by default every row is eligible.  ``label``
+    must be non-null.  Three small jobs run here: quantiles and counts,
+    bucket counts, and the ranking of the straddling buckets; they return at
+    most a few numbers per rep and stratum to the driver.  Expressions are
+    SQL text so that Spark parses each in one call.
     """
     reps = list(reps)
-    lab = F.col(label)
-    rid = F.col(id_col)
-    keys = {r: seeded_key(draw.seed, draw.salt, r, rid) for r in reps}
-    elig = {r: (eligible[r] if eligible is not None else F.lit(True)) for r in reps}
+    keys = {r: _key_sql(draw, r, id_col) for r in reps}
+    elig = {r: (f"({eligible[r]})" if eligible is not None else "true") for r in reps}
+    quantiles = "array(" + ", ".join(str(q) for q in QUANTILES) + ")"
 
     # 1. Quantile cuts and eligible counts per rep (one shared pass when all
     #    reps split the same rows).
     if eligible is None:
-        row = df.agg(F.percentile(lab, QUANTILES).alias("q"), F.count(lab).alias("n")).first()
+        row = df.agg(F.expr(f"percentile({label}, {quantiles}) AS q"), F.expr(f"count({label}) AS n")).first()
         cuts = {r: sorted(set(row["q"] or [])) for r in reps}
         counts = {r: row["n"] for r in reps}
     else:
         aggs = []
         for r in reps:
-            x = F.when(elig[r], lab)
-            aggs += [F.percentile(x, QUANTILES).alias(f"q{r}"), F.count(x).alias(f"n{r}")]
+            x = f"CASE WHEN {elig[r]} THEN {label} END"
+            aggs += [F.expr(f"percentile({x}, {quantiles}) AS q{r}"), F.expr(f"count({x}) AS n{r}")]
         row = df.agg(*aggs).first()
         cuts = {r: sorted(set(row[f"q{r}"] or [])) for r in reps}
         counts = {r: row[f"n{r}"] for r in reps}
@@ -102,19 +114,16 @@ def stratified_draw(
     if not live:
         return {r: F.lit(False) for r in reps}
     digits = _bucket_digits(max(counts[r] for r in live))
-    strata = {r: stratum_of(lab, cuts[r]) for r in live}
-    buckets = {r: F.substring(keys[r], 1, digits) for r in live}
+    strata = {r: _stratum_sql(label, cuts[r]) for r in live}
 
     # 2. Rows per (rep, stratum, bucket); running totals find the bucket
     #    holding each stratum's quota.  Each row is hashed once per rep.
-    cells = F.array(*[
-        F.when(elig[r], F.struct(F.lit(r).alias("rep"), strata[r].alias("stratum"),
-                                 keys[r].alias("key")))
-        for r in live])
-    exploded = (df.select(F.explode(cells).alias("c"), rid.alias("rid"))
-                .where(F.col("c").isNotNull())
-                .select("c.rep", "c.stratum", "c.key", "rid",
-                        F.substring(F.col("c.key"), 1, digits).alias("bucket")))
+    cells = ", ".join(
+        f"CASE WHEN {elig[r]} THEN named_struct('rep', {r}, 'stratum', {strata[r]}, 'key', {keys[r]}) END"
+        for r in live)
+    exploded = (df.selectExpr(f"explode(array({cells})) AS c", f"{id_col} AS rid")
+                .where("c IS NOT NULL")
+                .selectExpr("c.rep", "c.stratum", "c.key", "rid", f"substring(c.key, 1, {digits}) AS bucket"))
     bucket_counts = exploded.groupBy("rep", "stratum", "bucket").agg(F.count(F.lit(1)).alias("cnt"))
     part = Window.partitionBy("rep", "stratum")
     running = part.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -131,14 +140,11 @@ def stratified_draw(
     #    stratum's cut-off.
     cutoffs: dict[int, dict[int, str]] = {r: {} for r in live}
     if straddle:
-        hit = F.lit(False)
-        need = F.lit(None).cast("bigint")
-        for t in straddle:
-            cond = ((F.col("rep") == t["rep"]) & (F.col("stratum") == t["stratum"])
-                    & (F.col("bucket") == t["bucket"]))
-            hit = hit | cond
-            need = F.when(cond, F.lit(t["need"])).otherwise(need)
-        ranked = (exploded.where(hit).withColumn("need", need)
+        cases = " ".join(
+            f"WHEN rep = {t['rep']} AND stratum = {t['stratum']} AND bucket = '{t['bucket']}' THEN {t['need']}"
+            for t in straddle)
+        ranked = (exploded.withColumn("need", F.expr(f"CASE {cases} END"))
+                  .where("need IS NOT NULL")
                   .withColumn("_rank", F.row_number().over(
                       Window.partitionBy("rep", "stratum").orderBy("key", "rid")))
                   .where(F.col("_rank") == F.col("need"))
@@ -153,12 +159,9 @@ def stratified_draw(
         if r not in live or not cutoffs[r]:
             flags[r] = F.lit(False)
             continue
-        cut = None
-        for stratum, value in sorted(cutoffs[r].items()):
-            cut = (F.when(strata[r] == F.lit(stratum), F.lit(value)) if cut is None
-                   else cut.when(strata[r] == F.lit(stratum), F.lit(value)))
-        below = F.concat(keys[r], rid) <= cut
-        flags[r] = elig[r] & F.coalesce(below, F.lit(False))
+        cases = " ".join(f"WHEN {strata[r]} = {stratum} THEN '{value}'"
+                         for stratum, value in sorted(cutoffs[r].items()))
+        flags[r] = F.expr(f"{elig[r]} AND coalesce(concat({keys[r]}, {id_col}) <= CASE {cases} END, false)")
     return flags
 
 
@@ -247,31 +250,28 @@ def resample_membership(train: DataFrame, times: int = 5, p: float = 0.2, inner_
         # flags; writing them once spares recomputing five hashes per row.
         marked = write_table(marked, stage_path)
     inner = stratified_draw(marked, Draw(inner_p, seed, "inner"), reps, label, id_col,
-                            eligible={r: ~F.col(f"_test_{r}") for r in reps})
+                            eligible={r: f"NOT _test_{r}" for r in reps})
     marked = marked.withColumns({f"_inner_{r}": inner[r] for r in reps})
 
     def key_flags(key: str) -> DataFrame:
         aggs = []
         for r in reps:
-            aggs += [F.max(~F.col(f"_test_{r}") & ~F.col(f"_inner_{r}")).alias(f"{key}_in_{r}"),
-                     F.max(~F.col(f"_test_{r}")).alias(f"{key}_tr_{r}")]
+            aggs += [F.expr(f"max(NOT _test_{r} AND NOT _inner_{r}) AS {key}_in_{r}"),
+                     F.expr(f"max(NOT _test_{r}) AS {key}_tr_{r}")]
         return marked.groupBy(key).agg(*aggs)
 
     # The flag tables are aggregates not yet materialized; adaptive execution
     # measures their shuffled size and broadcasts them only when small.
-    users = key_flags("user_id")
-    movies = key_flags("movie_id")
-    joined = marked.join(users, "user_id").join(movies, "movie_id")
+    joined = marked.join(key_flags("user_id"), "user_id").join(key_flags("movie_id"), "movie_id")
     out = []
     for r in reps:
-        test, drawn = F.col(f"_test_{r}"), F.col(f"_inner_{r}")
-        known_in = F.col(f"user_id_in_{r}") & F.col(f"movie_id_in_{r}")
-        known_tr = F.col(f"user_id_tr_{r}") & F.col(f"movie_id_tr_{r}")
-        part = (F.when(test, F.lit(TEST))
-                .when(drawn, F.when(known_in, F.lit(INNER_TEST)).otherwise(F.lit(DROPPED)))
-                .otherwise(F.lit(INNER_TRAIN)))
-        out += [part.alias(part_col(r)), (test & known_tr).alias(scored_col(r))]
-    return joined.select(*train.columns, *out)
+        known_in = f"user_id_in_{r} AND movie_id_in_{r}"
+        known_tr = f"user_id_tr_{r} AND movie_id_tr_{r}"
+        out += [f"CASE WHEN _test_{r} THEN '{TEST}' WHEN _inner_{r} THEN "
+                f"CASE WHEN {known_in} THEN '{INNER_TEST}' ELSE '{DROPPED}' END "
+                f"ELSE '{INNER_TRAIN}' END AS {part_col(r)}",
+                f"_test_{r} AND {known_tr} AS {scored_col(r)}"]
+    return joined.selectExpr(*train.columns, *out)
 
 
 def explode_reps(membership: DataFrame, times: int, cols: Sequence[str]) -> DataFrame:

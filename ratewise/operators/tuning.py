@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 
 from ratewise.operators.effects import EFFECT_NAMES, STAGE_KEYS, STAGES
 from ratewise.operators.split import INNER_TEST, INNER_TRAIN, TEST, part_col, scored_col
-from ratewise.session import Workspace, broadcast_if_small, write_table
+from ratewise.session import Workspace, write_table
 
 PARTS = ("in", "it", "tr", "sc")
 STATS = ("n", "s", "q")
@@ -282,23 +282,23 @@ class ResampleTuning:
     def _per_movie_rest(self) -> DataFrame:
         """Pass 3: per-movie sums of ``rating - averaged user effect``, with movie attributes."""
         if self._per_movie is None:
-            users = broadcast_if_small(self.results["user"].averaged.select(
-                "user_id", F.col("effect").alias("_au")))
+            users = self.results["user"].averaged.select(
+                "user_id", F.col("effect").alias("_au"))
             rest = self.membership.join(users, "user_id")
             sums = part_sums(rest, ["movie_id"], "rating - _au", self.times)
-            attrs = broadcast_if_small(self.attributes.select("movie_id", "genres", "release_year"))
+            attrs = self.attributes.select("movie_id", "genres", "release_year")
             self._per_movie = self._save(sums.join(attrs, "movie_id", "left"), "sums_movie_rest")
         return self._per_movie
 
     def _movie_offsets(self, with_genre: bool) -> DataFrame:
         pm = self._per_movie_rest()
-        movies = broadcast_if_small(self.results["movie"].averaged.select(
-            "movie_id", F.col("effect").alias("_am")))
+        movies = self.results["movie"].averaged.select(
+            "movie_id", F.col("effect").alias("_am"))
         out = pm.join(movies, "movie_id", "left")
         offset = f"{sql_double(self.resampled_mean())} + coalesce(_am, 0D)"
         if with_genre:
-            genres = broadcast_if_small(self.results["genres"].averaged.select(
-                F.col("genres").alias("_g"), F.col("effect").alias("_ag")))
+            genres = self.results["genres"].averaged.select(
+                F.col("genres").alias("_g"), F.col("effect").alias("_ag"))
             out = out.join(genres, out["genres"].eqNullSafe(genres["_g"]), "left")
             offset = f"{offset} + coalesce(_ag, 0D)"
         return shift_sums(out, ["movie_id", "genres", "release_year"], offset, self.times)
@@ -312,8 +312,8 @@ class ResampleTuning:
         if stage == "movie":
             sums = shift_sums(self.raw_movie_sums(), ["movie_id"], sql_double(mu), self.times)
         elif stage == "user":
-            movies = broadcast_if_small(self.results["movie"].averaged.select(
-                "movie_id", F.col("effect").alias("_am")))
+            movies = self.results["movie"].averaged.select(
+                "movie_id", F.col("effect").alias("_am"))
             with_m = self.membership.join(movies, "movie_id")
             sums = part_sums(with_m, ["user_id"], f"rating - {sql_double(mu)} - _am", self.times)
         elif stage == "genres":

@@ -1,5 +1,11 @@
 """Session helpers: the job's workspace folder and size-checked broadcasts.
 
+Small join sides are left to the planner: tables read back from files carry
+their size, so a side is broadcast only when its estimate is below
+``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution re-checks
+shuffled sides at runtime and splits skewed partitions of the others.
+``broadcast_if_small`` is for sides without file statistics.
+
 Jobs write their intermediate tables (splits, per-key sums, models, stream
 state) to a workspace under the cluster's shared checkpoint folder, named by
 ``spark.checkpoint.dir``.  Writing and reading back a table cuts the lineage
@@ -16,10 +22,7 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
-# Largest table, in rows, that a join may broadcast without letting the
-# optimizer decide.  Dimension tables of this size stay well under executor
-# memory; anything larger falls back to a shuffle join (with adaptive skew
-# handling).
+# Largest table, in rows, that ``broadcast_if_small`` marks for broadcast.
 MAX_BROADCAST_ROWS = 1_000_000
 
 
