@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.operators.enrich import enrich_ratings, movie_attributes
 from ratewise.operators.identity import with_rating_ids
 from ratewise.sources.tables import read_movies, read_ratings
-from ratewise.session import Workspace, workspace, write_table
+from ratewise.session import Workspace, write_table
 
 
 def observations(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,13 +40,7 @@ def keyed_ratings(ratings: DataFrame, ws: Workspace, name: str) -> DataFrame:
     return write_table(with_rating_ids(rated), ws.path(name, "keyed"))
 
 
-def session_workspace(spark: SparkSession) -> Workspace:
-    return workspace(spark)
-
-
 def run_name(prefix: str, folder: str) -> str:
     """A workspace subfolder name for one job on one input folder."""
-    import hashlib
-
     digest = hashlib.sha1(folder.encode()).hexdigest()[:10]
     return f"{prefix}-{digest}"
