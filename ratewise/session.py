@@ -15,6 +15,7 @@ and survives the loss of executors, unlike an in-memory or local checkpoint.
 from __future__ import annotations
 
 import re
+import tempfile
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +41,8 @@ class Workspace:
 def workspace(spark: SparkSession) -> Workspace:
     """Return this application's workspace below ``spark.checkpoint.dir``.
 
-    The setting must name a folder every executor can reach.  The
+    The setting must name a folder every executor can reach; only a local
+    (single-machine) session without it gets a scratch folder instead.  The
     application id keeps runs apart, so a job only ever replaces what it
     wrote itself in the same run.
     """
@@ -49,10 +51,14 @@ def workspace(spark: SparkSession) -> Workspace:
     if not base:
         base = sc.getCheckpointDir()
     if not base:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a shared folder "
-            "(for example on HDFS or an object store) before running jobs"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; point it at a shared folder "
+                "(for example on HDFS or an object store) before running jobs"
+            )
+        # A single-machine session has no shared storage to name; it gets a
+        # fresh scratch folder of its own.
+        base = tempfile.mkdtemp(prefix="ratewise-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(base)
     return Workspace(f"{base.rstrip('/')}/ratewise/{sc.applicationId}")
