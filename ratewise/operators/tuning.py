@@ -216,8 +216,8 @@ class ResampleTuning:
     ``membership`` is the output of :func:`~ratewise.operators.split.resample_membership`
     (``user_id, movie_id, rating, part_r, scored_r``); ``attributes`` gives
     each movie's ``genres`` and ``release_year``.  ``penalties`` fixes a
-    stage's penalty and skips its curve.  Per-key tables and averaged
-    effects are written below ``name`` in the workspace.
+    stage's penalty and skips its curve.  Per-key sums are written below
+    ``name`` in the workspace; everything else is a short plan over them.
     """
 
     membership: DataFrame
@@ -268,12 +268,13 @@ class ResampleTuning:
         if stage in self.penalties:
             penalty = float(self.penalties[stage])
         else:
-            curve = self._save(penalty_curve(sums, self.grids[stage], self.times), f"curve_{stage}")
+            curve = penalty_curve(sums, self.grids[stage], self.times)
             winners = {r["rep"]: r["penalty"] for r in best_penalties(curve).collect()}
             if not winners:
                 raise ValueError(f"no finite inner-test RMSE for stage {stage}")
             penalty = sum(winners.values()) / len(winners)
-        averaged = self._save(averaged_effects(sums, key, penalty, self.times), f"averaged_{stage}")
+        # Curve and averaged effects are short plans over the written per-key sums.
+        averaged = averaged_effects(sums, key, penalty, self.times)
         scores = rep_scores(sums, penalty, self.times)
         result = StageTuning(stage, penalty, winners, curve, sums, averaged, mean_score(scores), scores)
         self.results[stage] = result
