@@ -231,3 +231,14 @@ def presence_grid(ratings: DataFrame, n_users: int = 50, n_movies: int = 50, see
                          "movie_id").where(F.col("user_id").isNotNull())
     return grid.join(pairs, ["user_id", "movie_id"], "left").select(
         "user_id", "movie_id", F.col("present").cast("int").alias("present"))
+
+
+def presence_matrix(grid: DataFrame) -> DataFrame:
+    """The presence grid pivoted wide: one row per sampled user, one column per sampled movie.
+
+    The pivot values are the bounded movie sample, listed explicitly so the
+    pivot needs no extra pass to find them.
+    """
+    movie_ids = sorted(r[0] for r in grid.select("movie_id").distinct().collect())
+    return (grid.groupBy("user_id").pivot("movie_id", movie_ids)
+            .agg(F.max("present")).orderBy("user_id"))

@@ -163,3 +163,8 @@ def sample_users(spark: SparkSession, folder: str) -> DataFrame:
 def sparsity_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Presence grid of 50 sampled users against 50 sampled movies they rated."""
     return profile.presence_grid(read_ratings(spark, folder), 50, 50, SAMPLE_SEED)
+
+
+def presence_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """The sparsity sample as a user by movie matrix: 1 where rated, null elsewhere."""
+    return profile.presence_matrix(profile.presence_grid(read_ratings(spark, folder), 50, 50, SAMPLE_SEED))

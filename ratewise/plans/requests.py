@@ -25,5 +25,10 @@ def known_key_requests(spark: SparkSession, folder: str) -> DataFrame:
 def requests_without_prior_rating(spark: SparkSession, folder: str) -> DataFrame:
     """Requests for a user-movie pair nobody has rated yet (a null rating counts as rated)."""
     requests = read_requests(spark, folder)
-    pairs = read_ratings(spark, folder).select("user_id", "movie_id").distinct()
-    return requests.join(pairs, ["user_id", "movie_id"], "left_anti").select(*requests.columns)
+    asked = requests.select("user_id", "movie_id").distinct()
+    # Only rated pairs that were also requested matter.  When the requested
+    # pairs are small the semi join broadcasts them and ratings are filtered
+    # where they are read, without a shuffle of the ratings table.
+    rated = read_ratings(spark, folder).select("user_id", "movie_id").join(
+        asked, ["user_id", "movie_id"], "left_semi").distinct()
+    return requests.join(rated, ["user_id", "movie_id"], "left_anti").select(*requests.columns)

@@ -92,7 +92,7 @@ def resampled_mean(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(mu).cast("double").alias("mu"), F.lit(TIMES).cast("int").alias("n_reps"))
 
 
-def _scalar_row(spark: SparkSession, source: DataFrame, **values) -> DataFrame:
+def _scalar_row(source: DataFrame, **values) -> DataFrame:
     cols = []
     for name, (value, dtype) in values.items():
         cols.append(F.lit(value).cast(dtype).alias(name))
@@ -102,7 +102,7 @@ def _scalar_row(spark: SparkSession, source: DataFrame, **values) -> DataFrame:
 def baseline_rmse(spark: SparkSession, folder: str) -> DataFrame:
     """Mean over reps of the RMSE of predicting ``mu`` on each rep's scored test rows."""
     tuning = _tuning(spark, folder, "baseline")
-    return _scalar_row(spark, tuning.raw_movie_sums(), rmse=(tuning.baseline_score(), "double"))
+    return _scalar_row(tuning.raw_movie_sums(), rmse=(tuning.baseline_score(), "double"))
 
 
 def movie_penalty_curve(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,7 +115,7 @@ def movie_tuned_penalty(spark: SparkSession, folder: str) -> DataFrame:
     """The movie effect's penalty: the mean of the five per-rep winners."""
     tuning = _tuning(spark, folder, "tuning-movie")
     result = tuning.run_stage("movie")
-    return _scalar_row(spark, result.sums, effect_name=(EFFECT_NAMES["movie"], "string"),
+    return _scalar_row(result.sums, effect_name=(EFFECT_NAMES["movie"], "string"),
                        penalty=(result.penalty, "double"))
 
 
@@ -161,7 +161,7 @@ def penalty_curves_all_stages(spark: SparkSession, folder: str) -> DataFrame:
     return _curves(_tuning(spark, folder, "tuning"), STAGES)
 
 
-def _penalty_rows(spark: SparkSession, tuning: ResampleTuning, source: DataFrame) -> DataFrame:
+def _penalty_rows(tuning: ResampleTuning, source: DataFrame) -> DataFrame:
     rows = [(EFFECT_NAMES[s], float(tuning.results[s].penalty)) for s in STAGES]
     items = F.array(*[F.struct(F.lit(n).alias("effect_name"), F.lit(p).cast("double").alias("penalty"))
                       for n, p in rows])
@@ -172,7 +172,7 @@ def tuned_penalties(spark: SparkSession, folder: str) -> DataFrame:
     """Penalty per effect (movies, users, genres, year_of_release): mean of each stage's winners."""
     tuning = _tuning(spark, folder, "tuning")
     tuning.run()
-    return _penalty_rows(spark, tuning, tuning.results["year"].sums)
+    return _penalty_rows(tuning, tuning.results["year"].sums)
 
 
 def averaged_effects_all_stages(spark: SparkSession, folder: str) -> DataFrame:

@@ -118,3 +118,14 @@ def test_approximate_holdout_size_and_coverage(spark):
     assert val.join(train.select("user_id").distinct(), "user_id", "left_anti").count() == 0
     again = modelling.approx_holdout_split_rows(spark, folder(where))
     assert again.where("drawn").count() == drawn
+
+
+def test_presence_matrix_holds_the_grid(spark):
+    from ratewise.operators import profile
+    from ratewise.sources.tables import read_ratings
+
+    grid = profile.presence_grid(read_ratings(spark, folder("sf0.001")), 50, 50, 1)
+    matrix = profiling.presence_matrix(spark, folder("sf0.001"))
+    cells = sum(1 for row in matrix.collect() for k, v in row.asDict().items() if k != "user_id" and v == 1)
+    assert matrix.count() == grid.select("user_id").distinct().count()
+    assert cells == grid.where("present = 1").count()
