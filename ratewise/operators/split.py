@@ -26,7 +26,6 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewise.functions.columns import seeded_key
 from ratewise.session import write_table
 
 QUANTILES = [0.0, 0.25, 0.5, 0.75, 1.0]

@@ -85,3 +85,28 @@ def test_movie_counts_survive_a_restart(spark):
     start_movie_counts(read_rating_stream(spark, src_dir), paths).awaitTermination()
     want = read_ratings(spark, folder("odd")).groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
     assert multiset(current_counts(spark, paths)) == multiset(want)
+
+
+def test_request_scoring_survives_restarts(spark):
+    from ratewise.plans.modelling import fit_on_all_ratings
+    from ratewise.sources.tables import read_requests
+    from ratewise.streaming.scoring import read_predictions, read_request_stream, start_request_scoring
+
+    model = fit_on_all_ratings(spark, folder("odd"), name="stream-test-model")
+    src_dir = tempfile.mkdtemp(prefix="requests-src-")
+    staged = tempfile.mkdtemp(prefix="requests-stage-")
+    files = split_into_files(os.path.join(folder("odd"), "rating_requests.parquet"), staged, 3)
+    out = tempfile.mkdtemp(prefix="requests-out-")
+    paths = StreamPaths(os.path.join(out, "sink"), os.path.join(out, "ck"))
+    for f in files:
+        os.link(f, os.path.join(src_dir, os.path.basename(f)))
+        start_request_scoring(read_request_stream(spark, src_dir), model, paths).awaitTermination()
+    start_request_scoring(read_request_stream(spark, src_dir), model, paths).awaitTermination()
+    got = read_predictions(spark, paths)
+    batch = model.transform(read_requests(spark, folder("odd")).select("request_id", "user_id", "movie_id"))
+    want = batch.select("request_id", "prediction")
+    assert got.count() == want.count() == got.select("request_id").distinct().count()
+    g = {r[0]: r[1] for r in got.collect()}
+    w = {r[0]: r[1] for r in want.collect()}
+    assert g.keys() == w.keys()
+    assert all((g[k] is None and w[k] is None) or abs(g[k] - w[k]) < 1e-9 for k in w)
