@@ -34,6 +34,11 @@ QUANTILES = [0.0, 0.25, 0.5, 0.75, 1.0]
 # longest prefix (16^5 buckets per stratum) the bucket table may use.
 BUCKET_TARGET_ROWS = 4096
 MAX_BUCKET_DIGITS = 5
+# Most rows one task ranks to find a cut-off; a bigger straddling bucket is
+# refined by REFINE_DIGITS more hex digits of the hash per round.
+RANK_LIMIT_ROWS = 1_000_000
+REFINE_DIGITS = 2
+HASH_DIGITS = 32
 
 TRAIN, VALIDATION = "train", "validation"
 TEST, INNER_TRAIN, INNER_TEST, DROPPED = "test", "inner_train", "inner_test", "dropped"
@@ -132,16 +137,42 @@ def stratified_draw(
                         F.coalesce(F.sum("cnt").over(running), F.lit(0)).alias("before"))
                 .where((F.col("before") < F.col("quota"))
                        & (F.col("before") + F.col("cnt") >= F.col("quota")))
-                .select("rep", "stratum", "bucket", (F.col("quota") - F.col("before")).alias("need"))
+                .select("rep", "stratum", "bucket", "cnt", (F.col("quota") - F.col("before")).alias("need"))
                 .collect())
+    straddle = [t.asDict() for t in straddle]
+
+    # A straddling bucket too big to rank in one task is refined: its rows are
+    # counted again by a longer hash prefix, and the quota moves to the
+    # sub-bucket that straddles it.  Each round reads only that bucket's rows.
+    while any(t["cnt"] > RANK_LIMIT_ROWS for t in straddle):
+        big = [t for t in straddle if t["cnt"] > RANK_LIMIT_ROWS]
+        keep = [t for t in straddle if t["cnt"] <= RANK_LIMIT_ROWS]
+        width = len(big[0]["bucket"]) + REFINE_DIGITS
+        if width > HASH_DIGITS:
+            break
+        inside = " OR ".join(
+            f"(rep = {t['rep']} AND stratum = {t['stratum']} AND startswith(key, '{t['bucket']}'))"
+            for t in big)
+        needs = " ".join(f"WHEN rep = {t['rep']} AND stratum = {t['stratum']} THEN {t['need']}" for t in big)
+        sub = (exploded.where(inside)
+               .groupBy("rep", "stratum", F.substring("key", 1, width).alias("bucket"))
+               .agg(F.count(F.lit(1)).alias("cnt"))
+               .withColumn("need", F.expr(f"CASE {needs} END"))
+               .select("rep", "stratum", "bucket", "cnt", "need",
+                       F.coalesce(F.sum("cnt").over(running), F.lit(0)).alias("before"))
+               .where((F.col("before") < F.col("need"))
+                      & (F.col("before") + F.col("cnt") >= F.col("need")))
+               .select("rep", "stratum", "bucket", "cnt", (F.col("need") - F.col("before")).alias("need"))
+               .collect())
+        straddle = keep + [t.asDict() for t in sub]
 
     # 3. Rank only the rows of straddling buckets; the row at the quota is the
     #    stratum's cut-off.
     cutoffs: dict[int, dict[int, str]] = {r: {} for r in live}
     if straddle:
         cases = " ".join(
-            f"WHEN rep = {t['rep']} AND stratum = {t['stratum']} AND bucket = '{t['bucket']}' THEN {t['need']}"
-            for t in straddle)
+            f"WHEN rep = {t['rep']} AND stratum = {t['stratum']} AND startswith(key, '{t['bucket']}') "
+            f"THEN {t['need']}" for t in straddle)
         ranked = (exploded.withColumn("need", F.expr(f"CASE {cases} END"))
                   .where("need IS NOT NULL")
                   .withColumn("_rank", F.row_number().over(

@@ -45,6 +45,16 @@ def test_bucketed_draw_equals_window_rank(spark, keyed, monkeypatch, target):
     assert got == want
 
 
+def test_oversized_straddle_buckets_are_refined(spark, keyed, monkeypatch):
+    monkeypatch.setattr(split_mod, "BUCKET_TARGET_ROWS", 10 ** 9)
+    monkeypatch.setattr(split_mod, "RANK_LIMIT_ROWS", 40)
+    draw = Draw(0.3, 2, "outer")
+    flag = stratified_draw(keyed, draw, [4])[4]
+    got = {r[0] for r in keyed.where(flag).select("rating_id").collect()}
+    want = {r[0] for r in literal_draw(keyed, draw, rep=4).collect()}
+    assert got == want
+
+
 def test_quota_per_stratum(spark, keyed):
     draw = Draw(0.2, 3, "outer")
     flag = stratified_draw(keyed, draw, [1])[1]
