@@ -78,6 +78,27 @@ def _bucket_digits(n_max: int) -> int:
     return min(MAX_BUCKET_DIGITS, math.ceil(math.log(n_max / BUCKET_TARGET_ROWS, 16)))
 
 
+def _tag_sql(width: int) -> str:
+    return f"concat(rep, ':', stratum, ':', substring(key, 1, {width}))"
+
+
+def _need_sql(buckets: Sequence[Mapping]) -> str:
+    """SQL giving a row's ``need`` when it falls in one of ``buckets``, else null.
+
+    Each bucket is looked up by its ``rep:stratum:prefix`` tag in a literal
+    map, one map per prefix width: a hash probe per row and width, where a
+    chain of prefix tests per bucket would cost several times more.
+    """
+    by_width: dict[int, list[Mapping]] = {}
+    for t in buckets:
+        by_width.setdefault(len(t["bucket"]), []).append(t)
+    lookups = []
+    for width, items in sorted(by_width.items()):
+        entries = ", ".join(f"'{t['rep']}:{t['stratum']}:{t['bucket']}', {int(t['need'])}" for t in items)
+        lookups.append(f"map({entries})[{_tag_sql(width)}]")
+    return lookups[0] if len(lookups) == 1 else f"coalesce({', '.join(lookups)})"
+
+
 def stratified_draw(
     df: DataFrame,
     draw: Draw,
@@ -150,14 +171,10 @@ def stratified_draw(
         width = len(big[0]["bucket"]) + REFINE_DIGITS
         if width > HASH_DIGITS:
             break
-        inside = " OR ".join(
-            f"(rep = {t['rep']} AND stratum = {t['stratum']} AND startswith(key, '{t['bucket']}'))"
-            for t in big)
-        needs = " ".join(f"WHEN rep = {t['rep']} AND stratum = {t['stratum']} THEN {t['need']}" for t in big)
-        sub = (exploded.where(inside)
+        sub = (exploded.withColumn("need", F.expr(_need_sql(big)))
+               .where("need IS NOT NULL")
                .groupBy("rep", "stratum", F.substring("key", 1, width).alias("bucket"))
-               .agg(F.count(F.lit(1)).alias("cnt"))
-               .withColumn("need", F.expr(f"CASE {needs} END"))
+               .agg(F.max("need").alias("need"), F.count(F.lit(1)).alias("cnt"))
                .select("rep", "stratum", "bucket", "cnt", "need",
                        F.coalesce(F.sum("cnt").over(running), F.lit(0)).alias("before"))
                .where((F.col("before") < F.col("need"))
@@ -170,10 +187,7 @@ def stratified_draw(
     #    stratum's cut-off.
     cutoffs: dict[int, dict[int, str]] = {r: {} for r in live}
     if straddle:
-        cases = " ".join(
-            f"WHEN rep = {t['rep']} AND stratum = {t['stratum']} AND startswith(key, '{t['bucket']}') "
-            f"THEN {t['need']}" for t in straddle)
-        ranked = (exploded.withColumn("need", F.expr(f"CASE {cases} END"))
+        ranked = (exploded.withColumn("need", F.expr(_need_sql(straddle)))
                   .where("need IS NOT NULL")
                   .withColumn("_rank", F.row_number().over(
                       Window.partitionBy("rep", "stratum").orderBy("key", "rid")))

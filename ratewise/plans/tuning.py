@@ -211,7 +211,7 @@ def stage_rmse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 @dataclass
-class PipelineResult:
+class ModellingResult:
     tuning: ResampleTuning
     model: AdditiveEffectsModel
     validation_rmse: float | None
@@ -219,7 +219,7 @@ class PipelineResult:
     split: DataFrame
 
 
-def tune_fit_and_score(ratings: DataFrame, movies: DataFrame, ws: Workspace, run: str) -> PipelineResult:
+def tune_fit_and_score(ratings: DataFrame, movies: DataFrame, ws: Workspace, run: str) -> ModellingResult:
     """The whole modelling job on a ratings table and a catalogue.
 
     Holdout (10%, covered), five resamples of the training part, tuning of the
@@ -244,10 +244,10 @@ def tune_fit_and_score(ratings: DataFrame, movies: DataFrame, ws: Workspace, run
     row = model.transform(validation).agg(
         null_safe_rmse(F.col("prediction") - F.col("rating")).alias("rmse"),
         F.count(F.lit(1)).alias("n")).first()
-    return PipelineResult(tuning, model, row["rmse"], row["n"], split)
+    return ModellingResult(tuning, model, row["rmse"], row["n"], split)
 
 
-def comparison_table(result: PipelineResult) -> DataFrame:
+def comparison_table(result: ModellingResult) -> DataFrame:
     """Six rows: baseline, four incremental models (resample scores) and the final holdout score."""
     t = result.tuning
     rows = [(0, "mean", t.baseline_score(), "resamples")]
@@ -264,7 +264,7 @@ def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Baseline, the four incremental models and the final tuned model, with where each was scored."""
     ws = workspace(spark)
     result = tune_fit_and_score(read_ratings(spark, folder), read_movies(spark, folder), ws,
-                                run_name("pipeline", folder))
+                                run_name("modelling", folder))
     return comparison_table(result)
 
 
@@ -272,7 +272,7 @@ def tune_fit_and_score_model(spark: SparkSession, folder: str) -> DataFrame:
     """One row: resampled mean, tuned penalties, and the final model's validation RMSE and rows."""
     ws = workspace(spark)
     result = tune_fit_and_score(read_ratings(spark, folder), read_movies(spark, folder), ws,
-                                run_name("pipeline", folder))
+                                run_name("modelling", folder))
     p = result.tuning.tuned_penalties()
     return result.split.limit(1).select(
         F.lit(result.tuning.resampled_mean()).cast("double").alias("mu"),
