@@ -55,6 +55,22 @@ def test_oversized_straddle_buckets_are_refined(spark, keyed, monkeypatch):
     assert got == want
 
 
+def test_straddle_buckets_of_mixed_widths(spark, keyed, monkeypatch):
+    # The smallest stratum stays one bucket while the larger ones are refined,
+    # so the cut-off ranking looks up buckets of two prefix widths at once.
+    q = keyed.agg(F.percentile("rating", split_mod.QUANTILES)).first()[0]
+    s = stratum_of(F.col("rating"), sorted(set(q)))
+    sizes = sorted(r["count"] for r in keyed.groupBy(s.alias("s")).count().collect())
+    assert len(sizes) > 1 and sizes[0] < sizes[-1]
+    monkeypatch.setattr(split_mod, "BUCKET_TARGET_ROWS", 10 ** 9)
+    monkeypatch.setattr(split_mod, "RANK_LIMIT_ROWS", sizes[0])
+    draw = Draw(0.25, 5, "inner")
+    flag = stratified_draw(keyed, draw, [2])[2]
+    got = {r[0] for r in keyed.where(flag).select("rating_id").collect()}
+    want = {r[0] for r in literal_draw(keyed, draw, rep=2).collect()}
+    assert got == want
+
+
 def test_quota_per_stratum(spark, keyed):
     draw = Draw(0.2, 3, "outer")
     flag = stratified_draw(keyed, draw, [1])[1]
