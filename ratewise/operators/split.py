@@ -284,7 +284,8 @@ def resample_membership(train: DataFrame, times: int = 5, p: float = 0.2, inner_
       training part (every part but ``test``), the rows a rep is scored on.
 
     Test parts of different reps are independent and may overlap.
-    ``stage_path``, a workspace path, stores the outer draw for the later passes.
+    ``stage_path``, a workspace path, stores the outer draw for the later passes,
+    and ``stage_path + '_inner'`` the outer and inner draws together.
     """
     reps = list(range(1, times + 1))
     outer = stratified_draw(train, Draw(p, seed, "outer"), reps, label, id_col)
@@ -296,6 +297,10 @@ def resample_membership(train: DataFrame, times: int = 5, p: float = 0.2, inner_
     inner = stratified_draw(marked, Draw(inner_p, seed, "inner"), reps, label, id_col,
                             eligible={r: f"NOT _test_{r}" for r in reps})
     marked = marked.withColumns({f"_inner_{r}": inner[r] for r in reps})
+    if stage_path is not None:
+        # The user flags, the movie flags and the final join each read the
+        # inner flags; storing them hashes each row once instead of three times.
+        marked = write_table(marked, f"{stage_path}_inner")
 
     def key_flags(key: str) -> DataFrame:
         aggs = []
