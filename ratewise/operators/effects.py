@@ -137,7 +137,7 @@ def fit_additive_effects(
         raise ValueError(f"stages must be a prefix of {STAGES}, got {stages}")
     if mu is None:
         mu = data.agg(F.avg("rating")).first()[0]
-    mu = float(mu)
+    mu = float(mu or 0.0)  # without ratings there is no mean, and no effect either
     pen = {s: DEFAULT_PENALTY for s in stages}
     pen.update({k: float(v) for k, v in (penalties or {}).items() if k in pen})
     rating = F.col("rating")

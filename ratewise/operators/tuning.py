@@ -113,12 +113,18 @@ def _effect(s: str, n: str, penalty: float) -> str:
 
 
 def _long_by_rep(sums: DataFrame, train: str, test: str, times: int) -> DataFrame:
-    """One row per key and rep: ``n, s`` of the fitting part, ``m, t, q`` of the scored part."""
+    """One row per key and rep: ``n, s`` of the fitting part, ``m, t, q`` of the scored part.
+
+    A row of zeros for each rep keeps reps without any scored row in the result.
+    """
     items = ", ".join(
         f"named_struct('rep', {r}, 'n', {col_name('n', train, r)}, 's', {col_name('s', train, r)}, "
         f"'m', {col_name('n', test, r)}, 't', {col_name('s', test, r)}, 'q', {col_name('q', test, r)})"
         for r in range(1, times + 1))
-    return sums.selectExpr(f"explode(array({items})) AS x").selectExpr("x.*").where("m > 0")
+    long = sums.selectExpr(f"explode(array({items})) AS x").selectExpr("x.*").where("m > 0")
+    none = sums.sparkSession.range(1, times + 1).selectExpr(
+        "CAST(id AS INT) AS rep", "0L AS n", "0D AS s", "0L AS m", "0D AS t", "0D AS q")
+    return long.unionByName(none)
 
 
 def penalty_curve(sums: DataFrame, penalties: Sequence[float], times: int) -> DataFrame:
@@ -128,7 +134,7 @@ def penalty_curve(sums: DataFrame, penalties: Sequence[float], times: int) -> Da
     effect; their presence makes the rep's RMSE null, as a missing prediction does.
     """
     long = _long_by_rep(sums, "in", "it", times)
-    aggs = ["sum(m) AS den", "count_if(n = 0) AS missing"]
+    aggs = ["sum(m) AS den", "count_if(m > 0 AND n = 0) AS missing"]
     for i, lam in enumerate(penalties):
         b = f"({_effect('s', 'n', lam)})"
         aggs.append(f"sum(q - 2 * {b} * t + m * {b} * {b}) AS num_{i}")
@@ -179,7 +185,7 @@ def rep_scores(sums: DataFrame, penalty: float | None, times: int) -> DataFrame:
     long = _long_by_rep(sums, "tr", "sc", times)
     b = "0D" if penalty is None else f"({_effect('s', 'n', penalty)})"
     per_rep = long.groupBy("rep").agg(
-        F.expr("sum(m) AS den"), F.expr(f"count_if({b} IS NULL) AS missing"),
+        F.expr("sum(m) AS den"), F.expr(f"count_if(m > 0 AND {b} IS NULL) AS missing"),
         F.expr(f"sum(q - 2 * {b} * t + m * {b} * {b}) AS num"))
     return per_rep.selectExpr(
         "CAST(rep AS INT) AS rep",
@@ -187,7 +193,7 @@ def rep_scores(sums: DataFrame, penalty: float | None, times: int) -> DataFrame:
 
 
 def mean_score(scores: DataFrame) -> float | None:
-    """Unweighted mean of the reps' RMSEs; null if any rep's is null."""
+    """Unweighted mean of the RMSEs of all reps; null if any rep's is null."""
     row = scores.agg(F.count(F.lit(1)).alias("k"), F.count("rmse").alias("ok"),
                      F.avg("rmse").alias("m")).first()
     if not row["k"] or row["ok"] != row["k"]:
@@ -244,19 +250,20 @@ class ResampleTuning:
                 part_sums(self.membership, ["movie_id"], "rating", self.times), "sums_raw")
         return self._raw
 
-    def resampled_mean(self) -> float:
-        """``mu``: the unweighted mean over reps of each training part's mean rating."""
+    def resampled_mean(self) -> float | None:
+        """``mu``: the unweighted mean over reps of each training part's mean rating; null if one is empty."""
         if self.mu is None:
             raw = self.raw_movie_sums()
             row = raw.agg(*[F.expr(f"sum({col_name('s', 'tr', r)}) / sum({col_name('n', 'tr', r)}) AS m{r}")
                             for r in range(1, self.times + 1)]).first()
-            self.mu = sum(row[f"m{r}"] for r in range(1, self.times + 1)) / self.times
+            means = [row[f"m{r}"] for r in range(1, self.times + 1)]
+            self.mu = None if None in means else sum(means) / self.times
         return self.mu
 
     def baseline_score(self) -> float | None:
         """Mean over reps of the RMSE of predicting ``mu`` on each rep's scored rows."""
         if self.baseline is None:
-            shifted = shift_sums(self.raw_movie_sums(), ["movie_id"], sql_double(self.resampled_mean()), self.times)
+            shifted = shift_sums(self.raw_movie_sums(), ["movie_id"], sql_double(self.resampled_mean() or 0.0), self.times)
             self.baseline_scores = rep_scores(shifted, None, self.times)
             self.baseline = mean_score(self.baseline_scores)
         return self.baseline
@@ -270,9 +277,8 @@ class ResampleTuning:
         else:
             curve = penalty_curve(sums, self.grids[stage], self.times)
             winners = {r["rep"]: r["penalty"] for r in best_penalties(curve).collect()}
-            if not winners:
-                raise ValueError(f"no finite inner-test RMSE for stage {stage}")
-            penalty = sum(winners.values()) / len(winners)
+            # Reps that cannot be scored have no winner; with none at all, nothing speaks for a penalty.
+            penalty = sum(winners.values()) / len(winners) if winners else float(min(self.grids[stage]))
         # Curve and averaged effects are short plans over the written per-key sums.
         averaged = averaged_effects(sums, key, penalty, self.times)
         scores = rep_scores(sums, penalty, self.times)
@@ -296,7 +302,7 @@ class ResampleTuning:
         movies = self.results["movie"].averaged.select(
             "movie_id", F.col("effect").alias("_am"))
         out = pm.join(movies, "movie_id", "left")
-        offset = f"{sql_double(self.resampled_mean())} + coalesce(_am, 0D)"
+        offset = f"{sql_double(self.resampled_mean() or 0.0)} + coalesce(_am, 0D)"
         if with_genre:
             genres = self.results["genres"].averaged.select(
                 F.col("genres").alias("_g"), F.col("effect").alias("_ag"))
@@ -309,7 +315,7 @@ class ResampleTuning:
             return self.results[stage]
         for earlier in STAGES[: STAGES.index(stage)]:
             self.run_stage(earlier)
-        mu = self.resampled_mean()
+        mu = self.resampled_mean() or 0.0
         if stage == "movie":
             sums = shift_sums(self.raw_movie_sums(), ["movie_id"], sql_double(mu), self.times)
         elif stage == "user":
@@ -330,7 +336,3 @@ class ResampleTuning:
 
     def tuned_penalties(self) -> dict[str, float]:
         return {s: r.penalty for s, r in self.results.items()}
-
-
-def effect_name(stage: str) -> str:
-    return EFFECT_NAMES[stage]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,13 +24,6 @@ def attributes(spark: SparkSession, folder: str) -> DataFrame:
     return movie_attributes(read_movies(spark, folder)).select("movie_id", "genres", "release_year")
 
 
-def model_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Rated rows (non-null rating) with movie attributes: what the model is fitted on."""
-    obs = observations(spark, folder)
-    return obs.where(F.col("rating").isNotNull()).select(
-        "user_id", "movie_id", "rating", "rated_at", "genres", "release_year")
-
-
 def keyed_ratings(ratings: DataFrame, ws: Workspace, name: str) -> DataFrame:
     """Rated rows with a stable ``rating_id``, written to the workspace.
 
@@ -40,7 +34,11 @@ def keyed_ratings(ratings: DataFrame, ws: Workspace, name: str) -> DataFrame:
     return write_table(with_rating_ids(rated), ws.path(name, "keyed"))
 
 
+def input_name(prefix: str, folder: str) -> str:
+    """A stable name for what a job keeps about one input folder."""
+    return f"{prefix}-{hashlib.sha1(folder.encode()).hexdigest()[:10]}"
+
+
 def run_name(prefix: str, folder: str) -> str:
-    """A workspace subfolder name for one job on one input folder."""
-    digest = hashlib.sha1(folder.encode()).hexdigest()[:10]
-    return f"{prefix}-{digest}"
+    """A new workspace subfolder for one call, so no job overwrites what another result still reads."""
+    return f"{input_name(prefix, folder)}-{uuid.uuid4().hex[:12]}"

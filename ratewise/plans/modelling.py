@@ -15,7 +15,7 @@ from ratewise.operators.effects import (
     stage_rmses,
 )
 from ratewise.operators.split import TRAIN, VALIDATION, approx_holdout_split, holdout_split
-from ratewise.plans.common import attributes, keyed_ratings, model_data, run_name
+from ratewise.plans.common import attributes, keyed_ratings, run_name
 from ratewise.session import Workspace, workspace, write_table
 from ratewise.sources.tables import read_ratings, read_requests
 
@@ -28,7 +28,7 @@ def fit_on_all_ratings(spark: SparkSession, folder: str, stages=STAGES,
                        name: str = "model") -> AdditiveEffectsModel:
     """Fit the first ``stages`` on every rated row, ``mu`` the mean rating."""
     ws = workspace(spark)
-    data = model_data(spark, folder).select("user_id", "movie_id", "rating")
+    data = read_ratings(spark, folder).where(F.col("rating").isNotNull()).select("user_id", "movie_id", "rating")
     return fit_additive_effects(data, attributes(spark, folder), ws, run_name(name, folder),
                                 penalties=penalties, stages=stages)
 
@@ -100,9 +100,10 @@ def holdout_split_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_sizes(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows per role of the holdout."""
+    """Rows per role of the holdout; always one row for each of the two roles."""
     _, _, split = holdout_table(spark, folder)
-    return split.groupBy("role").agg(F.count(F.lit(1)).alias("n"))
+    sizes = [F.struct(F.lit(r).alias("role"), F.count_if(F.col("role") == r).alias("n")) for r in (TRAIN, VALIDATION)]
+    return split.agg(F.array(*sizes).alias("sizes")).select(F.inline("sizes"))
 
 
 def approx_holdout_split_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,10 +1,9 @@
-"""Session helpers: the job's workspace folder and size-checked broadcasts.
+"""Session helpers: folders for a job's intermediate tables and for lasting ones.
 
 Small join sides are left to the planner: tables read back from files carry
 their size, so a side is broadcast only when its estimate is below
-``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution re-checks
-shuffled sides at runtime and splits skewed partitions of the others.
-``broadcast_if_small`` is for sides without file statistics.
+``spark.sql.autoBroadcastJoinThreshold``.  Adaptive execution splits skewed
+partitions only of joins whose two sides both come straight from a shuffle.
 
 Jobs write their intermediate tables (splits, per-key sums, models, stream
 state) to a workspace under the cluster's shared checkpoint folder, named by
@@ -16,15 +15,14 @@ from __future__ import annotations
 
 import re
 import tempfile
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
-# Largest table, in rows, that ``broadcast_if_small`` marks for broadcast.
-MAX_BROADCAST_ROWS = 1_000_000
+STORE_CONF = "spark.ratewise.store"
 
 
 @dataclass(frozen=True)
@@ -74,16 +72,19 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably has at most ``max_rows`` rows.
+def new_folder(spark: SparkSession, name: str) -> str:
+    """Path for one call's own files in the workspace; no other call gets it."""
+    return workspace(spark).path(f"{name}-{uuid.uuid4().hex[:12]}")
 
-    The check reads at most ``max_rows + 1`` rows.  Larger tables are returned
-    unchanged and joined by shuffle, where adaptive execution splits skewed
-    partitions.
+
+def store(spark: SparkSession) -> Workspace:
+    """The folder for what later applications read again: snapshots and stream progress.
+
+    ``spark.ratewise.store`` names it.  Without the setting it lies in the
+    application's own workspace and later applications do not find it.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    named = spark.conf.get(STORE_CONF, None)
+    return Workspace(named.rstrip("/")) if named else Workspace(workspace(spark).path("store"))
