@@ -205,7 +205,7 @@ def decode_ids(docs: DataFrame, model_file: str, ids: str = "ids", text: str = "
                 sizes = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
                 offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
                 joined = pc.binary_join(pa.ListArray.from_arrays(offsets, found), b"")
-                joined = pc.if_else(pc.starts_with(joined, b" "), pc.binary_slice(joined, 1), joined)
+                joined = pc.replace_substring_regex(joined, r"\A ", "", max_replacements=1)
                 try:
                     joined = joined.cast(pa.string())
                 except pa.ArrowInvalid:
