@@ -26,32 +26,35 @@ from pyspark.sql import functions as F
 from ratewise.llm.spans import SpanMemo, encoded_slices, space_starts
 
 SPACE = "▁"
+REMEMBERED_PAIRS = 300_000
 _PROBE = "ﬁ  ①"
 
 
+def piece_bytes(source: sentencepiece.SentencePieceProcessor) -> list[bytes]:
+    """What each id stands for in a decoded text."""
+    texts = []
+    for i in range(source.get_piece_size()):
+        piece = source.id_to_piece(i)
+        texts.append(bytes([int(piece[3:5], 16)]) if source.is_byte(i) else b"" if source.is_control(i)
+                     else " ⁇ ".encode() if source.is_unknown(i) else piece.replace(SPACE, " ").encode())
+    return texts
+
+
 class PrefixTable:
-    """Encoder and decoder of one model, given as the bytes of its file."""
+    """Encoder of one model, given as the bytes of its file."""
 
     def __init__(self, model: bytes):
         source = sentencepiece.SentencePieceProcessor(model_proto=model)
         if source.normalize(_PROBE) != SPACE + _PROBE.replace(" ", SPACE):
             raise ValueError("only models that leave the text as it is, with a space put before it, can be used")
-        self.size = source.get_piece_size()
         self.scores: dict[str, float] = {}
         self.ids: dict[str, int] = {}
         self.bytes = [0] * 256
-        self.texts: list[bytes] = []
-        for i in range(self.size):
+        for i in range(source.get_piece_size()):
             piece = source.id_to_piece(i)
-            self.texts.append(piece.replace(SPACE, " ").encode())
             if source.is_byte(i):
                 self.bytes[int(piece[3:5], 16)] = i
-                self.texts[i] = bytes([int(piece[3:5], 16)])
-            elif source.is_control(i):
-                self.texts[i] = b""
-            elif source.is_unknown(i):
-                self.texts[i] = " ⁇ ".encode()
-            else:
+            elif not source.is_control(i) and not source.is_unknown(i):
                 self.ids[piece], self.scores[piece] = i, source.get_score(i)
         if any(SPACE in p.lstrip(SPACE) or "\n" in p for p in self.ids) or not all(self.bytes):
             raise ValueError("the model joins characters across spaces, or lacks byte pieces")
@@ -96,7 +99,7 @@ class PrefixTable:
                     i += 1
                 else:
                     j += 1
-            if len(self.apart) > 2_000_000:
+            if len(self.apart) > REMEMBERED_PAIRS:
                 self.apart.clear()
             self.apart[left, right] = known
         return known
@@ -134,9 +137,8 @@ class PrefixTable:
 
 
 @lru_cache(maxsize=1)
-def _table(model: bytes) -> tuple[PrefixTable, SpanMemo]:
-    table = PrefixTable(model)
-    return table, SpanMemo(table.encode_spans)
+def _memo(model: bytes) -> SpanMemo:
+    return SpanMemo(PrefixTable(model).encode_spans)
 
 
 def _cut(part):
@@ -166,7 +168,7 @@ def encode_texts(docs: DataFrame, model_file: str, text: str = "text", ids: str
     renamed, at = docs.toDF(*names), docs.columns.index(text)
 
     def encode(batches):
-        memo = _table(model.value)[1]
+        memo = _memo(model.value)
         for batch in batches:
             column = pc.fill_null(batch.column(at).cast(pa.large_string()), "")
             full = pc.greater(pc.binary_length(column), 0)
@@ -190,13 +192,13 @@ def decode_ids(docs: DataFrame, model_file: str, ids: str = "ids", text: str = "
     """
     if text in docs.columns:
         raise ValueError(f"column {text} exists already")
-    with open(model_file, "rb") as file:
-        model = docs.sparkSession.sparkContext.broadcast(file.read())
+    shared = docs.sparkSession.sparkContext.broadcast(
+        piece_bytes(sentencepiece.SentencePieceProcessor(model_file=model_file)))
     names = [f"c{i}" for i in range(len(docs.columns))]
     renamed, at = docs.toDF(*names), docs.columns.index(ids)
 
     def decode(batches):
-        pieces = pa.array(_table(model.value)[0].texts, pa.binary())
+        pieces = pa.array(shared.value, pa.binary())
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 own = batch.slice(first, 500)

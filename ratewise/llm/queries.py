@@ -12,12 +12,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.llm import archives, decontamination, licences, pieces, quality, token_counts, token_files, urls
+from ratewise.llm import (archives, decontamination, licences, near_duplicates, pieces, quality, token_counts,
+                          token_files, toxicity, urls)
 
 #: Hosts and beginnings of paths that are allowed or blocked.
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block",
              "net/fr/": "block"}
 TOKEN_LIMIT = 1024
+TOXIC_SCORE = 0.3
 END_ID = 1
 
 
@@ -84,3 +86,26 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          (~quality.passes(quality.POLICIES["base"])).alias("base_failed"),
                          quality.passes(quality.POLICIES["full"]).alias("kept"))
+
+
+def held_out(doc_id: str = "doc_id"):
+    """A quarter of all documents, chosen by id, whose labels are never learnt."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2
+
+
+def toxicity_network(spark: SparkSession, folder: str) -> toxicity.Network:
+    """The network trained on the labelled documents that are not held out."""
+    labels = read_table(spark, folder, "labels").where(~held_out()).select("doc_id", "toxic")
+    return toxicity.train_on(read_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its toxicity, and whether that is too high."""
+    docs = read_table(spark, folder, "documents").select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "text")
+    scored = toxicity.score_texts(docs, toxicity_network(spark, folder))
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its number of five-word shingles and the smallest id among its near copies."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from ratewise.llm.texts import SPACES, TextSlice, span_codes, text_slices
 
 # Spans that one worker process remembers, and the longest of them in bytes.
-REMEMBERED_SPANS = 600_000
+REMEMBERED_SPANS = 300_000
 REMEMBERED_BYTES = 64
 
 _LETTERS = np.zeros(256, bool)
