@@ -9,10 +9,9 @@ hashes finds every such pair:
   is also indexed with one shingle left out.  ``allocate`` takes the way that costs less.
 * Similar sets agree in several segments.  Sets that share too few with others are dropped, and the
   most frequent segments of the rest need no comparison.
-* Within a segment's group, sets are first compared with two of its members.  Only sets that are still
-  in different components are then compared with each other.
+* Sets that segments connect form families, which are compared block by block on the sets themselves.
 
-Every link counted is verified on the sets themselves.  Equal sets are one node from the start.
+Equal sets are one node from the start.
 """
 
 from __future__ import annotations
@@ -34,6 +33,9 @@ ROWS = 10_000
 # A shingle's hash has this many bits; the others of 64 hold its row while a slice is sorted.
 CODE_BITS = 50
 SLOTS = 1 << 20
+# Sets compared at once, and shingles that their table has at a time.
+BLOCK = 200
+COLUMNS = 8192
 # Price of comparing with a segment by chance, in hashes written.
 CHANCE_COST = 50
 
@@ -141,16 +143,17 @@ def _slices(column: pa.Array):
 
 
 def _sets(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, node``: the size and id of each row's set; without words there is no node."""
+    """``doc_id, key, n_shingles, node``: the size and id of each row's set; without words there is no node."""
     def run(batches):
         for batch in batches:
             for part in _slices(batch.column(1)):
                 codes, counts = shingle_sets(part)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(part.first_row, part.rows), pa.array(counts.astype(np.int64)),
-                     pa.array(set_ids(codes, counts), mask=counts == 0)], ["doc_id", "n_shingles", "node"])
+                    [*(batch.column(i).slice(part.first_row, part.rows) for i in (0, 2)), pa.array(counts.astype(np.int64)),
+                     pa.array(set_ids(codes, counts), mask=counts == 0)], ["doc_id", "key", "n_shingles", "node"])
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, node long")
+    return docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key")).mapInArrow(
+        run, "doc_id long, key long, n_shingles long, node long")
 
 
 def _segments(docs: DataFrame) -> DataFrame:
@@ -199,25 +202,51 @@ def _chosen_sets(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return found.join(chosen.select("node"), "node", "left_semi").groupBy("node").agg(F.first("codes").alias("codes"))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose sets have at least this similarity."""
-    def run(batches):
-        for batch in batches:
-            sides = [(c.offsets.to_numpy(), c.values.to_numpy()) for c in (batch.column(2), batch.column(3))]
-            good = np.zeros(batch.num_rows, bool)
-            for i in range(batch.num_rows):
-                a, b = (values[offsets[i]:offsets[i + 1]] for offsets, values in sides)
-                if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
-                    continue
-                both = np.concatenate([a, b])
-                both.sort()
-                common = int(np.count_nonzero(both[1:] == both[:-1]))
-                good[i] = 100 * common >= percent * (len(both) - common)
-            yield batch.select([0, 1]).filter(pa.array(good))
-
-    left = sets.select(F.col("node").alias("a"), F.col("codes").alias("a_codes"))
-    right = sets.select(F.col("node").alias("b"), F.col("codes").alias("b_codes"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "a_codes", "b_codes").mapInArrow(run, "a long, b long")
+def _linked(codes: pa.ListArray, percent: int) -> list[tuple[int, int]]:
+    """Links that join all similar sets of a block, no more than it has sets."""
+    n, counts = len(codes), codes.value_lengths().to_numpy()
+    _, column, often = np.unique(codes.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    rows = np.repeat(np.arange(n), counts)
+    several = often[column] > 1  # a shingle of one set is in no intersection
+    names, column = np.unique(column[several], return_inverse=True)
+    rows, common = rows[several], np.zeros((n, n), np.float32)
+    for first in range(0, len(names), COLUMNS):
+        own = (column >= first) & (column < first + COLUMNS)
+        table = np.zeros((n, min(COLUMNS, len(names) - first)), np.float32)
+        table[rows[own], column[own] - first] = 1
+        common += table @ table.T
+    similar = 100 * common >= percent * (counts[:, None] + counts - common)
+    links, waiting = [], np.ones(n, bool)
+    while waiting.any():
+        reached = [int(np.argmax(waiting))]
+        waiting[reached[0]] = False
+        for at in reached:
+            new = np.flatnonzero(similar[at] & waiting)
+            waiting[new] = False
+            links += [(at, int(i)) for i in new]
+            reached += new.tolist()
+    return links
+
+
+def _links(sets: DataFrame, families: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` that join all similar sets of each family.
+
+    A family is compared in blocks of about ``BLOCK`` sets, each pair of blocks in a group of its own,
+    so that no task holds a large family and no pairs are written but links.
+    """
+    sizes = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    own = families.join(sizes, "component").select("node", "component", "blocks", F.pmod(F.xxhash64("node"), "blocks").alias("block"))
+    spread = own.join(sets, "node").select(
+        "node", "codes", "component", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        nodes = table["node"].to_numpy()
+        found = np.array(_linked(table["codes"].chunk(0), percent), np.int64).reshape(-1, 2)
+        return pa.table({"a": nodes[found[:, 0]], "b": nodes[found[:, 1]]})
+
+    return spread.groupBy("component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")
+                          ).applyInArrow(compare, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -228,6 +257,31 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     ``component_id`` is the smallest id that links reach.  Null and empty texts have no shingles and
     link with nothing.  Rows that repeat an id are documents of their own and may share a component.
     """
+    return _classified(docs, doc_id, text).select("doc_id", "n_shingles", "component_id")
+
+
+def remove_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row of each group of near copies: that with the smallest id; other columns stay as they are.
+
+    Rows without words are in no group and stay.  Of rows that repeat both id and text, one stays.
+    """
+    spark = docs.sparkSession
+    rows = write_table(_classified(docs, doc_id, text).where("n_shingles > 0").select("doc_id", "key", "component"),
+                       new_folder(spark, "classes"))
+    first = rows.groupBy("component").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "key"))["key"].alias("first"))
+    first = write_table(first.where("n > 1").drop("n"), new_folder(spark, "first-copies"))
+    copies = rows.join(first, "component").groupBy("key").agg(F.count("*").alias("n"), F.max(F.col("key") == F.col("first")).alias("stays"))
+    copies = write_table(copies.where("n > 1 OR NOT stays"), new_folder(spark, "copies"))
+    names = [f"c{i}" for i in range(len(docs.columns))]
+    keyed = docs.toDF(*names).withColumn("key", F.xxhash64(
+        F.col(names[docs.columns.index(doc_id)]).cast("long"), names[docs.columns.index(text)]))
+    single = keyed.join(copies.select("key"), "key", "left_anti")
+    repeated = keyed.join(copies.where("stays").select("key"), "key", "left_semi").dropDuplicates(["key"])
+    return single.unionByName(repeated).select(*names).toDF(*docs.columns)
+
+
+def _classified(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """``doc_id, key, n_shingles, component, component_id`` for every row; ``key`` stands for its id and text."""
     spark, percent = docs.sparkSession, 80
 
     def save(df, name):
@@ -251,26 +305,15 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     chosen = groups.select("node").distinct().join(nodes, "node")
     sets = save(_chosen_sets(docs, chosen), "sets")
 
-    ends = groups.withColumn("low", F.min("node").over(same)).withColumn("high", F.max("node").over(same))
-    pairs = ends.select(F.col("node"), F.explode(F.array("low", "high")).alias("other")).where("node != other").select(
-        F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-    links = save(_verified(pairs, sets, percent), "links")
-    parts = save(connected_components(links), "components")
-
-    # Sets of one group that are still apart: compare them directly, unless their sizes rule it out.
-    sized = groups.join(parts, "node", "left").join(nodes.select("node", "n_shingles"), "node").select(
-        "hash", "node", F.coalesce("component", "node").alias("component"), "n_shingles")
-    mixed = sized.withColumn("low", F.min("component").over(same)).withColumn("high", F.max("component").over(same))
-    mixed = save(mixed.where("low != high").drop("low", "high"), "mixed-groups")
-    left, right = mixed.toDF("hash", "a", "a_part", "a_size"), mixed.toDF("hash", "b", "b_part", "b_size")
-    rest = left.join(right, "hash").where(
-        "a < b AND a_part != b_part AND 100 * least(a_size, b_size) >= 80 * greatest(a_size, b_size)").select("a", "b").distinct()
-    links = links.unionByName(_verified(rest.join(pairs, ["a", "b"], "left_anti"), sets, percent))
-    parts = save(connected_components(links), "components")
+    # Similar sets share a hash, so they are in one family of sets that hashes connect.
+    candidates = groups.select(F.col("node").alias("a"), F.min("node").over(same).alias("b")).distinct()
+    families = save(connected_components(candidates), "families")
+    parts = save(connected_components(_links(sets, families, percent)), "components")
 
     lowest = parts.join(nodes, "node").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = nodes.where("n_docs > 1").join(parts, "node", "full").join(lowest, "component", "left").select(
-        "node", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "node", "component", F.coalesce("component_id", "doc_id").alias("component_id"))
     named = save(named, "named-components")
     return members.join(named, "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", "key", "n_shingles", F.coalesce("component", "node").alias("component"),
+        F.coalesce("component_id", "doc_id").alias("component_id"))

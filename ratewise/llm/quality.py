@@ -68,7 +68,10 @@ def measure(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ()) ->
         """aggregate(transform(starts, (x, i) -> coalesce(least(3L, x - get(starts, i - 1)), 3L)), 0L, (a, x) -> a + x)
            AS n_repeat_words""")
     bits = " + ".join(f"CASE WHEN {rule} THEN {1 << bit}L ELSE 0L END" for bit, rule in enumerate(RULES.values()))
-    return measured.selectExpr(*names, *MEASURES, f"{bits} AS failed").toDF(*keep, *MEASURES, "failed")
+    # Unpacked from an array, so that a filter on the ledger uses its values instead of repeating the work.
+    row = ", ".join(f"'{m}', {m}" for m in MEASURES)
+    ledger = measured.selectExpr(*names, f"inline(array(named_struct({row}, 'failed', {bits})))")
+    return ledger.toDF(*keep, *MEASURES, "failed")
 
 
 def passes(rules: tuple[str, ...]):
@@ -92,8 +95,6 @@ def ablation(ledger: DataFrame, rules: tuple[str, ...] = POLICIES["full"]) -> Da
 
 def filter_documents(docs: DataFrame, text: str = "text", rules: tuple[str, ...] = POLICIES["full"]) -> DataFrame:
     """The rows of ``docs`` that fail none of the rules, with their columns unchanged."""
-    ledger = measure(docs, text, tuple(docs.columns)) if len(set(docs.columns)) == len(docs.columns) else None
-    if ledger is None:
-        raise ValueError("column names repeat")
     names = [f"d{i}" for i in range(len(docs.columns))]
-    return ledger.toDF(*names, *MEASURES, "failed").where(passes(rules)).select(*names).toDF(*docs.columns)
+    ledger = measure(docs.toDF(*names), names[docs.columns.index(text)], tuple(names))
+    return ledger.where(passes(rules)).select(*names).toDF(*docs.columns)
