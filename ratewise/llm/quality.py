@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_WHITE = " \\t\\n\\u000B\\f\\r"
+_WHITE = " \t\n\v\f\r"
 
 #: Name and SQL condition of each rule; its position is its bit.
 RULES = {

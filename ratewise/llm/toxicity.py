@@ -30,7 +30,7 @@ TRAINING_WINDOWS = 12
 WINDOW, STRIDE = 16, 8
 SIZE, HIDDEN, TRIPLES = 16, 8, 4096
 VOCABULARY, MIN_TEXTS = 30_000, 3
-EPOCHS, BATCH, RATE = 6, 256, 0.01
+EPOCHS, STEPS, BATCH, RATE = 6, 400, 256, 0.01
 CHUNK = 8192
 
 
@@ -178,8 +178,9 @@ def train(texts: list[str], labels: np.ndarray, seed: int = 1) -> Network:
     weights = network.weights
     moments = {k: (np.zeros_like(w), np.zeros_like(w)) for k, w in weights.items()}
     usable = np.flatnonzero(~apart[rows])
-    step = 0
-    for epoch in range(EPOCHS):
+    step = epoch = 0
+    while epoch < EPOCHS or step < STEPS:  # few texts are read more often
+        epoch += 1
         # Long texts lend a few windows per epoch, others in each.
         shuffled = rng.permutation(usable)
         shuffled = shuffled[np.argsort(rows[shuffled], kind="stable")]
