@@ -99,6 +99,12 @@ def holdout_split_rows(spark: SparkSession, folder: str) -> DataFrame:
     return split.select("user_id", "movie_id", "rating", "rated_at", "drawn", "role")
 
 
+def removed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Drawn rows that go back to training because no undrawn row has their user, or none their movie."""
+    _, _, split = holdout_table(spark, folder)
+    return split.where(F.col("drawn") & (F.col("role") == TRAIN)).select("user_id", "movie_id", "rating", "rated_at")
+
+
 def split_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per role of the holdout; always one row for each of the two roles."""
     _, _, split = holdout_table(spark, folder)
