@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.functions.columns import release_year
+from ratewise.session import stored_keys
 
 
 def movie_attributes(movies: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def keep_known_keys(df: DataFrame, known: DataFrame, keys: Sequence[str]) -> Dat
     """
     out = df
     for key in keys:
-        out = out.join(distinct_keys(known, key), key, "left_semi")
+        out = out.join(stored_keys(distinct_keys(known, key)), key, "left_semi")
     return out
 
 
@@ -63,5 +64,5 @@ def removed_rows(df: DataFrame, other: DataFrame) -> DataFrame:
 
 def orphans(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Ratings whose movie id matches no catalogue row."""
-    ids = movies.select("movie_id").distinct()
+    ids = stored_keys(distinct_keys(movies, "movie_id"))
     return ratings.join(ids, "movie_id", "left_anti").select(*ratings.columns)

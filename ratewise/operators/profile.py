@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.functions.stats import bin_edges, bin_index
+from ratewise.session import stored_keys
 
 HIST_COLUMNS = ["bin", "lower", "upper", "n"]
 
@@ -107,10 +108,8 @@ def rows_of_frequent_keys(df: DataFrame, key: str, min_count: int) -> DataFrame:
 
     Counts come from a partial aggregate and return by a semi join, instead
     of a window that would put all rows of the largest group in one task.
-    Adaptive execution broadcasts the key set when its measured size is
-    small and otherwise splits skewed partitions of the semi join.
     """
-    keys = frequent_keys(df, key, min_count).select(key)
+    keys = stored_keys(frequent_keys(df, key, min_count).select(key))
     return df.join(keys, key, "left_semi")
 
 
@@ -185,7 +184,7 @@ def quality_check(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         weighted(r.between(0.5, 5) & (r * 2 != F.floor(r * 2))).alias("off_scale"),
         weighted(F.col("rated_at").isNull()).alias("null_rated_at"),
     )
-    ids = movies.select("movie_id").distinct().withColumn("_known", F.lit(True))
+    ids = stored_keys(movies.select("movie_id").distinct()).withColumn("_known", F.lit(True))
     joined = pairs.join(ids, "movie_id", "left")
     return joined.agg(
         F.sum("rows").alias("rows"),

@@ -26,7 +26,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewise.session import write_table
+from ratewise.session import stored_keys, write_table
 
 QUANTILES = [0.0, 0.25, 0.5, 0.75, 1.0]
 
@@ -225,8 +225,8 @@ def holdout_split(obs: DataFrame, p: float = 0.1, seed: int = 1,
     drawn = stratified_draw(obs, Draw(p, seed, "holdout"), [0], label, id_col)[0]
     marked = obs.withColumn("drawn", drawn)
     undrawn = marked.where(~F.col("drawn"))
-    users = undrawn.select("user_id").distinct().withColumn("_u", F.lit(True))
-    movies = undrawn.select("movie_id").distinct().withColumn("_m", F.lit(True))
+    users = stored_keys(undrawn.select("user_id").distinct()).withColumn("_u", F.lit(True))
+    movies = stored_keys(undrawn.select("movie_id").distinct()).withColumn("_m", F.lit(True))
     held = (marked.where(F.col("drawn"))
             .join(users, "user_id", "left").join(movies, "movie_id", "left"))
     role = F.when(_flag("_u") & _flag("_m"), F.lit(VALIDATION)).otherwise(F.lit(TRAIN))
@@ -251,8 +251,8 @@ def approx_holdout_split(obs: DataFrame, p: float = 0.1, seed: int = 1,
     """
     marked = obs.withColumn("drawn", bernoulli_draw(id_col, p, seed, "holdout"))
     undrawn = marked.where(~F.col("drawn"))
-    users = undrawn.select("user_id").distinct().withColumn("_u", F.lit(True))
-    movies = undrawn.select("movie_id").distinct().withColumn("_m", F.lit(True))
+    users = stored_keys(undrawn.select("user_id").distinct()).withColumn("_u", F.lit(True))
+    movies = stored_keys(undrawn.select("movie_id").distinct()).withColumn("_m", F.lit(True))
     held = (marked.where(F.col("drawn"))
             .join(users, "user_id", "left").join(movies, "movie_id", "left"))
     role = F.when(_flag("_u") & _flag("_m"), F.lit(VALIDATION)).otherwise(F.lit(TRAIN))
@@ -307,10 +307,8 @@ def resample_membership(train: DataFrame, times: int = 5, p: float = 0.2, inner_
         for r in reps:
             aggs += [F.expr(f"max(NOT _test_{r} AND NOT _inner_{r}) AS {key}_in_{r}"),
                      F.expr(f"max(NOT _test_{r}) AS {key}_tr_{r}")]
-        return marked.groupBy(key).agg(*aggs)
+        return stored_keys(marked.groupBy(key).agg(*aggs))
 
-    # The flag tables are aggregates not yet materialized; adaptive execution
-    # measures their shuffled size and broadcasts them only when small.
     joined = marked.join(key_flags("user_id"), "user_id").join(key_flags("movie_id"), "movie_id")
     out = []
     for r in reps:
@@ -323,6 +321,18 @@ def resample_membership(train: DataFrame, times: int = 5, p: float = 0.2, inner_
     return joined.selectExpr(*train.columns, *out)
 
 
+def outer_membership(train: DataFrame, times: int = 5, p: float = 0.2, seed: int = 1, label: str = "rating",
+                     id_col: str = "rating_id") -> DataFrame:
+    """The outer draws of :func:`resample_membership` alone: ``part_r`` is ``test`` or ``train``.
+
+    For jobs that neither tune nor score; ``scored_r`` is false for every row.
+    """
+    outer = stratified_draw(train, Draw(p, seed, "outer"), list(range(1, times + 1)), label, id_col)
+    return train.withColumns(
+        {part_col(r): F.when(drawn, F.lit(TEST)).otherwise(F.lit(TRAIN)) for r, drawn in outer.items()}
+        | {scored_col(r): F.lit(False) for r in outer})
+
+
 def explode_reps(membership: DataFrame, times: int, cols: Sequence[str]) -> DataFrame:
     """Long form of a membership table: one row per input row and rep, with ``rep`` and ``part``."""
     items = F.array(*[F.struct(F.lit(r).alias("rep"), F.col(part_col(r)).alias("part"))

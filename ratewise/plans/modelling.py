@@ -12,6 +12,7 @@ from ratewise.operators.effects import (
     STAGES,
     AdditiveEffectsModel,
     fit_additive_effects,
+    load_additive_effects,
     stage_rmses,
 )
 from ratewise.operators.split import TRAIN, VALIDATION, approx_holdout_split, holdout_split
@@ -72,6 +73,13 @@ def predict_requests(spark: SparkSession, folder: str) -> DataFrame:
     return model.transform(requests).select("request_id", "user_id", "movie_id", "prediction")
 
 
+def predict_with_saved_model(spark: SparkSession, folder: str, saved: Workspace, name: str) -> DataFrame:
+    """Prediction for each request by a model that an earlier run wrote as ``name`` below ``saved``."""
+    model = load_additive_effects(spark, saved, name, attributes(spark, folder))
+    requests = read_requests(spark, folder).select("request_id", "user_id", "movie_id")
+    return model.transform(requests).select("request_id", "user_id", "movie_id", "prediction")
+
+
 def effect_histograms(spark: SparkSession, folder: str) -> DataFrame:
     """Distribution of each stage's effects: 10 bins for movie and user, 100 for genres and year."""
     model = fit_on_all_ratings(spark, folder)

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewise.operators.enrich import distinct_keys, keep_known_keys
+from ratewise.session import stored_keys
 from ratewise.sources.tables import read_ratings, read_requests
 
 
 def ratings_of_requesting_users(spark: SparkSession, folder: str) -> DataFrame:
     """Every rating of a user who appears in the requests."""
     ratings = read_ratings(spark, folder)
-    users = distinct_keys(read_requests(spark, folder), "user_id")
+    users = stored_keys(distinct_keys(read_requests(spark, folder), "user_id"))
     return ratings.join(users, "user_id", "left_semi").select(*ratings.columns)
 
 
@@ -25,10 +26,10 @@ def known_key_requests(spark: SparkSession, folder: str) -> DataFrame:
 def requests_without_prior_rating(spark: SparkSession, folder: str) -> DataFrame:
     """Requests for a user-movie pair nobody has rated yet (a null rating counts as rated)."""
     requests = read_requests(spark, folder)
-    asked = requests.select("user_id", "movie_id").distinct()
+    asked = stored_keys(requests.select("user_id", "movie_id").distinct())
     # Only rated pairs that were also requested matter.  When the requested
     # pairs are small the semi join broadcasts them and ratings are filtered
     # where they are read, without a shuffle of the ratings table.
-    rated = read_ratings(spark, folder).select("user_id", "movie_id").join(
-        asked, ["user_id", "movie_id"], "left_semi").distinct()
+    rated = stored_keys(read_ratings(spark, folder).select("user_id", "movie_id").join(
+        asked, ["user_id", "movie_id"], "left_semi").distinct())
     return requests.join(rated, ["user_id", "movie_id"], "left_anti").select(*requests.columns)

@@ -29,6 +29,7 @@ from ratewise.operators.split import (
     VALIDATION,
     explode_reps,
     holdout_split,
+    outer_membership,
     part_col,
     resample_membership,
     scored_col,
@@ -58,10 +59,16 @@ def resample_table(ratings: DataFrame, ws: Workspace, run: str, times: int = TIM
     return write_table(membership, ws.path(run, "resamples"))
 
 
-def _tuning(spark: SparkSession, folder: str, name: str, penalties=None) -> ResampleTuning:
+def outer_table(ratings: DataFrame, ws: Workspace, run: str, times: int = TIMES) -> DataFrame:
+    """The same five resamples without tuning splits and scored rows, written to the workspace."""
+    keyed = keyed_ratings(ratings, ws, run)
+    return write_table(outer_membership(keyed, times, RESAMPLE_P, SEED), ws.path(run, "resamples"))
+
+
+def _tuning(spark: SparkSession, folder: str, name: str, penalties=None, resamples=resample_table) -> ResampleTuning:
     ws = workspace(spark)
     run = run_name(name, folder)
-    membership = resample_table(read_ratings(spark, folder), ws, run)
+    membership = resamples(read_ratings(spark, folder), ws, run)
     return ResampleTuning(membership.select("user_id", "movie_id", "rating", *membership_columns()),
                           attributes(spark, folder), ws, f"{run}/tuning", TIMES,
                           penalties=dict(penalties or {}))
@@ -70,7 +77,7 @@ def _tuning(spark: SparkSession, folder: str, name: str, penalties=None) -> Resa
 def repeated_splits(spark: SparkSession, folder: str) -> DataFrame:
     """Each rated row once per rep with ``is_test``; test parts of reps may overlap."""
     ws = workspace(spark)
-    membership = resample_table(read_ratings(spark, folder), ws, run_name("resamples", folder))
+    membership = outer_table(read_ratings(spark, folder), ws, run_name("resamples", folder))
     long = explode_reps(membership, TIMES, RATING_COLS)
     return long.select(*RATING_COLS, F.col("rep").cast("int").alias("rep"),
                        (F.col("part") == TEST).alias("is_test"))
@@ -86,7 +93,7 @@ def tuning_splits(spark: SparkSession, folder: str) -> DataFrame:
 
 def resampled_mean(spark: SparkSession, folder: str) -> DataFrame:
     """``mu``: mean over the five reps of each training part's mean rating."""
-    tuning = _tuning(spark, folder, "resampled-mean")
+    tuning = _tuning(spark, folder, "resampled-mean", resamples=outer_table)
     mu = tuning.resampled_mean()
     return tuning.raw_movie_sums().agg(F.count(F.lit(1)).alias("_k")).select(
         F.lit(mu).cast("double").alias("mu"), F.lit(TIMES).cast("int").alias("n_reps"))
@@ -121,13 +128,13 @@ def movie_tuned_penalty(spark: SparkSession, folder: str) -> DataFrame:
 
 def averaged_movie_effects(spark: SparkSession, folder: str) -> DataFrame:
     """Movie effect with penalty 5 on each rep's training part, averaged over the reps holding it."""
-    tuning = _tuning(spark, folder, "fixed-movie", {"movie": FIXED_PENALTY})
+    tuning = _tuning(spark, folder, "fixed-movie", {"movie": FIXED_PENALTY}, outer_table)
     return tuning.run_stage("movie").averaged.select("movie_id", "effect", "reps")
 
 
 def movie_effects_by_rep(spark: SparkSession, folder: str) -> DataFrame:
     """The five reps' movie effects (penalty 5) side by side, and their mean where present."""
-    tuning = _tuning(spark, folder, "fixed-movie", {"movie": FIXED_PENALTY})
+    tuning = _tuning(spark, folder, "fixed-movie", {"movie": FIXED_PENALTY}, outer_table)
     result = tuning.run_stage("movie")
     wide = rep_effects(result.sums, "movie_id", FIXED_PENALTY, TIMES)
     return wide.join(result.averaged.select("movie_id", F.col("effect").alias("mean_effect")),

@@ -80,6 +80,15 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return workspace(spark).path(f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def stored_keys(df: DataFrame) -> DataFrame:
+    """Write a grouped table of keys and read it back, for a join with rows that may have hot keys.
+
+    The planner then knows its size and broadcasts it if small.  Otherwise both sides of the join
+    come straight from a shuffle, so adaptive execution can split a hot key's partition.
+    """
+    return write_table(df, new_folder(df.sparkSession, "keys"))
+
+
 def store(spark: SparkSession) -> Workspace:
     """The folder for what later applications read again: snapshots and stream progress.
 

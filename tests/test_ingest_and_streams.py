@@ -45,6 +45,32 @@ def test_rating_ingest_law(spark):
             counts.get("field_count", 0) + counts.get("bad_value", 0))
 
 
+def test_text_files_with_carriage_returns(spark):
+    where = tempfile.mkdtemp(prefix="exports-")
+    paths = [os.path.join(where, name) for name in ("ratings.dat", "movies.dat")]
+    # Lines made up for the test: one is malformed, some end with a carriage return.
+    with open(paths[0], "wb") as file:
+        file.write(b"1::10::4.5::100\r\n2::10::3::200\n2::x::3::200\r\n\n")
+    with open(paths[1], "wb") as file:
+        file.write(b"10::Some Film (1999)::Drama|War\r\n")
+    ratings, movies = ingest.ingest_text_files(spark, *paths)
+    assert multiset(ratings.drop("rating_id")) == [(1, 10, 4.5, 100), (2, 10, 3.0, 200)]
+    assert multiset(movies) == [(10, "Some Film (1999)", "Drama|War", 1999)]
+
+
+def test_saved_model_predicts_as_before(spark):
+    from ratewise.operators.effects import fit_additive_effects
+    from ratewise.plans.common import attributes
+    from ratewise.plans.modelling import predict_requests, predict_with_saved_model
+    from ratewise.session import workspace
+
+    rated = read_ratings(spark, folder("odd")).where("rating IS NOT NULL").select("user_id", "movie_id", "rating")
+    fit_additive_effects(rated, attributes(spark, folder("odd")), workspace(spark), "saved-model")
+    again = predict_with_saved_model(spark, folder("odd"), workspace(spark), "saved-model")
+    assert multiset(again.selectExpr("request_id", "round(prediction, 9)")) == multiset(
+        predict_requests(spark, folder("odd")).selectExpr("request_id", "round(prediction, 9)"))
+
+
 def test_snapshot_round_trip_replaces(spark):
     first_count = ingest.snapshot_ratings(spark, folder("odd")).count()
     again = ingest.snapshot_ratings(spark, folder("odd"))
