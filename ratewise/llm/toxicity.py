@@ -1,7 +1,8 @@
 """Score texts for toxicity with a small recurrent network trained in numpy.
 
 A text is read in overlapping windows of words.  A word enters as its own vector, if training knew it,
-plus the mean of vectors for its character triples, so unknown spellings have a meaning too.  A gated
+plus the mean of vectors for its character triples, so unknown spellings have a meaning too.  Long runs
+without a space, as in Chinese or Thai, enter as several pieces, each in a place of its own.  A gated
 recurrent network reads the window in both directions, attention weighs its words, and a logistic unit
 scores it.  The text's score comes from its highest window, calibrated on labelled texts kept apart.
 
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.llm.texts import ALPHANUMERIC, find_words, text_slices
+from ratewise.llm.texts import ALPHANUMERIC, TextSlice, Words, find_words, span_codes, text_slices
 
 #: At most this many labelled texts are used for training, half of them toxic where there are enough.
 TRAINING_TEXTS = 4000
@@ -28,6 +29,8 @@ TRAINING_CHARS = 20_000
 TRAINING_WINDOWS = 12
 
 WINDOW, STRIDE = 16, 8
+#: Longer words are cut into pieces of so many bytes.
+PIECE = 64
 SIZE, HIDDEN, TRIPLES = 16, 8, 4096
 VOCABULARY, MIN_TEXTS = 30_000, 3
 EPOCHS, STEPS, BATCH, RATE = 6, 400, 256, 0.01
@@ -61,13 +64,26 @@ def _new_weights(rng: np.random.Generator, n_words: int) -> dict[str, np.ndarray
     return weights
 
 
+def _find_pieces(part: TextSlice) -> Words:
+    """The words of a slice, long ones in pieces; neighbours share two bytes, so each triple is in one piece."""
+    words = find_words(part, ALPHANUMERIC)
+    counts = np.maximum(-(-(words.end - words.begin - 2) // (PIECE - 2)), 1)
+    if counts.max(initial=1) == 1:
+        return words
+    ends = np.concatenate([[0], np.cumsum(counts)])
+    order = np.arange(ends[-1]) - np.repeat(ends[:-1], counts)
+    begin = np.repeat(words.begin, counts) + order * (PIECE - 2)
+    end = np.minimum(begin + PIECE, np.repeat(words.end, counts))
+    return Words(begin, end, span_codes(part.data, begin, end), ends[words.bounds])
+
+
 def _word_inputs(part, words, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Distinct words of a slice: for every place its word; per word its vocabulary row and character triples."""
     _, first, inverse = np.unique(words.codes, return_index=True, return_inverse=True)
     codes = words.codes[first]
     known = np.minimum(np.searchsorted(vocabulary, codes), max(len(vocabulary) - 1, 0))
     rows = np.where(vocabulary[known] == codes, known, len(vocabulary)) if len(vocabulary) else np.zeros(len(codes), int)
-    begin, sizes = words.begin[first], np.minimum(words.end[first] - words.begin[first], 64)
+    begin, sizes = words.begin[first], words.end[first] - words.begin[first]
     counts = np.maximum(sizes - 2, 1)
     ends = np.cumsum(counts)
     at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(begin - ends + counts, counts)
@@ -164,7 +180,7 @@ def train(texts: list[str], labels: np.ndarray, seed: int = 1) -> Network:
     if part is None or not 0 < labels.sum() < len(labels):
         share = float(np.clip(labels.mean() if len(labels) else 0, 0.01, 0.99))
         return Network(_new_weights(rng, 0), np.zeros(0, np.uint64), 0.0, float(np.log(share / (1 - share))))
-    words = find_words(part, ALPHANUMERIC)
+    words = _find_pieces(part)
     first, rows = _windows(words.bounds)
     row_of_word = np.repeat(np.arange(part.rows), words.counts())
     apart = np.arange(part.rows) % 5 == 4
@@ -253,7 +269,7 @@ def _highest(network: Network, column: pa.Array) -> np.ndarray:
     found = np.full(len(column), -12.0, np.float32)
     weights = network.weights
     for part in text_slices(column):
-        words = find_words(part, ALPHANUMERIC)
+        words = _find_pieces(part)
         if not len(words.codes):
             continue
         inverse, known, triples, counts = _word_inputs(part, words, network.vocabulary)

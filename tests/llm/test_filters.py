@@ -127,3 +127,16 @@ def test_toxicity_is_learnt_from_words(spark):
     assert ((found[:200] >= 0.3) == labels[500:]).mean() > 0.95
     assert 0 <= found.min() and found.max() <= 1 and found[200] < 0.3 and found[201] < 0.3
     assert 0 <= toxicity.scores(toxicity.train([], np.array([])), pa.array(["a"]))[0] <= 1
+
+
+def test_toxicity_reads_all_of_a_text_without_spaces():
+    rng = np.random.default_rng(4)
+    letters = [chr(0x4E00 + i) for i in range(300)]
+    texts = ["".join(rng.choice(letters, 150)) for _ in range(600)]
+    labels = np.arange(600) % 3 == 0
+    for i in np.flatnonzero(labels):  # an invented insult, far behind the beginning
+        at = 40 + i % 90
+        texts[i] = texts[i][:at] + "龘靐齉爩" * 4 + texts[i][at:]
+    network = toxicity.train(texts[:450], labels[:450])
+    found = toxicity.scores(network, pa.array(texts[450:]))
+    assert ((found >= 0.3) == labels[450:]).mean() > 0.95
