@@ -1,9 +1,11 @@
 """Judge URLs by rules, and the rest by path templates learnt from the URLs that rules judge.
 
-Each host has a tree of path templates: a path segment that few URLs of the host share becomes ``*``.
+Each host has a tree of path templates: a path segment that only one URL of the host has becomes ``*``,
+unless a rule names it.
 A branch whose share of blocked URLs does not differ from its parent's beyond chance is merged with it.
 A URL without a rule is blocked if the smoothed share of blocked URLs in its branch reaches one half;
-a branch in which no rule judges any URL is left alone.
+a branch without any judged URL takes its parent's.  A rule says something about the branch it names and
+those below, and nothing about their neighbours.
 """
 
 from __future__ import annotations
@@ -14,8 +16,6 @@ from pyspark.sql import functions as F
 from ratewise.session import new_folder, write_table
 
 DEPTH = 4
-MIN_SHARE = 0.05
-MIN_URLS = 2
 PRIOR_SHARE = 0.1
 SMOOTHING = 2.0
 DEVIATIONS = 2.0
@@ -41,29 +41,32 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def _templates(urls: DataFrame) -> DataFrame:
-    """Add each URL's template: its first segments, the variable ones written as ``*``."""
-    fixed = (urls.selectExpr("host", "posexplode(segments) AS (level, segment)").where("segment != '*'")
-             .groupBy("host", "level", "segment").agg(F.count("*").alias("n")))
-    totals = urls.groupBy("host").agg(F.count("*").alias("total"))
-    # At most 1 / MIN_SHARE segments of a level can be frequent, so the lists stay short.
-    frequent = (fixed.where(F.col("n") >= MIN_URLS).join(totals, "host").where(F.col("n") >= MIN_SHARE * F.col("total"))
-                .groupBy("host").agg(F.collect_list(F.concat_ws(":", "level", "segment")).alias("fixed")))
-    frequent = write_table(frequent, new_folder(urls.sparkSession, "url-segments"))
-    return urls.join(frequent, "host", "left").withColumn("template", F.expr(
-        "transform(segments, (s, i) -> CASE WHEN array_contains(fixed, concat(i, ':', s)) THEN s ELSE '*' END)"
-    )).drop("fixed", "segments")
+    """Add each URL's template: its first segments, the variable ones written as ``*``.
+
+    The first ``named`` segments are those that the URL's rule names, and stay.
+    """
+    urls = urls.withColumn("code", F.xxhash64("path"))
+    # A segment with equal bounds has one URL, so that no key of the join has many rows on this side.
+    single = (urls.selectExpr("host", "code", "posexplode(segments) AS (level, segment)").where("segment != '*'")
+              .groupBy("host", "level", "segment").agg(F.min("code").alias("code"), F.max("code").alias("last"))
+              .where("code = last").groupBy("host", "code").agg(F.collect_list("level").alias("single")))
+    single = write_table(single, new_folder(urls.sparkSession, "url-segments"))
+    return urls.join(single, ["host", "code"], "left").withColumn("template", F.expr(
+        "transform(segments, (s, i) -> CASE WHEN i >= named AND array_contains(single, i) THEN '*' ELSE s END)"
+    )).drop("code", "single", "segments")
 
 
 def _template_shares(templates: DataFrame) -> DataFrame:
     """Smoothed share of blocked URLs of each template, taken from the deepest branch that stands out."""
-    nodes = templates.selectExpr("host", "template", "n", "blocked", """posexplode(transform(
+    nodes = templates.selectExpr("host", "template", "named", "n", "blocked", """posexplode(transform(
         sequence(0, size(template)), d -> array_join(slice(template, 1, d), '/'))) AS (level, node)""")
-    sums = nodes.groupBy("host", "level", "node").agg(F.sum("n").alias("n"), F.sum("blocked").alias("blocked"))
-    chains = (nodes.drop("n", "blocked").join(sums, ["host", "level", "node"]).groupBy("host", "template")
-              .agg(F.sort_array(F.collect_list(F.struct("level", "n", "blocked"))).alias("chain")))
+    sums = nodes.where("n > 0 AND level >= named").groupBy("host", "level", "node").agg(
+        F.sum("n").alias("n"), F.sum("blocked").alias("blocked"))
+    sums = write_table(sums, new_folder(templates.sparkSession, "url-branches"))
+    chains = (nodes.select("host", "template", "level", "node").distinct().join(sums, ["host", "level", "node"])
+              .groupBy("host", "template").agg(F.sort_array(F.collect_list(F.struct("level", "n", "blocked"))).alias("chain")))
     return chains.selectExpr("host", "template", f"""aggregate(chain, {PRIOR_SHARE!r}D, (p, x) ->
-        CASE WHEN x.n = 0 THEN {PRIOR_SHARE!r}D
-             WHEN abs(x.blocked - x.n * p) <= {DEVIATIONS} * sqrt(x.n * p * (1 - p)) THEN p
+        CASE WHEN abs(x.blocked - x.n * p) <= {DEVIATIONS} * sqrt(x.n * p * (1 - p)) THEN p
              ELSE (x.blocked + {SMOOTHING} * p) / (x.n + {SMOOTHING}) END) AS share""")
 
 
@@ -81,16 +84,19 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], url: str = "url", keep:
     rows = pages.select(*keep, url).toDF(*names, "url").select(*names, host.alias("host"), path.alias("path"))
     rule = matching_rule(F.col("host"), F.col("path"), rules)
     blocked = [r for r, verdict in rules.items() if verdict == "block"]
-    # Segments with a digit vary within any host.
-    segments = F.expr(f"""transform(slice(split(path, '/'), 2, {DEPTH}), s -> CASE WHEN s RLIKE '[0-9]' THEN '*' ELSE s END)""")
-    labelled = rows.withColumn("rule", rule).withColumn("segments", segments)
-    found = write_table(_templates(labelled), new_folder(pages.sparkSession, "url-templates"))
+    named = F.coalesce(F.size(F.split("rule", r"/(?!\z)")) - 1, F.lit(0))
+    # Other segments with a digit vary within any host.
+    segments = F.expr(f"""transform(slice(split(path, '/'), 2, {DEPTH}), (s, i) ->
+        CASE WHEN i >= named AND s RLIKE '[0-9]' THEN '*' ELSE s END)""")
+    judged = rows.withColumn("rule", rule).withColumn("named", named).withColumn("segments", segments)
+    found = write_table(_templates(judged), new_folder(pages.sparkSession, "url-templates"))
     is_blocked = F.coalesce(F.col("rule").isin(blocked), F.lit(False))
-    templates = write_table(found.groupBy("host", "template").agg(
+    templates = write_table(found.groupBy("host", "template", "named").agg(
         F.count("rule").alias("n"), F.count_if(is_blocked).alias("blocked")), new_folder(pages.sparkSession, "url-counts"))
     shares = write_table(_template_shares(templates), new_folder(pages.sparkSession, "url-shares"))
     own = F.when(F.col("share") >= 0.5, "block").otherwise("allow")
     verdict = F.when(F.col("rule").isNull(), own).when(is_blocked, "block").otherwise("allow")
     return found.join(shares, ["host", "template"], "left").select(
         *[F.col(n).alias(k) for n, k in zip(names, keep, strict=True)], "host", "path", "rule",
-        F.array_join("template", "/").alias("template"), "share", verdict.alias("verdict"))
+        F.array_join("template", "/").alias("template"), F.coalesce("share", F.lit(PRIOR_SHARE)).alias("share"),
+        verdict.alias("verdict"))

@@ -140,3 +140,13 @@ def test_toxicity_reads_all_of_a_text_without_spaces():
     network = toxicity.train(texts[:450], labels[:450])
     found = toxicity.scores(network, pa.array(texts[450:]))
     assert ((found >= 0.3) == labels[450:]).mean() > 0.95
+
+
+def test_url_rules_leave_other_sections_of_large_hosts_alone(spark):
+    names = [f"{a}{b}" for a in "kmnprt" for b in "aeiou"]
+    urls_of = [f"http://big.net/{s}/{page}" for s in ["es", "fr", *names] for page in ("x", "y", "z")]
+    urls_of += [f"http://thin.net/{s}/x" for s in ["es", "fr", *names]]
+    pages = spark.createDataFrame([(u,) for u in urls_of], "url string")
+    got = urls.judge_urls(pages, queries.URL_RULES, keep=("url",)).collect()
+    assert len(got) == len(urls_of)
+    assert {r.url for r in got if r.verdict == "block"} == {u for u in urls_of if "/es/" in u or "/fr/" in u}
