@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from ratewise.session import new_folder, write_table
 
-DEPTH = 4
 PRIOR_SHARE = 0.1
 SMOOTHING = 2.0
 DEVIATIONS = 2.0
@@ -41,7 +40,7 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def _templates(urls: DataFrame) -> DataFrame:
-    """Add each URL's template: its first segments, the variable ones written as ``*``.
+    """Add each URL's template: the segments of its path, the variable ones written as ``*``.
 
     The first ``named`` segments are those that the URL's rule names, and stay.
     """
@@ -86,7 +85,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], url: str = "url", keep:
     blocked = [r for r, verdict in rules.items() if verdict == "block"]
     named = F.coalesce(F.size(F.split("rule", r"/(?!\z)")) - 1, F.lit(0))
     # Other segments with a digit vary within any host.
-    segments = F.expr(f"""transform(slice(split(path, '/'), 2, {DEPTH}), (s, i) ->
+    segments = F.expr("""transform(slice(split(path, '/'), 2, length(path)), (s, i) ->
         CASE WHEN i >= named AND s RLIKE '[0-9]' THEN '*' ELSE s END)""")
     judged = rows.withColumn("rule", rule).withColumn("named", named).withColumn("segments", segments)
     found = write_table(_templates(judged), new_folder(pages.sparkSession, "url-templates"))

@@ -150,3 +150,9 @@ def test_url_rules_leave_other_sections_of_large_hosts_alone(spark):
     got = urls.judge_urls(pages, queries.URL_RULES, keep=("url",)).collect()
     assert len(got) == len(urls_of)
     assert {r.url for r in got if r.verdict == "block"} == {u for u in urls_of if "/es/" in u or "/fr/" in u}
+
+
+def test_url_rules_on_deep_paths_leave_neighbours_alone(spark):
+    pages = spark.createDataFrame([(f"http://deep.org/a/b/c/d/{s}/{page}",) for s in ("bad", "good") for page in "uvwxyz"], "url string")
+    got = urls.judge_urls(pages, {"deep.org/a/b/c/d/bad/": "block"}, keep=("url",)).collect()
+    assert {(r.url.split("/")[7], r.verdict) for r in got} == {("bad", "block"), ("good", "allow")}
