@@ -1,11 +1,11 @@
-"""Judge URLs by rules, and the rest by path templates learnt from the URLs that rules judge.
+"""Judge URLs by rules, and the rest by path templates learnt from labelled URLs and those that rules judge.
 
 Each host has a tree of path templates: a path segment that only one URL of the host has becomes ``*``,
 unless a rule names it.
 A branch whose share of blocked URLs does not differ from its parent's beyond chance is merged with it.
 A URL without a rule is blocked if the smoothed share of blocked URLs in its branch reaches one half;
-a branch without any judged URL takes its parent's.  A rule says something about the branch it names and
-those below, and nothing about their neighbours.
+a branch without any judged or labelled URL takes its parent's.  A rule says something about the branch
+it names and those below, and nothing about their neighbours.
 """
 
 from __future__ import annotations
@@ -69,33 +69,42 @@ def _template_shares(templates: DataFrame) -> DataFrame:
              ELSE (x.blocked + {SMOOTHING} * p) / (x.n + {SMOOTHING}) END) AS share""")
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str], url: str = "url", keep: tuple[str, ...] = ()) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: dict[str, str], url: str = "url", keep: tuple[str, ...] = (),
+               labelled: DataFrame | None = None) -> DataFrame:
     """``allow`` or ``block`` for every URL.
 
     ``rules`` map a host with the beginning of a path, like ``example.com/en/``, to a verdict; they
     hold for subdomains as well, and the longest one decides.  Returns the ``keep`` columns with
     ``host``, ``path``, ``rule`` (null without one), ``template``, ``share`` and ``verdict``.  Null URLs and those
-    without ``://`` have an empty host and path.  Without labelled URLs nothing is blocked.  Each row is
-    judged, repeated ones alike.
+    without ``://`` have an empty host and path.  Each row is judged, repeated ones alike.
+
+    ``labelled`` has URLs as ``url`` and whether they are unwanted as ``blocked``.  They count as evidence
+    for their templates, beside the pages that rules judge, and are not returned.  Rows with a null are left out.
     """
     names = [f"c{i}" for i in range(len(keep))]
     host, path = host_and_path(F.col("url"))
-    rows = pages.select(*keep, url).toDF(*names, "url").select(*names, host.alias("host"), path.alias("path"))
+    rows = pages.select(*keep, url).toDF(*names, "url").withColumn("label", F.lit(None).cast("boolean"))
+    if labelled is not None:
+        known = labelled.select("url", F.col("blocked").cast("boolean").alias("label")).dropna()
+        rows = rows.unionByName(known, allowMissingColumns=True)
+    rows = rows.select(*names, "label", host.alias("host"), path.alias("path"))
     rule = matching_rule(F.col("host"), F.col("path"), rules)
     blocked = [r for r, verdict in rules.items() if verdict == "block"]
     named = F.coalesce(F.size(F.split("rule", r"/(?!\z)")) - 1, F.lit(0))
     # Other segments with a digit vary within any host.
     segments = F.expr("""transform(slice(split(path, '/'), 2, length(path)), (s, i) ->
         CASE WHEN i >= named AND s RLIKE '[0-9]' THEN '*' ELSE s END)""")
+    named = F.when(F.col("label").isNull(), named).otherwise(0)  # a label says something about all branches above
     judged = rows.withColumn("rule", rule).withColumn("named", named).withColumn("segments", segments)
     found = write_table(_templates(judged), new_folder(pages.sparkSession, "url-templates"))
     is_blocked = F.coalesce(F.col("rule").isin(blocked), F.lit(False))
     templates = write_table(found.groupBy("host", "template", "named").agg(
-        F.count("rule").alias("n"), F.count_if(is_blocked).alias("blocked")), new_folder(pages.sparkSession, "url-counts"))
+        F.count_if(F.col("label").isNotNull() | F.col("rule").isNotNull()).alias("n"),
+        F.count_if(F.coalesce("label", is_blocked)).alias("blocked")), new_folder(pages.sparkSession, "url-counts"))
     shares = write_table(_template_shares(templates), new_folder(pages.sparkSession, "url-shares"))
     own = F.when(F.col("share") >= 0.5, "block").otherwise("allow")
     verdict = F.when(F.col("rule").isNull(), own).when(is_blocked, "block").otherwise("allow")
-    return found.join(shares, ["host", "template"], "left").select(
+    return found.where("label IS NULL").join(shares, ["host", "template"], "left").select(
         *[F.col(n).alias(k) for n, k in zip(names, keep, strict=True)], "host", "path", "rule",
         F.array_join("template", "/").alias("template"), F.coalesce("share", F.lit(PRIOR_SHARE)).alias("share"),
         verdict.alias("verdict"))

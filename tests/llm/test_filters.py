@@ -156,3 +156,13 @@ def test_url_rules_on_deep_paths_leave_neighbours_alone(spark):
     pages = spark.createDataFrame([(f"http://deep.org/a/b/c/d/{s}/{page}",) for s in ("bad", "good") for page in "uvwxyz"], "url string")
     got = urls.judge_urls(pages, {"deep.org/a/b/c/d/bad/": "block"}, keep=("url",)).collect()
     assert {(r.url.split("/")[7], r.verdict) for r in got} == {("bad", "block"), ("good", "allow")}
+
+
+def test_labelled_urls_decide_where_no_rule_does(spark):
+    # Invented URLs and labels.
+    known = [(f"http://talk.org/{s}/{page}", s == "spam") for s in ("spam", "news") for page in "abcdefgh"]
+    labelled = spark.createDataFrame([*known, (None, True), ("http://talk.org/news/i", None)], "url string, blocked boolean")
+    pages = spark.createDataFrame([("http://talk.org/spam/new",), ("http://talk.org/news/new",), ("http://talk.org/other/new",)], "url string")
+    got = urls.judge_urls(pages, queries.URL_RULES, keep=("url",), labelled=labelled).collect()
+    assert sorted((r.url.split("/")[3], r.verdict) for r in got) == [("news", "allow"), ("other", "allow"), ("spam", "block")]
+    assert {r.verdict for r in urls.judge_urls(pages, queries.URL_RULES).collect()} == {"allow"}
