@@ -96,7 +96,7 @@ def held_out(doc_id: str = "doc_id"):
 def toxicity_network(spark: SparkSession, folder: str) -> toxicity.Network:
     """The network trained on the labelled documents that are not held out."""
     labels = read_table(spark, folder, "labels").where(~held_out()).select("doc_id", "toxic")
-    return toxicity.train_on(read_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.train_on(read_table(spark, folder, "documents"), labels)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

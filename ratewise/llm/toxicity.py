@@ -291,20 +291,24 @@ def scores(network: Network, column: pa.Array) -> np.ndarray:
     return _sigmoid(network.slope * np.clip(_highest(network, column), -12, 12) + network.shift).astype(np.float64)
 
 
-def train_on(labelled: DataFrame, text: str = "text", label: str = "toxic", texts: int = TRAINING_TEXTS,
-             max_chars: int = TRAINING_CHARS) -> Network:
-    """Train on up to ``texts`` labelled rows of at most ``max_chars``, half of each label where there are enough.
+def train_on(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
+             texts: int = TRAINING_TEXTS, max_chars: int = TRAINING_CHARS) -> Network:
+    """Train on up to ``texts`` labelled texts of at most ``max_chars``, half of each label where there are enough.
 
-    Rows are chosen by a hash of their text, so the choice doesn't depend on how the table is laid out.
-    Rows with a null text or label are left out.  With one label only, every text gets its share.
+    ``labels`` has labels of some documents by ``key``.  Texts are chosen by their hash, so the choice doesn't
+    depend on how the tables are laid out.  Of equal texts with the same label one counts, so that copies don't
+    crowd out others.  Rows with a null text or label are left out.  With one label only, every text gets its share.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where(
-        F.col("text").isNotNull() & F.col("label").isin(0, 1))
-    rows = rows.where(F.length("text") <= max_chars)
-    chosen = [row for value in (1, 0) for row in rows.where(F.col("label") == value).orderBy(F.xxhash64("text"), "text")
-              .limit(texts // 2).collect()]
-    chosen.sort(key=lambda row: (len(row["text"]), row["text"]))
-    return train([r["text"] for r in chosen], np.array([r["label"] for r in chosen]))
+    # Only hashes are joined with labels; the texts are read once it is known which ones are needed.
+    docs = docs.where(F.length(text) <= max_chars).select(key, F.col(text).alias("text"), F.xxhash64(text).alias("code"))
+    labels = labels.select(key, F.col(label).cast("int").alias("label"))
+    codes = docs.select(key, "code").join(labels, key)
+    picked = [(row["code"], value) for value in (1, 0) for row in codes.where(F.col("label") == value).select("code").distinct()
+              .orderBy("code").limit(texts // 2).collect()]
+    wanted = F.col("code").isin([code for code, _ in picked])
+    found = {row["code"]: row["text"] for row in docs.where(wanted).select("code", "text").distinct().collect()}
+    chosen = sorted(((found[code], value) for code, value in picked), key=lambda row: (len(row[0]), row[0]))
+    return train([t for t, _ in chosen], np.array([value for _, value in chosen]))
 
 
 def score_texts(docs: DataFrame, network: Network, text: str = "text", score: str = "score") -> DataFrame:

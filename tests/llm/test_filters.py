@@ -166,3 +166,10 @@ def test_labelled_urls_decide_where_no_rule_does(spark):
     got = urls.judge_urls(pages, queries.URL_RULES, keep=("url",), labelled=labelled).collect()
     assert sorted((r.url.split("/")[3], r.verdict) for r in got) == [("news", "allow"), ("other", "allow"), ("spam", "block")]
     assert {r.verdict for r in urls.judge_urls(pages, queries.URL_RULES).collect()} == {"allow"}
+
+
+def test_copies_do_not_crowd_out_other_training_texts(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "train", lambda texts, labels: list(zip(texts, labels)))
+    docs = spark.range(400).selectExpr("id AS doc_id", "concat('text ', id % 20) AS text")
+    chosen = toxicity.train_on(docs, spark.range(400).selectExpr("id AS doc_id", "id % 2 AS toxic"), texts=10)
+    assert len(set(chosen)) == len(chosen) == 10 and all(int(t.split()[1]) % 2 == label for t, label in chosen)
