@@ -37,8 +37,8 @@ def measure(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ()) ->
     """The ledger: ``keep`` columns, the measurements, and ``failed`` with a bit for each failed rule.
 
     Words are runs of characters other than ASCII white space.  ``n_repeat_words`` counts the words
-    inside three-word windows that stand in the text more than once; windows are compared by hashes
-    that have 64 bits less those needed for the text's length.  Null and empty texts have zeros
+    inside three-word windows that stand in the text more than once; windows are compared by
+    64-bit hashes.  Null and empty texts have zeros
     everywhere and fail ``too_short``.  Each row is measured by itself.
     """
     names = [f"c{i}" for i in range(len(keep))]
@@ -48,21 +48,19 @@ def measure(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ()) ->
         f"filter(split(text, '[{_WHITE}]+'), w -> w != '') AS words",
         "length(regexp_replace(text, '[^#*$%&|<>]+', '')) AS n_symbols",
         f"filter(split(text, '\\n'), l -> btrim(l, '{_WHITE}') != '') AS lines")
-    # A window's hash and its position share one long, so that a plain sort brings equal windows together.
+    # Sorted by hash, equal windows stand together.
     windows = words.selectExpr(
         *names, "n_symbols", "size(lines) AS n_lines", "size(lines) - size(array_distinct(lines)) AS n_dup_lines",
         "size(words) AS n_words", "length(array_join(words, '')) AS word_chars",
-        "length(bin(size(words))) AS bits",
         """CASE WHEN size(words) > 3 THEN sort_array(transform(sequence(0, size(words) - 3), i ->
-             shiftleft(xxhash64(words[i], words[i + 1], words[i + 2]), length(bin(size(words)))) + i))
+             struct(xxhash64(words[i], words[i + 1], words[i + 2]) AS code, i AS place)))
            ELSE array() END AS windows""")
     counted = [m for m in MEASURES if m != "n_repeat_words"]
     again = windows.selectExpr(
         *names, *counted,
         """sort_array(transform(filter(windows, (x, i) ->
-             shiftright(x, bits) = shiftright(get(windows, i - 1), bits)
-             OR shiftright(x, bits) = shiftright(get(windows, i + 1), bits)),
-           x -> x - shiftleft(shiftright(x, bits), bits))) AS starts""")
+             x.code = get(windows, i - 1).code OR x.code = get(windows, i + 1).code),
+           x -> x.place)) AS starts""")
     measured = again.selectExpr(
         *names, *[f"CAST({m} AS LONG) AS {m}" for m in counted],
         """aggregate(transform(starts, (x, i) -> coalesce(least(3L, x - get(starts, i - 1)), 3L)), 0L, (a, x) -> a + x)

@@ -173,3 +173,10 @@ def test_copies_do_not_crowd_out_other_training_texts(spark, monkeypatch):
     docs = spark.range(400).selectExpr("id AS doc_id", "concat('text ', id % 20) AS text")
     chosen = toxicity.train_on(docs, spark.range(400).selectExpr("id AS doc_id", "id % 2 AS toxic"), texts=10)
     assert len(set(chosen)) == len(chosen) == 10 and all(int(t.split()[1]) % 2 == label for t, label in chosen)
+
+
+def test_quality_tells_windows_of_long_texts_apart(spark):
+    # The hashes of the last two "a b x..." windows differ only in their highest 18 bits.
+    text = " ".join([*(f"w{i}" for i in range(1 << 17)), "a b x6906143 a b x22182422"])
+    row = quality.measure(spark.createDataFrame([(text,)], "text string")).first()
+    assert (row.n_words, row.n_repeat_words) == ((1 << 17) + 6, 0)
