@@ -12,13 +12,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.llm import (archives, decontamination, licences, near_duplicates, pieces, quality, token_counts,
-                          token_files, toxicity, urls)
+from ratewise.llm import (archives, decontamination, licences, mixing, near_duplicates, pieces, quality, runs,
+                          token_counts, token_files, toxicity, urls)
 
 #: Hosts and beginnings of paths that are allowed or blocked.
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block",
              "net/fr/": "block"}
 TOKEN_LIMIT = 1024
+#: Weights of the sources of a mix, in turn.
+SOURCE_WEIGHTS = (3, 1, 2)
 TOXIC_SCORE = 0.3
 END_ID = 1
 
@@ -109,3 +111,24 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its number of five-word shingles and the smallest id among its near copies."""
     return near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its words, its source's target in a mix of 150% of all words, and how many of its own are taken."""
+    docs = read_table(spark, folder, "documents")
+    plan = mixing.plan_mix(docs, mixing.repeating_weights(docs, SOURCE_WEIGHTS), share=1.5, max_epochs=2)
+    return mixing.mark_mix(docs, plan, keep=("doc_id",))
+
+
+def run_summary(docs: DataFrame) -> DataFrame:
+    """Per document: its periodic runs, the one with most repetitions, and digests of all runs and of the rest.
+
+    Of runs with equally many repetitions the first counts, then the one with the shorter period.
+    """
+    top = F.expr("""aggregate(runs, get(runs, 0), (best, x) ->
+        CASE WHEN x.length * best.period > best.length * x.period THEN x ELSE best END)""")
+    listed = F.expr("array_join(transform(runs, x -> concat(x.start, ',', x.length, ',', x.period, '\n')), '')")
+    return runs.find_runs(docs, keep=("doc_id",)).withColumn("top", top).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
+        F.floor(1000 * F.col("top.length") / F.col("top.period")).alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
