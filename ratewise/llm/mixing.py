@@ -6,19 +6,22 @@ source then takes whole repetitions of all its documents and a seeded part of on
 
 The part is cut by a draw number that depends only on the document's id and the seed: documents below
 the source's cut are taken, the one at the cut gives some of its words.  The cut comes from totals of
-narrow ranges of draw numbers, so no task ever orders a whole source.
+ranges of draw numbers, which get narrower in turns, so no task ever orders a whole source.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.session import new_folder, write_table
 
 WORD = r"[^ \t\n\x0B\f\r]+"
-# Draw numbers have 63 bits.  Totals are kept for each value of the upper 16 of them.
-_RANGE_BITS = 47
+# Draw numbers have 63 bits.  A cut is found in turns: first among the values of the upper 10 bits, then
+# among the next 10 bits of that range, and last among single numbers.
+_LOWER_BITS = (53, 43, 0)
 
 
 def _word_count(text: str):
@@ -81,7 +84,6 @@ def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.5, max_epochs
     spark = docs.sparkSession
     rows = write_table(docs.select(F.col(source).alias("source"), _draw_number(doc_id, seed).alias("draw"),
                                    _word_count(text).alias("size")), new_folder(spark, "source-sizes"))
-    narrow = F.shiftright("draw", _RANGE_BITS).alias("range")
     sizes = rows.groupBy("source").agg(F.sum("size").alias("size")).alias("s")
     known = weights.select(F.col("source").alias("named"), F.coalesce("weight", F.lit(0)).cast("double").alias("weight"))
     weighed = sizes.join(known, F.col("source").eqNullSafe(F.col("named")), "left").select(
@@ -93,24 +95,26 @@ def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.5, max_epochs
                              F.when(F.col("size") > 0, words % F.col("size")).otherwise(0).alias("rest"))
     sources = write_table(sources, new_folder(spark, "source-targets"))
 
-    def crossing(totals: DataFrame, needs: DataFrame, at: str) -> DataFrame:
-        """The row of each source at which its running total, in order of ``at``, passes the need."""
-        needs = needs.select(F.col("source").alias("named"), "rest")
-        before = F.coalesce(F.sum("size").over(Window.partitionBy("source").orderBy(at).rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0))
-        return totals.withColumn("before", before).join(needs, F.col("source").eqNullSafe(F.col("named"))).where(
-            (F.col("before") <= F.col("rest")) & (F.col("rest") < F.col("before") + F.col("size"))).select(
-            "source", at, "size", (F.col("rest") - F.col("before")).alias("rest"))
-
-    ranges = crossing(rows.groupBy("source", narrow).agg(F.sum("size").alias("size")), sources, "range")
-    ranges = write_table(ranges.drop("size"), new_folder(spark, "source-ranges"))
-    inside = ranges.select(F.col("source").alias("named"), F.col("range").alias("wanted"))
-    near = rows.withColumn("range", narrow).join(
-        inside, F.col("source").eqNullSafe(F.col("named")) & (F.col("range") == F.col("wanted")), "left_semi")
-    cuts = crossing(near.groupBy("source", "draw").agg(F.sum("size").alias("size")), ranges, "draw").select(
-        F.col("source").alias("named"), F.col("draw").alias("cut"), (F.col("rest") / F.col("size")).alias("part"))
-    plan = sources.join(cuts, F.col("source").eqNullSafe(F.col("named")), "left").drop("named", "rest")
-    return write_table(plan, new_folder(spark, "mix-plan"))
+    def same_source(df: DataFrame, other: DataFrame, how: str, *also: Column) -> DataFrame:
+        return df.join(other.withColumnRenamed("source", "named"),
+                       reduce(Column.__and__, also, F.col("source").eqNullSafe(F.col("named"))), how).drop("named")
+
+    # For each source the range in which its running total of words passes the rest, in order of the draw.
+    before = F.coalesce(F.sum("size").over(Window.partitionBy("source").orderBy("range").rowsBetween(
+        Window.unboundedPreceding, -1)), F.lit(0))
+    near, cuts = rows, sources.select("source", "rest")
+    for turn, bits in enumerate(_LOWER_BITS):
+        if turn:
+            wanted = cuts.select("source", F.col("range").alias("wanted"))
+            inside = F.shiftright("draw", _LOWER_BITS[turn - 1]) == F.col("wanted")
+            near = same_source(rows, wanted, "left_semi", inside)
+        totals = near.groupBy("source", F.shiftright("draw", bits).alias("range")).agg(F.sum("size").alias("size"))
+        passed = same_source(totals.withColumn("before", before), cuts.select("source", "rest"), "inner").where(
+            (F.col("before") <= F.col("rest")) & (F.col("rest") < F.col("before") + F.col("size")))
+        cuts = write_table(passed.select("source", "range", "size", (F.col("rest") - F.col("before")).alias("rest")),
+                           new_folder(spark, "source-cuts"))
+    cuts = cuts.select("source", F.col("range").alias("cut"), (F.col("rest") / F.col("size")).alias("part"))
+    return write_table(same_source(sources.drop("rest"), cuts, "left"), new_folder(spark, "mix-plan"))
 
 
 def mark_mix(docs: DataFrame, plan: DataFrame, seed: int = 0, doc_id: str = "doc_id", source: str = "source",

@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.llm import (archives, decontamination, licences, mixing, near_duplicates, pieces, quality, runs,
-                          token_counts, token_files, toxicity, urls)
+from ratewise.llm import (archives, decontamination, licences, mixing, near_duplicates, phrases, pieces, quality,
+                          runs, token_counts, token_files, toxicity, urls)
 
 #: Hosts and beginnings of paths that are allowed or blocked.
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block",
@@ -132,3 +132,9 @@ def run_summary(docs: DataFrame) -> DataFrame:
         "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
         F.floor(1000 * F.col("top.length") / F.col("top.period")).alias("exponent_milli"),
         F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language: the 2,000 phrases of two or three words that hold together best."""
+    found = phrases.find_collocations(read_table(spark, folder, "documents"), max_words=3, min_count=10, top=2000)
+    return found.withColumnRenamed("language", "lang")
