@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.functions.stats import null_safe_rmse
-from ratewise.operators import profile
+from ratewise.operators import backtest, profile
 from ratewise.operators.effects import (
     STAGE_KEYS,
     STAGES,
@@ -15,10 +15,12 @@ from ratewise.operators.effects import (
     load_additive_effects,
     stage_rmses,
 )
+from ratewise.operators.quantiles import strata
 from ratewise.operators.split import TRAIN, VALIDATION, approx_holdout_split, holdout_split
 from ratewise.plans.common import attributes, keyed_ratings, run_name
-from ratewise.session import Workspace, workspace, write_table
-from ratewise.sources.tables import read_ratings, read_requests
+from ratewise.session import Workspace, store, workspace, write_table
+from ratewise.sources.lines import classify_rating_lines, parsed_ratings
+from ratewise.sources.tables import read_lines, read_ratings, read_requests
 
 HOLDOUT_P = 0.1
 SEED = 1
@@ -80,6 +82,28 @@ def predict_with_saved_model(spark: SparkSession, folder: str, saved: Workspace,
     return model.transform(requests).select("request_id", "user_id", "movie_id", "prediction")
 
 
+def score_new_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Prediction and error for each newly exported rating, by a model that was saved and is read back."""
+    saved, name = store(spark), run_name("rating-model", folder)
+    rated = read_ratings(spark, folder).where(F.col("rating").isNotNull())
+    fit_additive_effects(rated.select("user_id", "movie_id", "rating"), attributes(spark, folder), saved, name)
+    return score_lines(spark, saved, name, read_lines(spark, folder, "rating_lines"), attributes(spark, folder))
+
+
+def score_lines(spark: SparkSession, saved: Workspace, name: str, lines: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Score the valid rating lines with the model that an earlier run wrote as ``name`` below ``saved``."""
+    model = load_additive_effects(spark, saved, name, catalogue)
+    scored = model.transform(parsed_ratings(classify_rating_lines(lines)))
+    return scored.select("user_id", "movie_id", "rating", "rated_at", "prediction",
+                         (F.col("prediction") - F.col("rating")).alias("error"))
+
+
+def yearly_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each calendar year scored by the model of all earlier ratings, beside predicting their mean."""
+    return backtest.yearly_backtest(read_ratings(spark, folder), attributes(spark, folder), workspace(spark),
+                                    run_name("yearly-backtest", folder))
+
+
 def effect_histograms(spark: SparkSession, folder: str) -> DataFrame:
     """Distribution of each stage's effects: 10 bins for movie and user, 100 for genres and year."""
     model = fit_on_all_ratings(spark, folder)
@@ -107,6 +131,11 @@ def holdout_split_rows(spark: SparkSession, folder: str) -> DataFrame:
     return split.select("user_id", "movie_id", "rating", "rated_at", "drawn", "role")
 
 
+def split_strata(spark: SparkSession, folder: str, p: float = HOLDOUT_P) -> DataFrame:
+    """Cut points, sizes and quotas of the strata that the holdout draws from."""
+    return strata(read_ratings(spark, folder), "rating", p)
+
+
 def removed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Drawn rows that go back to training because no undrawn row has their user, or none their movie."""
     _, _, split = holdout_table(spark, folder)

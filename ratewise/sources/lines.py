@@ -92,17 +92,26 @@ def split_movie_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def movies_from_lines(lines: DataFrame) -> DataFrame:
-    """Typed catalogue rows, with release year, of every line with an integer id."""
-    split = split_movie_lines(lines)
+def parsed_movies(split: DataFrame) -> DataFrame:
+    """Typed catalogue rows, with release year, of the split lines with an integer id."""
     return split.where(F.col("movie_id").isNotNull()).select(
         "movie_id", "title", "genres", release_year("title").alias("release_year")
     )
 
 
+def unkeyed_movies(split: DataFrame) -> DataFrame:
+    """The split lines whose first field is not an integer id, unchanged."""
+    return split.where(F.col("movie_id").isNull()).select("line")
+
+
+def movies_from_lines(lines: DataFrame) -> DataFrame:
+    """Typed catalogue rows of every line with an integer id."""
+    return parsed_movies(split_movie_lines(lines))
+
+
 def quarantined_movies(lines: DataFrame) -> DataFrame:
     """Catalogue lines whose first field is not an integer id, unchanged."""
-    return split_movie_lines(lines).where(F.col("movie_id").isNull()).select("line")
+    return unkeyed_movies(split_movie_lines(lines))
 
 
 def catalogue(movies: DataFrame) -> DataFrame:
