@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.llm.texts import (ALPHANUMERIC, ALPHANUMERIC_BYTES, extend_windows, find_words, mix,
+from ratewise.llm.texts import (ALPHANUMERIC, ALPHANUMERIC_BYTES, extend_windows, find_words, give_back_memory, mix,
                                 text_slices)
 
 WINDOW_WORDS = 10
@@ -148,6 +148,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", kee
                      pa.array([sorted(items[r]) if r in items else [] for r in range(batch.num_rows)],
                               pa.list_(pa.string()))],
                     [*own.names, "n_words", "hit_spans", "hit_items"])
+            give_back_memory()
 
         if not first_pass:
             found = found.checkpoint()  # one block's windows in memory at a time

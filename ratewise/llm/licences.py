@@ -117,10 +117,14 @@ def scan_text(text: str | None, automaton: ahocorasick.Automaton) -> tuple:
     words = (text or "").encode("utf-8", "replace").translate(ALPHANUMERIC_BYTES).split()
     line = f" {b' '.join(words).decode()} "
     places, base, found, freedom, tagged = [], set(), set(), [], False
+    at = word = 0  # the last notice's start, and its word
     for end, (size, own, other) in automaton.iter(line):
         tagged |= not size
         if own:
-            places.append(line.count(" ", 0, end + 1 - size))
+            start = end + 1 - size
+            word += line.count(" ", at, start) - line.count(" ", start, at)
+            at = start
+            places.append(word)
             base.add(own)
         found.update(x for x in (own, other) if x)
     freedom = [FREEDOM.get(x, UNKNOWN) for x in found]

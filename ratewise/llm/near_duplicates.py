@@ -24,14 +24,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.llm.components import connected_components
-from ratewise.llm.texts import SPACED, extend_windows, find_words, mix, text_slices
+from ratewise.llm.texts import SPACED, extend_windows, find_words, give_back_memory, mix, text_slices
 from ratewise.session import new_folder, write_table
 
 SHINGLE_WORDS = 5
 LARGEST_SET = 1 << 31
 ROWS = 10_000
-# A shingle's hash has this many bits; the others of 64 hold its row while a slice is sorted.
-CODE_BITS = 50
 SLOTS = 1 << 20
 # Sets compared at once, and shingles that their table has at a time.
 BLOCK = 200
@@ -81,12 +79,15 @@ def shingle_sets(part) -> tuple[np.ndarray, np.ndarray]:
             rows = np.repeat(np.arange(part.rows), np.maximum(sizes - length + 1, 0))
             at = np.arange(len(codes))
             at = at[at + length <= words.bounds[1:][np.searchsorted(words.bounds[1:], at, side="right")]]
-        keys = mix(codes[at] + np.uint64(length)) >> np.uint64(64 - CODE_BITS)
-        found.append(rows.astype(np.uint64) << np.uint64(CODE_BITS) | keys)
-    keys = np.sort(np.concatenate(found)) if found else np.zeros(0, np.uint64)
-    keys = keys[np.concatenate([[True], keys[1:] != keys[:-1]])] if len(keys) else keys
-    counts = np.bincount((keys >> np.uint64(CODE_BITS)).astype(np.int64), minlength=part.rows)
-    return keys & np.uint64((1 << CODE_BITS) - 1), counts
+        found.append((rows, mix(codes[at] + np.uint64(length))))
+    if not found:
+        return np.zeros(0, np.uint64), np.zeros(part.rows, np.int64)
+    rows, keys = map(np.concatenate, zip(*found, strict=True))
+    order = np.lexsort((keys, rows))
+    rows, keys = rows[order], keys[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (rows[1:] != rows[:-1])
+    return keys[new], np.bincount(rows[new], minlength=part.rows)
 
 
 def _row_sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -151,6 +152,7 @@ def _sets(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(i).slice(part.first_row, part.rows) for i in (0, 2)), pa.array(counts.astype(np.int64)),
                      pa.array(set_ids(codes, counts), mask=counts == 0)], ["doc_id", "key", "n_shingles", "node"])
+        give_back_memory()
 
     return docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key")).mapInArrow(
         run, "doc_id long, key long, n_shingles long, node long")
@@ -172,6 +174,7 @@ def _segments(docs: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(hashes), pa.array(nodes[rows]), pa.array((-need if lower else need)[rows].astype(np.int32))],
                         ["hash", "node", "need"])
+        give_back_memory()
 
     return docs.mapInArrow(run, "hash long, node long, need int")
 
@@ -195,8 +198,9 @@ def _chosen_sets(docs: DataFrame, chosen: DataFrame) -> DataFrame:
                 codes, counts = shingle_sets(part)
                 offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(set_ids(codes, counts)), pa.ListArray.from_arrays(offsets, pa.array(codes.astype(np.int64)))],
+                    [pa.array(set_ids(codes, counts)), pa.ListArray.from_arrays(offsets, pa.array(codes.view(np.int64)))],
                     ["node", "codes"])
+        give_back_memory()
 
     found = docs.select(slot.alias("slot"), "text").mapInArrow(run, "node long, codes array<long>")
     return found.join(chosen.select("node"), "node", "left_semi").groupBy("node").agg(F.first("codes").alias("codes"))

@@ -25,12 +25,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewise.llm.vocabulary import number_words
+from ratewise.llm.texts import give_back_memory, text_slices
+from ratewise.llm.vocabulary import number_spans
 from ratewise.session import new_folder, write_table
 
 #: Bytes of suffixes that one group may hold, and bytes of text that a task cuts into suffixes at a time.
-GROUP_BYTES = 24 << 20
-CHUNK_BYTES = 8 << 20
+GROUP_BYTES = 12 << 20
+CHUNK_BYTES = 4 << 20
 NO_LANGUAGE = "und"
 
 _SCALE = 1_000_000
@@ -48,8 +49,12 @@ def _chunks(texts: pa.Array, depth: int):
     Yields the words and a matrix of their numbers; -1 stands where the piece has ended.  A text may
     fall into several chunks: the last words of one are read again with the next.
     """
-    data = b"\n".join(t for t in texts.cast(pa.large_binary()).to_pylist() if t).translate(_FOLDED)
-    data = np.frombuffer(data, np.uint8)
+    for part in text_slices(texts, CHUNK_BYTES):
+        own = texts.slice(part.first_row, part.rows).cast(pa.large_binary())
+        yield from _cut(np.frombuffer(b"\n".join(own.to_pylist()).translate(_FOLDED), np.uint8), depth)
+
+
+def _cut(data: np.ndarray, depth: int):
     at, size = 0, CHUNK_BYTES
     while at < len(data):
         part = data[at:at + size]
@@ -64,7 +69,7 @@ def _chunks(texts: pa.Array, depth: int):
             else:
                 size *= 2
             continue
-        codes, words = number_words(part, begin, end, " \n")
+        codes, words = number_spans(part, begin, end)
         piece = np.cumsum(part == _BREAK)[begin] if len(begin) else begin
         suffixes = np.full((len(begin), depth), -1, np.int64)
         for d in range(min(depth, len(begin))):
@@ -119,6 +124,7 @@ def _count_prefixes(texts: DataFrame, length: int, depth: int, heavy: dict[str,
                         [pa.repeat(language, len(prefixes)), _joined(words, prefixes).cast(pa.string()),
                          table["bytes_count"].combine_chunks(), table["bytes_sum"].combine_chunks()],
                         ["language", "phrase", "n", "bytes"])
+        give_back_memory()
 
     counted = texts.mapInArrow(count, "language string, phrase string, n long, bytes long")
     counted = counted.groupBy("language", "phrase").agg(F.sum("n").alias("n"), F.sum("bytes").alias("bytes"))
@@ -160,6 +166,7 @@ def _deal_suffixes(texts: DataFrame, depth: int, heavy: list[dict[str, set[str]]
                          pc.binary_join(lines, pa.scalar("\n", pa.large_string())).cast(pa.string()),
                          pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(counts))],
                         ["language", "subtree", "suffixes", "counts"])
+        give_back_memory()
 
     return texts.mapInArrow(deal, "language string, subtree long, suffixes string, counts array<long>")
 
@@ -194,8 +201,11 @@ def _grow(depth: int, min_count: int):
             totals.append(n[often])
             node, leaves = child[often[child]], leaves[often[child]]
         phrase = pa.concat_arrays(phrases).cast(pa.string())
-        return pa.table({"language": pa.repeat(table["language"][0], len(phrase)), "phrase": phrase,
-                         "n": np.concatenate(totals)})
+        found = pa.table({"language": pa.repeat(table["language"][0], len(phrase)), "phrase": phrase,
+                          "n": np.concatenate(totals)})
+        del table, lines, split, named, codes, node, leaves
+        give_back_memory()
+        return found
 
     return grow
 

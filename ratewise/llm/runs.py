@@ -24,13 +24,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.llm.texts import SPACED, TextSlice, text_slices
-from ratewise.llm.vocabulary import number_words
+from ratewise.llm.texts import SPACED, TextSlice, give_back_memory, text_slices
+from ratewise.llm.vocabulary import number_spans
 
 MIN_WORDS = 24
 MIN_PERIODS = 3
 FIRST_LEVEL = 3  # blocks of 8 words: the largest that every run of 24 words holds with its next place
-_SPACE = " \t\n\v\f\r"
 
 
 class SuffixArray:
@@ -259,7 +258,7 @@ def find_runs(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ()) -
             for part in text_slices(batch.column(len(names))):
                 begin, end = _word_spans(part)
                 bounds = np.searchsorted(begin, part.bounds)
-                words, _ = number_words(part.data, begin, end, _SPACE)
+                words, _ = number_spans(part.data, begin, end)
                 runs = sequence_runs(words, bounds)
                 row = np.searchsorted(bounds, runs[:, 0], side="right") - 1
                 dropped = np.zeros(len(begin) + 1, np.int64)
@@ -274,6 +273,7 @@ def find_runs(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ()) -
                     [*own, pa.array(np.diff(bounds)), lists,
                      _join_words(part, begin, end, bounds, kept).cast(pa.string())],
                     [*names, "n_words", "runs", "collapsed"])
+        give_back_memory()
 
     own = "".join(f"{n} {rows.schema[n].dataType.simpleString()}, " for n in names)
     schema = f"{own}n_words long, runs array<struct<start:long,length:long,period:long>>, collapsed string"

@@ -13,7 +13,8 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 
-from ratewise.llm.texts import SPACES, TextSlice, span_codes, text_slices
+from ratewise.llm.texts import SPACES, TextSlice, give_back_memory, text_slices
+from ratewise.llm.vocabulary import number_spans
 
 # Spans that one worker process remembers, and the longest of them in bytes.
 REMEMBERED_SPANS = 300_000
@@ -71,14 +72,14 @@ class SpanMemo:
         self.limit = limit
         self.known: dict[bytes, bytes] = {}
 
-    def values(self, data: np.ndarray, begin: np.ndarray, end: np.ndarray,
-               codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def values(self, data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All spans' values one after the other, and how many each span has."""
         if not len(begin):
             return np.zeros(0, np.int32), np.zeros(0, np.int64)
-        _, first, inverse = np.unique(codes, return_index=True, return_inverse=True)
-        raw = data.tobytes()
-        spans = [raw[b:e] for b, e in zip(begin[first].tolist(), end[first].tolist(), strict=True)]
+        numbers, texts = number_spans(data, begin, end)
+        used = np.flatnonzero(np.bincount(numbers, minlength=len(texts)))
+        inverse = np.searchsorted(used, numbers)
+        spans = texts.cast(pa.large_binary()).take(pa.array(used)).to_pylist()
         known = self.known
         missing = [s for s in spans if s not in known]
         own = dict(zip(missing, (array("i", v).tobytes() for v in self.encode(missing)), strict=True)) if missing else {}
@@ -99,10 +100,20 @@ def row_totals(values: np.ndarray, first_span: np.ndarray) -> np.ndarray:
     return np.diff(totals[first_span])
 
 
-def encoded_slices(column: pa.Array, memo: SpanMemo, cut: Callable[[TextSlice], tuple[np.ndarray, np.ndarray]],
-                   fold: bool = False) -> Iterator[tuple[TextSlice, np.ndarray, np.ndarray]]:
+def encoded_slices(column: pa.Array, memo: SpanMemo,
+                   cut: Callable[[TextSlice], tuple[np.ndarray, np.ndarray]]
+                   ) -> Iterator[tuple[TextSlice, np.ndarray, np.ndarray]]:
     """Yield each slice of a text column with all its ids and the number of ids of each row."""
     for part in text_slices(column):
         begin, end = cut(part)
-        ids, counts = memo.values(part.data, begin, end, span_codes(part.data, begin, end, fold))
+        ids, counts = memo.values(part.data, begin, end)
         yield part, ids, row_totals(counts, np.searchsorted(begin, part.bounds))
+
+
+def forget_after(memo: SpanMemo, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass on the batches of a task, and empty the memo after the last."""
+    try:
+        yield from batches
+    finally:
+        memo.known.clear()
+        give_back_memory()

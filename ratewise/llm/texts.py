@@ -1,4 +1,4 @@
-"""Words of whole Arrow text columns, found and hashed with numpy a few megabytes at a time.
+"""Words of whole Arrow text columns, found and hashed a few megabytes at a time.
 
 Both word definitions used here split only at ASCII characters, so they can be read off
 the UTF-8 bytes: every byte of a longer character belongs to a word.
@@ -6,18 +6,21 @@ the UTF-8 bytes: every byte of a longer character belongs to a word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from ratewise.llm.vocabulary import number_spans
+
 # Texts are handled in slices of about this many bytes; a longer text forms a slice of its own.
 SLICE_BYTES = 2 << 20
 
 _STEP, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
-_BYTE_CODES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
 
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
@@ -59,6 +62,17 @@ class Words:
         return np.diff(self.bounds)
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system when a task ends.
+
+    Spark keeps Python workers for later stages, and an idle one would hold on to what the busiest task took.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[TextSlice]:
     """Cut a text column into slices of whole rows; null texts count as empty."""
     if len(column) == 0:
@@ -75,24 +89,6 @@ def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[Te
         row = last
 
 
-_powers = {}
-
-
-def _power(base: np.uint64, size: int) -> np.ndarray:
-    """Powers of an odd number modulo 2**64, kept for the process."""
-    known = _powers.get(base)
-    if known is None or len(known) < size:
-        factors = np.full(max(size, SLICE_BYTES + 1), base, np.uint64)
-        factors[0] = 1
-        known = np.multiply.accumulate(factors)
-        if size <= 4 * SLICE_BYTES:
-            _powers[base] = known
-    return known[:size]
-
-
-_STEP_INVERSE = np.uint64(pow(int(_STEP), -1, 2**64))
-
-
 def mix(codes: np.ndarray) -> np.ndarray:
     """Spread the entropy of 64-bit codes over all their bits."""
     codes = (codes ^ (codes >> np.uint64(32))) * _MIX
@@ -101,10 +97,13 @@ def mix(codes: np.ndarray) -> np.ndarray:
 
 
 def span_codes(data: np.ndarray, begin: np.ndarray, end: np.ndarray, fold: bool = True) -> np.ndarray:
-    """Hash byte spans to 64 bits, by default ignoring the case of A-Z."""
-    totals = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[_FOLD[data] if fold else data] * _power(_STEP, len(data)), out=totals[1:])
-    return mix((totals[end] - totals[begin]) * _power(_STEP_INVERSE, len(data) + 1)[begin])
+    """Hash byte spans to 64 bits, by default ignoring the case of A-Z.
+
+    Each distinct span is hashed once with BLAKE2, for which nobody knows texts with equal hashes.
+    """
+    numbers, spans = number_spans(_FOLD[data] if fold else data, begin, end)
+    hashes = b"".join(blake2b(s, digest_size=8).digest() for s in spans.cast(pa.large_binary()).to_pylist())
+    return np.frombuffer(hashes, np.uint64)[numbers]
 
 
 def find_words(part: TextSlice, kind: np.ndarray) -> Words:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.llm.texts import ALPHANUMERIC, TextSlice, Words, find_words, span_codes, text_slices
+from ratewise.llm.texts import ALPHANUMERIC, TextSlice, Words, find_words, give_back_memory, span_codes, text_slices
 
 #: At most this many labelled texts are used for training, half of them toxic where there are enough.
 TRAINING_TEXTS = 4000
@@ -74,7 +74,10 @@ def _find_pieces(part: TextSlice) -> Words:
     order = np.arange(ends[-1]) - np.repeat(ends[:-1], counts)
     begin = np.repeat(words.begin, counts) + order * (PIECE - 2)
     end = np.minimum(begin + PIECE, np.repeat(words.end, counts))
-    return Words(begin, end, span_codes(part.data, begin, end), ends[words.bounds])
+    codes = np.empty(len(begin), np.uint64)
+    for own in (order % 2 == 0, order % 2 == 1):  # spans must not overlap to be hashed together
+        codes[own] = span_codes(part.data, begin[own], end[own])
+    return Words(begin, end, codes, ends[words.bounds])
 
 
 def _word_inputs(part, words, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -325,6 +328,7 @@ def score_texts(docs: DataFrame, network: Network, text: str = "text", score: st
     def run(batches):
         for batch in batches:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores(shared.value, batch.column(at)))], [*names, "score"])
+        give_back_memory()
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in renamed.schema)
     return renamed.mapInArrow(run, f"{schema}, score double").toDF(*docs.columns, score)

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 
-def number_words(data: np.ndarray, begin: np.ndarray, end: np.ndarray, between: str) -> tuple[np.ndarray, pa.Array]:
-    """Number the words data[begin:end], given in order; returns a number for each and the distinct words.
+def number_spans(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """Number the spans data[begin:end], which follow each other; returns a number for each, and the numbered texts.
 
-    Only characters of ``between``, all ASCII, may stand between two words.
+    The texts between two spans are numbered as well, so some numbers may not occur.
     """
     if not len(begin):
         return np.zeros(0, np.int64), pa.array([], pa.large_string())
-    offsets = np.append(begin, end[-1]).astype(np.int64)
-    padded = pa.LargeStringArray.from_buffers(len(begin), pa.py_buffer(offsets), pa.py_buffer(data))
-    found = pc.ascii_rtrim(padded, between).dictionary_encode()
-    return found.indices.to_numpy().astype(np.int64), found.dictionary
+    edges = np.empty(2 * len(begin), np.int64)
+    edges[::2], edges[1::2] = begin, end
+    pieces = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
+    found = pieces.dictionary_encode()
+    return found.indices.to_numpy()[::2].astype(np.int64), found.dictionary

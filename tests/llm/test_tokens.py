@@ -9,8 +9,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import sentencepiece
+from tokenizers import Tokenizer
 
-from ratewise.llm import packed, pieces, queries, token_counts, token_files
+from ratewise.llm import near_duplicates, packed, pieces, queries, token_counts, token_files
 
 # Invented rows: null, empty, odd spaces, special strings and characters outside the vocabularies.
 TEXTS = [None, "", " ", "  a  b ", "one two,three. Don't", "x\n\n y\t", "<|endoftext|> a<|endoftext|>", "é ́ è ×÷ ①ﬁ ▁ ▁▁a",
@@ -83,3 +85,24 @@ def test_piece_digests(spark):
         want[row.doc_id, len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(),
              hashlib.sha256(library.decode(ids).encode()).hexdigest()] += 1
     assert Counter(map(tuple, queries.piece_round_trip(spark, folder("odd")).collect())) == want
+
+
+def test_words_with_equal_simple_hashes_stay_apart(spark):
+    """Thue-Morse words: sums of letters times powers of a number are equal for both, whatever the number."""
+    turns = [bin(i).count("1") % 2 for i in range(2048)]
+    one, other = ("".join(letters[t] for t in turns) for letters in ("ab", "ba"))
+    docs = spark.createDataFrame([(1, f"{one} {other}"), (2, f"x y z u {one}"), (3, f"x y z u {other}")], "doc_id long, text string")
+    pieces_file, words_file, bytes_file = (path(n) for n in (
+        "piece_bpe_32k.model", "word_bpe_49k.json", "byte_bpe_50k.json"))
+    library = sentencepiece.SentencePieceProcessor(model_file=pieces_file)
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    for r in pieces.encode_texts(docs, pieces_file).collect():
+        assert r.ids == library.encode(r.text)
+    plain = Tokenizer.from_file(bytes_file)
+    for r in token_counts.count_tokens(docs, bytes_file).collect():
+        assert r.n_tokens == len(plain.encode(r.text, add_special_tokens=False).ids)
+    plain = Tokenizer.from_file(words_file)
+    for r in token_files.read_token_files(spark, token_files.write_token_files(docs, words_file, 1)).collect():
+        assert r.ids == [*plain.encode(texts[r.doc_id], add_special_tokens=False).ids, 1]
+    groups = near_duplicates.near_duplicate_groups(docs).collect()
+    assert [r.component_id for r in sorted(groups)] == [1, 2, 3]
