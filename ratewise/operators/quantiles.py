@@ -106,7 +106,8 @@ def strata(df: DataFrame, label: str, p: float) -> DataFrame:
     schema = "stratum int, lower double, upper double, n bigint, quota bigint"
     if not cuts:
         return df.sparkSession.createDataFrame([], schema)
-    counts = dict(rows.groupBy(stratum_of(F.col(label), cuts)).count().collect())
+    numbered = rows.select(stratum_of(F.col(label), cuts).alias("stratum"))
+    counts = dict(numbered.groupBy("stratum").count().collect())
     table = [(i, cuts[s], cuts[min(s + 1, len(cuts) - 1)], n, math.ceil(Decimal(str(p)) * n))
              for i, (s, n) in enumerate(sorted(counts.items()), 1)]
     return df.sparkSession.createDataFrame(table, schema)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.functions.stats import null_safe_rmse
-from ratewise.operators import backtest, profile
+from ratewise.operators import backtest, factors, profile
+from ratewise.operators.bootstrap import bootstrap_sums
 from ratewise.operators.effects import (
     STAGE_KEYS,
     STAGES,
@@ -174,6 +175,53 @@ def fixed_penalty_stage_rmse(spark: SparkSession, folder: str) -> DataFrame:
     return stage_rmses(model.with_effects(validation), model)
 
 
+def factor_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout RMSE of the mean, of the additive model, and of that model plus latent factors of what it leaves."""
+    ws, run, split = holdout_table(spark, folder, "factor-models")
+    part = split.select("user_id", "movie_id", "rating", "role")
+    train, validation = (part.where(F.col("role") == role).drop("role") for role in (TRAIN, VALIDATION))
+    model = fit_additive_effects(train, attributes(spark, folder), ws, f"{run}/additive")
+    rest = model.transform(train).select("user_id", "movie_id", (F.col("rating") - F.col("prediction")).alias("value"))
+    users, movies = factors.fit_factors(write_table(rest, ws.path(run, "rest")), ws, f"{run}/factors")
+    scored = factors.with_inner_product(model.transform(validation), users, movies)
+    guesses = {"mean": F.lit(model.mu), "additive": F.col("prediction"), "factors": F.col("prediction") + F.col("match")}
+    row = scored.agg(F.count("*").alias("n"), *[null_safe_rmse(g - F.col("rating")).alias(name) for name, g in guesses.items()])
+    models = F.array(*[F.struct(F.lit(name).alias("model_name"), F.col(name).alias("rmse"), "n") for name in guesses])
+    return row.select(F.inline(models))
+
+
+def rmse_intervals(spark: SparkSession, folder: str, draws: int = 1000) -> DataFrame:
+    """Holdout RMSE of the mean and of each incremental model, and each step's gain, with 95% bootstrap intervals.
+
+    All steps are scored on the same draws of validation rows, so a gain whose interval is above 0 is
+    more than chance.
+    """
+    ws, run, split = holdout_table(spark, folder, "rmse-intervals")
+    train = split.where(F.col("role") == TRAIN).select("user_id", "movie_id", "rating")
+    model = fit_additive_effects(train, attributes(spark, folder), ws, f"{run}/model")
+    guess, squares = F.lit(model.mu), {}
+    for step in range(len(STAGES) + 1):
+        guess = guess + F.col(f"b_{STAGES[step - 1]}") if step else guess
+        squares[f"q{step}"] = (guess - F.col("rating")) ** 2
+    scored = model.with_effects(split.where(F.col("role") == VALIDATION))
+    errors = write_table(scored.select("rating_id", *[q.alias(name) for name, q in squares.items()]), ws.path(run, "errors"))
+    draws_table = write_table(bootstrap_sums(errors, "rating_id", list(squares), draws, SEED), ws.path(run, "draws"))
+
+    def steps(n: str, total: str) -> dict[str, str]:
+        rmse = {f"r{i}": f"sqrt({total.format(i)} / {n})" for i in range(len(squares))}
+        return rmse | {f"g{i}": f"{rmse[f'r{i - 1}']} - {rmse[f'r{i}']}" for i in range(1, len(squares))}
+
+    exact = errors.selectExpr(*[f"{e} AS {name}" for name, e in steps("count(*)", "sum(q{})").items()]).first()
+    bounds = draws_table.selectExpr(*[f"percentile({e}, array(0.025, 0.975)) AS {name}" for name, e in steps("n", "q{}").items()]).first()
+    rows = []
+    for step in range(len(squares)):
+        r, g = f"r{step}", f"g{step}"
+        gain = (exact[g], *(bounds[g] or (None, None))) if step else (None, None, None)
+        rows.append((step, f"+{STAGES[step - 1]}" if step else "mean", exact[r], *(bounds[r] or (None, None)), *gain))
+    return spark.createDataFrame(rows, "step int, model_name string, rmse double, lower double, upper double, gain double, "
+                                       "gain_lower double, gain_upper double")
+
+
 def validation_rmse(spark: SparkSession, folder: str) -> DataFrame:
     """RMSE of the four-effect model on the validation part, and its row count."""
     model, validation = _holdout_model(spark, folder)

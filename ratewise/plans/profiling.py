@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.functions.columns import release_year
-from ratewise.operators import profile
+from ratewise.operators import core, profile
 from ratewise.operators.enrich import orphans
 from ratewise.plans.common import observations
 from ratewise.sources.tables import read_movies, read_ratings
@@ -168,3 +168,8 @@ def sparsity_sample(spark: SparkSession, folder: str) -> DataFrame:
 def presence_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The sparsity sample as a user by movie matrix: 1 where rated, null elsewhere."""
     return profile.presence_matrix(profile.presence_grid(read_ratings(spark, folder), 50, 50, SAMPLE_SEED))
+
+
+def dense_core(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+    """Ratings of users and movies that still have ``k`` ratings once all the others are gone."""
+    return core.dense_core(read_ratings(spark, folder), k)

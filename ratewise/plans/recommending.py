@@ -62,12 +62,11 @@ def recommendation_backtest(spark: SparkSession, folder: str) -> DataFrame:
                         new_folder(spark, "returning-users"))
     movies = read_movies(spark, folder).select("movie_id")
     popular = movies.join(model.effects["movie"].select("movie_id", F.col("n").cast("double").alias("score")), "movie_id")
-    found = None
+    n_users, found = users.count(), None
     for name, scored in (("model", movie_scores(model, movies)), ("popular", popular)):
         picks = first_unseen(best_first(scored), train, users, RECOMMENDATIONS)
         hits = picks.join(test.withColumn("hit", F.lit(1)), ["user_id", "movie_id"], "left")
-        counted = hits.agg(F.count("*").alias("recommended"), F.count("hit").alias("hits")).crossJoin(
-            users.agg(F.count("*").alias("users")))
-        counted = counted.select(F.lit(name).alias("ranking"), "users", "recommended", "hits")
+        counted = hits.agg(F.count("*").alias("recommended"), F.count("hit").alias("hits")).select(
+            F.lit(name).alias("ranking"), F.lit(n_users).cast("long").alias("users"), "recommended", "hits")
         found = counted if found is None else found.unionByName(counted)
     return found

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ratewise.operators.as_of import totals_before
 from ratewise.operators.enrich import distinct_keys, keep_known_keys
-from ratewise.session import stored_keys
+from ratewise.session import new_folder, stored_keys, write_table
 from ratewise.sources.tables import read_ratings, read_requests
 
 
@@ -33,3 +35,20 @@ def requests_without_prior_rating(spark: SparkSession, folder: str) -> DataFrame
     rated = stored_keys(read_ratings(spark, folder).select("user_id", "movie_id").join(
         asked, ["user_id", "movie_id"], "left_semi").distinct())
     return requests.join(rated, ["user_id", "movie_id"], "left_anti").select(*requests.columns)
+
+
+def request_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Each request with the number and mean of the ratings known of its user and of its movie at that moment.
+
+    A rating is known from the moment after its second began, so one of the same instant is not.
+    """
+    events = read_ratings(spark, folder).where("rating IS NOT NULL AND rated_at IS NOT NULL").withColumnRenamed("rated_at", "second")
+    second = F.ceil(F.unix_micros("requested_at") / 1_000_000).cast("long")  # of ratings, only earlier seconds are known
+    requests = read_requests(spark, folder)
+    asked = requests.withColumn("second", second)
+    for key, name in (("user_id", "user"), ("movie_id", "movie")):
+        known = write_table(totals_before(events.select(key, "second", "rating"), asked, key, "rating"),
+                            new_folder(spark, f"known-per-{name}"))
+        known = known.select(key, "second", F.col("n").alias(f"{name}_n"), (F.col("total") / F.col("n")).alias(f"{name}_mean"))
+        asked = asked.join(known, [key, "second"])
+    return asked.select(*requests.columns, "user_n", "user_mean", "movie_n", "movie_mean")
