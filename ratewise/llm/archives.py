@@ -25,6 +25,7 @@ from ratewise.llm.folders import open_store, shared_folder
 from ratewise.session import new_folder, write_table
 
 ARCHIVE_BYTES = 1 << 30
+TASK_BYTES = 64 << 20
 READ_BYTES = 8 << 20
 DATA, INDEX = "archive/data.warc.gz", "indexes/index.tsv"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -66,7 +67,7 @@ def parse_record(data: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:
 
 def write_archives(pages: DataFrame, page: str = "page_id", url: str = "url", html: str = "html",
                    min_revisit_bytes: int = 0, folder: str | None = None) -> DataFrame:
-    """Write each page as a record and return the table of archives: ``path, n_records``.
+    """Write each page as a record and return the table of archives: ``path, n_records, n_bytes``.
 
     Of pages with equal content of at least ``min_revisit_bytes``, the one with the smallest id is
     written in full (each of them, if rows repeat it), and the others refer to it.  Content is UTF-8; a null page is empty.  Rows
@@ -102,9 +103,11 @@ def write_archives(pages: DataFrame, page: str = "page_id", url: str = "url", ht
                         at += len(record)
                         row = next(records, None)
                 archive.writestr(INDEX, "".join(places))
-            yield pa.RecordBatch.from_pydict({"path": [f"{folder}/{name}"], "n_records": pa.array([len(places)], pa.int64())})
+            yield pa.RecordBatch.from_pydict({"path": [f"{folder}/{name}"], "n_records": pa.array([len(places)], pa.int64()),
+                                              "n_bytes": pa.array([at], pa.int64())})
 
-    return write_table(joined.mapInArrow(write, "path string, n_records long"), new_folder(spark, "archive-table"))
+    written = joined.mapInArrow(write, "path string, n_records long, n_bytes long")
+    return write_table(written, new_folder(spark, "archive-table"))
 
 
 def stored_members(read_at, size: int) -> dict[str, tuple[int, int]]:
@@ -166,13 +169,16 @@ def read_archives(spark: SparkSession, archives: DataFrame, wanted: DataFrame |
                         "at": pa.array([base + int(p[1]) for p in some], pa.int64()),
                         "length": pa.array([int(p[2]) for p in some], pa.int64())})
 
-    places = archives.select("path").repartition(max(1, archives.count())).mapInArrow(
+    n_archives, n_bytes = archives.agg(F.count("*"), F.sum("n_bytes")).first()
+    places = archives.select("path").repartition(max(1, n_archives)).mapInArrow(
         index, "path string, page long, at long, length long")
     if wanted is not None:
         places = places.join(wanted.select(F.col("page_id").alias("page")).distinct(), "page", "left_semi")
     # Neighbouring records are fetched together, a few megabytes at a time.
     blocks = places.groupBy("path", F.floor(F.col("at") / READ_BYTES).alias("block")).agg(
         F.sort_array(F.collect_list(F.struct("at", "length"))).alias("places"))
+    # The rows say little about the work behind them, so they are dealt to tasks by the archives' size.
+    blocks = blocks.repartition(max(1, n_archives, (n_bytes or 0) // TASK_BYTES))
 
     def read(batches):
         for batch in batches:

@@ -4,8 +4,11 @@ Each host has a tree of path templates: a path segment that only one URL of the
 unless a rule names it.
 A branch whose share of blocked URLs does not differ from its parent's beyond chance is merged with it.
 A URL without a rule is blocked if the smoothed share of blocked URLs in its branch reaches one half;
-a branch without any judged or labelled URL takes its parent's.  A rule says something about the branch
-it names and those below, and nothing about their neighbours.
+a branch without any judged or labelled URL takes its parent's.
+
+A rule judges the branch that it names and all below.  To the branch above it that is one section among
+others: what share of them rules block counts there, with those that no rule names in the denominator.  So
+two blocked sections of thirty leave the others alone, and nine blocked ones of ten do not.
 """
 
 from __future__ import annotations
@@ -59,7 +62,13 @@ def _template_shares(templates: DataFrame) -> DataFrame:
     """Smoothed share of blocked URLs of each template, taken from the deepest branch that stands out."""
     nodes = templates.selectExpr("host", "template", "named", "n", "blocked", """posexplode(transform(
         sequence(0, size(template)), d -> array_join(slice(template, 1, d), '/'))) AS (level, node)""")
-    sums = nodes.where("n > 0 AND level >= named").groupBy("host", "level", "node").agg(
+    judged = nodes.where("n > 0 AND level >= named").select("host", "level", "node", "n", "blocked")
+    above = F.array_join(F.slice("template", F.lit(1), F.col("level") - 1), "/")
+    sections = nodes.where("level > 0").groupBy("host", "level", above.alias("above"), "node").agg(
+        F.max(F.expr("level = named AND n > 0")).alias("named"), F.max(F.expr("level = named AND blocked > 0")).alias("blocked"))
+    sections = sections.groupBy("host", (F.col("level") - 1).alias("level"), F.col("above").alias("node")).agg(
+        F.count("*").alias("n"), F.count_if("blocked").alias("blocked"), F.max("named").alias("named")).where("named").drop("named")
+    sums = judged.unionByName(sections).groupBy("host", "level", "node").agg(
         F.sum("n").alias("n"), F.sum("blocked").alias("blocked"))
     sums = write_table(sums, new_folder(templates.sparkSession, "url-branches"))
     chains = (nodes.select("host", "template", "level", "node").distinct().join(sums, ["host", "level", "node"])

@@ -158,6 +158,17 @@ def test_url_rules_on_deep_paths_leave_neighbours_alone(spark):
     assert {(r.url.split("/")[7], r.verdict) for r in got} == {("bad", "block"), ("good", "allow")}
 
 
+def test_mostly_blocked_hosts_lose_their_other_sections(spark):
+    sections = {"mostly.org": range(9), "hardly.org": range(2)}
+    rules = {f"{host}/s{i}x/": "block" for host, own in sections.items() for i in own}
+    pages = [f"http://{host}/{s}/{page}" for host in sections for s in (*(f"s{i}x" for i in range(9)), "other") for page in "uvw"]
+    got = urls.judge_urls(spark.createDataFrame([(u,) for u in pages], "url string"), rules, keep=("url",)).collect()
+    # Segments with a digit would vary within a host, but those that rules name stay; the others are one section.
+    assert {r.verdict for r in got if r.host == "mostly.org" and r.rule is None} == {"block"}
+    assert {r.verdict for r in got if r.host == "hardly.org" and r.rule is None} == {"allow"}
+    assert all(abs(r.share - (9 + 0.2) / (10 + 2)) < 1e-9 for r in got if r.host == "mostly.org" and r.rule is None)
+
+
 def test_labelled_urls_decide_where_no_rule_does(spark):
     # Invented URLs and labels.
     known = [(f"http://talk.org/{s}/{page}", s == "spam") for s in ("spam", "news") for page in "abcdefgh"]
