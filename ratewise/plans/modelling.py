@@ -9,6 +9,7 @@ from ratewise.functions.stats import null_safe_rmse
 from ratewise.operators import backtest, factors, profile
 from ratewise.operators.bootstrap import bootstrap_sums
 from ratewise.operators.effects import (
+    DEFAULT_PENALTY,
     STAGE_KEYS,
     STAGES,
     AdditiveEffectsModel,
@@ -16,6 +17,7 @@ from ratewise.operators.effects import (
     load_additive_effects,
     stage_rmses,
 )
+from ratewise.operators.joint import fit_joint_effects
 from ratewise.operators.quantiles import strata
 from ratewise.operators.split import TRAIN, VALIDATION, approx_holdout_split, holdout_split
 from ratewise.plans.common import attributes, keyed_ratings, run_name
@@ -69,6 +71,12 @@ def fit_model(spark: SparkSession, folder: str) -> DataFrame:
     return fit_on_all_ratings(spark, folder).effect_table()
 
 
+def joint_effects(spark: SparkSession, folder: str, penalty: float = DEFAULT_PENALTY) -> DataFrame:
+    """All four kinds of effects, fitted together on every rating, in one long table."""
+    data = read_ratings(spark, folder).where(F.col("rating").isNotNull()).select("user_id", "movie_id", "rating")
+    return fit_joint_effects(data, attributes(spark, folder), workspace(spark), run_name("joint-effects", folder), penalty).effect_table()
+
+
 def predict_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Prediction for each request; null when its user, movie, genres or year has no effect."""
     model = fit_on_all_ratings(spark, folder)
