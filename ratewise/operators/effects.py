@@ -22,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.functions.stats import null_safe_rmse
@@ -170,14 +170,20 @@ def fit_additive_effects(
                 F.sum("n").alias("n"), F.sum(F.col("s") - F.col("n") * F.col("_bg")).alias("_s"))
             effects["year"] = save("year", by_year.select(
                 "release_year", "n", shrunken_effect(F.col("_s"), F.col("n"), pen["year"]).alias("effect")))
-    rows = F.array(*[F.struct(F.lit(s).alias("stage"), F.lit(pen[s]).cast("double").alias("penalty"),
-                              F.lit(mu).cast("double").alias("mu")) for s in stages])
-    params = data.sparkSession.range(1).select(F.explode(rows).alias("p")).select("p.*")
-    write_table(params.coalesce(1), ws.path(name, "params"))
+    save_parameters(data.sparkSession, ws, name, mu, pen, stages)
     return AdditiveEffectsModel(mu=mu, penalties=pen, effects=effects, attributes=attributes,
                                 stages=stages)
 
 
+def save_parameters(spark: SparkSession, ws: Workspace, name: str, mu: float, penalties: Mapping[str, float],
+                    stages: Sequence[str] = STAGES) -> None:
+    """Write what a model has beside its effect tables."""
+    rows = F.array(*[F.struct(F.lit(s).alias("stage"), F.lit(penalties[s]).cast("double").alias("penalty"),
+                              F.lit(mu).cast("double").alias("mu")) for s in stages])
+    params = spark.range(1).select(F.explode(rows).alias("p")).select("p.*")
+    write_table(params.coalesce(1), ws.path(name, "params"))
+
+
 def load_additive_effects(spark, ws: Workspace, name: str, attributes: DataFrame) -> AdditiveEffectsModel:
     """Read back a model written by :func:`fit_additive_effects`."""
     params = spark.read.parquet(ws.path(name, "params")).collect()

@@ -20,6 +20,7 @@ from ratewise.operators.effects import (
 from ratewise.operators.joint import fit_joint_effects
 from ratewise.operators.quantiles import strata
 from ratewise.operators.split import TRAIN, VALIDATION, approx_holdout_split, holdout_split
+from ratewise.operators.totals import add_ratings, load_totals, model_of, no_totals
 from ratewise.plans.common import attributes, keyed_ratings, run_name
 from ratewise.session import Workspace, store, workspace, write_table
 from ratewise.sources.lines import classify_rating_lines, parsed_ratings
@@ -107,6 +108,18 @@ def score_lines(spark: SparkSession, saved: Workspace, name: str, lines: DataFra
                          (F.col("prediction") - F.col("rating")).alias("error"))
 
 
+def update_model(spark: SparkSession, folder: str) -> DataFrame:
+    """The effects of a saved model after the newly exported ratings were added to it."""
+    saved, name = store(spark), run_name("updated-model", folder)
+    catalogue = attributes(spark, folder)
+    known = read_ratings(spark, folder).where(F.col("rating").isNotNull()).select("user_id", "movie_id", "rating")
+    first = add_ratings(no_totals(spark), known.limit(0), known, saved, f"{name}/first")
+    model_of(first, catalogue, saved, f"{name}/first/model")
+    batch = parsed_ratings(classify_rating_lines(read_lines(spark, folder, "rating_lines")))
+    totals = add_ratings(load_totals(spark, saved, f"{name}/first"), known, batch, saved, f"{name}/second")
+    return model_of(totals, catalogue, saved, f"{name}/second/model").effect_table()
+
+
 def yearly_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Each calendar year scored by the model of all earlier ratings, beside predicting their mean."""
     return backtest.yearly_backtest(read_ratings(spark, folder), attributes(spark, folder), workspace(spark),
