@@ -215,19 +215,15 @@ def sample_keys(df: DataFrame, key: str, n: int, seed: int, salt: str = "sample"
 def presence_grid(ratings: DataFrame, n_users: int = 50, n_movies: int = 50, seed: int = 1) -> DataFrame:
     """Sampled users against sampled movies they rated: 1 where rated, null elsewhere.
 
-    Both samples are bounded, so their ids come to the driver; the grid is
-    the sampled movies expanded over the sampled user ids and left-joined to
-    the distinct rated pairs.  Repeated ratings of a pair collapse to 1.
+    Both samples are bounded, so their ids come to the driver, and the grid of
+    both is left-joined to the distinct rated pairs.  Repeated ratings of a pair collapse to 1.
     """
     users = [r[0] for r in sample_keys(ratings, "user_id", n_users, seed, "users").collect()]
     theirs = ratings.where(F.col("user_id").isin(users))
-    movies = sample_keys(theirs, "movie_id", n_movies, seed, "movies")
-    movie_ids = [r[0] for r in movies.collect()]
+    movie_ids = [r[0] for r in sample_keys(theirs, "movie_id", n_movies, seed, "movies").collect()]
     pairs = (theirs.where(F.col("movie_id").isin(movie_ids))
              .select("user_id", "movie_id").distinct().withColumn("present", F.lit(1)))
-    grid = movies.select(F.explode(F.array(*[F.lit(u).cast("bigint") for u in users]
-                                           or [F.lit(None).cast("bigint")])).alias("user_id"),
-                         "movie_id").where(F.col("user_id").isNotNull())
+    grid = ratings.sparkSession.createDataFrame([(u, m) for u in users for m in movie_ids], "user_id bigint, movie_id bigint")
     return grid.join(pairs, ["user_id", "movie_id"], "left").select(
         "user_id", "movie_id", F.col("present").cast("int").alias("present"))
 

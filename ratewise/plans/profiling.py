@@ -9,6 +9,7 @@ from ratewise.functions.columns import release_year
 from ratewise.operators import core, profile
 from ratewise.operators.enrich import orphans
 from ratewise.plans.common import observations
+from ratewise.session import stored_keys
 from ratewise.sources.tables import read_movies, read_ratings
 
 ACTIVE_USER_MIN_RATINGS = 100
@@ -91,9 +92,8 @@ def genre_rank_by_mean(spark: SparkSession, folder: str) -> DataFrame:
 
 def movie_mean_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Movie means in bins of width 1, with the overall mean rating on every row."""
-    rated = profile.rated(read_ratings(spark, folder))
-    mean = rated.agg(F.avg("rating")).first()[0]
-    means = profile.group_means(rated, "movie_id")
+    means = stored_keys(profile.group_means(profile.rated(read_ratings(spark, folder)), "movie_id"))
+    mean = means.agg(F.sum(F.col("avg_rating") * F.col("n")) / F.sum("n")).first()[0]
     hist = profile.histogram_by_width(means, "avg_rating", 1.0)
     return hist.withColumn("mean_rating", F.lit(mean).cast("double"))
 
@@ -102,7 +102,7 @@ def active_user_mean_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Means of users with at least 100 non-null ratings, in 30 bins."""
     rated = profile.rated(read_ratings(spark, folder))
     means = profile.group_means(rated, "user_id", ACTIVE_USER_MIN_RATINGS)
-    return profile.histogram_by_bins(means, "avg_rating", 30)
+    return profile.histogram_by_bins(stored_keys(means), "avg_rating", 30)
 
 
 def movie_support_histogram(spark: SparkSession, folder: str) -> DataFrame:

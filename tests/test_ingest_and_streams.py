@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import subprocess
+import sys
 import tempfile
 
 import pyarrow.parquet as pq
@@ -136,3 +138,33 @@ def test_request_scoring_survives_restarts(spark):
     w = {r[0]: r[1] for r in want.collect()}
     assert g.keys() == w.keys()
     assert all((g[k] is None and w[k] is None) or abs(g[k] - w[k]) < 1e-9 for k in w)
+
+
+APPLICATION = """
+import sys
+from pyspark.sql import SparkSession
+from ratewise.plans import ingest, streams
+folder, store = sys.argv[1:]
+spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config("spark.ratewise.store", store)
+         .config("spark.sql.shuffle.partitions", "4").getOrCreate())
+saved, name = ingest.store(spark), ingest.input_name("ratings", folder)
+first = not ingest.is_saved(spark, saved, name)
+ratings = ingest.snapshot_ratings(spark, folder) if first else ingest.load_snapshot(saved, spark, name)
+counts = streams.streaming_movie_rating_counts(spark, folder)
+lines = streams.stream_ingest_rating_lines(spark, folder)
+print("FOUND", first, ratings.count(), counts.selectExpr("sum(n)").first()[0], lines.count())
+spark.stop()
+"""
+
+
+def test_a_second_application_resumes_from_the_store(tmp_path):
+    script = tmp_path / "application.py"
+    script.write_text(APPLICATION)
+    found = []
+    for _ in range(2):  # the first run fills the store, the second finds it
+        run = subprocess.run([sys.executable, str(script), folder("sf0.001"), str(tmp_path / "store")], capture_output=True, text=True,
+                             env=os.environ | {"PYTHONPATH": os.getcwd()}, timeout=600, check=True)
+        found.append(next(line for line in run.stdout.splitlines() if line.startswith("FOUND")).split()[1:])
+    rows = pq.read_table(os.path.join(folder("sf0.001"), "ratings.parquet")).num_rows
+    assert [f[0] for f in found] == ["True", "False"]
+    assert found[0][1:] == found[1][1:] and found[0][1:3] == [str(rows)] * 2
