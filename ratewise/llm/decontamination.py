@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratewise.llm.columns import kept_names
 from ratewise.llm.texts import (ALPHANUMERIC, ALPHANUMERIC_BYTES, extend_windows, find_words, give_back_memory, mix,
                                 text_slices)
 
@@ -113,9 +114,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", kee
     (word positions first, last, first, last, ...; the last ones are exclusive) and ``hit_items``
     (sorted ids, as strings).  An item shorter than a window is one window; an item without words
     matches nothing.  Null and empty texts have no words.  Items without an id mark words, but are
-    not listed.  Repeated rows are judged alike, each by itself.
+    not listed.  Repeated rows are judged alike, each by itself.  Kept
+    columns named like one of these get ``_input`` appended.
     """
-    found = docs.select(*keep, F.col(text).alias("text"))
+    names = [f"k{i}" for i in range(len(keep))]
+    found = docs.select(*[F.col(k).alias(n) for k, n in zip(keep, names, strict=True)], F.col(text).alias("text"))
     own = found.schema
     first_pass = True
     for windows in _window_blocks(benchmark, item, item_text, window_words, block_windows):
@@ -155,7 +158,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", kee
         schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in own)
         found = found.mapInArrow(scan, f"{schema}, {MATCH_COLUMNS}")
         first_pass = False
-    return found
+    added = ("text", "n_words", "hit_spans", "hit_items")
+    return found.toDF(*kept_names(keep, added), *added)
 
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", whole_documents: bool = True,

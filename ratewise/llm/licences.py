@@ -14,6 +14,7 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from ratewise.llm.columns import kept_names
 from ratewise.llm.decontamination import ALPHANUMERIC_BYTES
 
 #: Phrases whose places are counted, with their labels.
@@ -150,6 +151,7 @@ def scan_licences(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = (
     and ``last_word`` (where the first and last of them begin, null without any), ``base_labels`` and
     ``labels`` (sorted, joined by commas) and ``score``: how freely the text may be used, the least of
     its notices, 0.5 without any.  Null and empty texts have no words.  Repeated rows are judged alike.
+    Kept columns named like one of these get ``_input`` appended.
     """
     names = [f"c{i}" for i in range(len(keep))]
     rows = docs.select(*keep, text).toDF(*names, "text")
@@ -164,4 +166,4 @@ def scan_licences(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = (
     own = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema[:-1]]
     result = ("n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, "
               "score double")
-    return rows.mapInArrow(scan, ", ".join([*own, result])).toDF(*keep, *RESULT.names)
+    return rows.mapInArrow(scan, ", ".join([*own, result])).toDF(*kept_names(keep, RESULT.names), *RESULT.names)

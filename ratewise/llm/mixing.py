@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratewise.llm.columns import kept_names
 from ratewise.session import new_folder, write_table
 
 WORD = r"[^ \t\n\x0B\f\r]+"
@@ -124,16 +125,18 @@ def mark_mix(docs: DataFrame, plan: DataFrame, seed: int = 0, doc_id: str = "doc
     ``plan`` and ``seed`` are those of :func:`plan_mix`.  A document is taken at most as often as its
     source has repetitions, rounded up.  Null and empty texts have size 0 and give nothing.  Rows with
     equal ids, and all without an id, share a draw number: at the cut each gives the same part.
+    Kept columns named like one of these get ``_input`` appended.
     """
     names = [f"c{i}" for i in range(len(keep))]
     rows = docs.select(*[F.col(k).alias(n) for k, n in zip(keep, names, strict=True)], F.col(source).alias("own"),
                        _draw_number(doc_id, seed).alias("draw"), _word_count(text).alias("size"))
     size = F.col("size")
     extra = F.when(F.col("draw") < F.col("cut"), size).when(F.col("draw") == F.col("cut"), F.round(size * F.col("part")))
+    added = ("size", "source_size", "target", "taken")
     marked = rows.join(plan, F.col("own").eqNullSafe(F.col("source")), "left").select(
         *names, "size", "source_size", "target",
         (size * F.col("whole") + F.coalesce(extra, F.lit(0))).cast("long").alias("taken"))
-    return marked.toDF(*keep, "size", "source_size", "target", "taken")
+    return marked.toDF(*kept_names(keep, added), *added)
 
 
 def mix_texts(docs: DataFrame, plan: DataFrame, seed: int = 0, doc_id: str = "doc_id", source: str = "source",

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratewise.llm.columns import kept_names
+
 _WHITE = " \t\n\v\f\r"
 
 #: Name and SQL condition of each rule; its position is its bit.
@@ -39,7 +41,8 @@ def measure(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ()) ->
     Words are runs of characters other than ASCII white space.  ``n_repeat_words`` counts the words
     inside three-word windows that stand in the text more than once; windows are compared by
     64-bit hashes.  Null and empty texts have zeros
-    everywhere and fail ``too_short``.  Each row is measured by itself.
+    everywhere and fail ``too_short``.  Each row is measured by itself.  Kept columns named like a
+    measurement get ``_input`` appended.
     """
     names = [f"c{i}" for i in range(len(keep))]
     rows = docs.select(*keep, F.coalesce(F.col(text), F.lit("")).alias("text")).toDF(*names, "text")
@@ -69,7 +72,7 @@ def measure(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ()) ->
     # Unpacked from an array, so that a filter on the ledger uses its values instead of repeating the work.
     row = ", ".join(f"'{m}', {m}" for m in MEASURES)
     ledger = measured.selectExpr(*names, f"inline(array(named_struct({row}, 'failed', {bits})))")
-    return ledger.toDF(*keep, *MEASURES, "failed")
+    return ledger.toDF(*kept_names(keep, (*MEASURES, "failed")), *MEASURES, "failed")
 
 
 def passes(rules: tuple[str, ...]):

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratewise.llm.columns import kept_names
 from ratewise.llm.texts import SPACED, TextSlice, give_back_memory, text_slices
 from ratewise.llm.vocabulary import number_spans
 
@@ -246,7 +247,8 @@ def find_runs(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ()) -
     Words are separated by ASCII white space and compared exactly.  A run has ``start`` (a word's number
     from 0), ``length`` and ``period``; runs are ordered by start, then period.  The collapsed text keeps
     only the first period of each run and joins its words by single spaces.  Null and empty texts have no
-    words, no runs and an empty collapsed text.  Rows are judged by themselves, so repeated rows agree.  A
+    words, no runs and an empty collapsed text.  Rows are judged by themselves, so repeated rows agree.
+    Kept columns named like one of these get ``_input`` appended.  A
     text is handled whole; one that repeats itself everywhere takes about 300 bytes for each of its words.
     """
     names = [f"c{i}" for i in range(len(keep))]
@@ -276,5 +278,6 @@ def find_runs(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ()) -
         give_back_memory()
 
     own = "".join(f"{n} {rows.schema[n].dataType.simpleString()}, " for n in names)
+    added = ("n_words", "runs", "collapsed")
     schema = f"{own}n_words long, runs array<struct<start:long,length:long,period:long>>, collapsed string"
-    return rows.mapInArrow(scan, schema).toDF(*keep, "n_words", "runs", "collapsed")
+    return rows.mapInArrow(scan, schema).toDF(*kept_names(keep, added), *added)

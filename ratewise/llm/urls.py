@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratewise.llm.columns import kept_names
 from ratewise.session import new_folder, write_table
 
 PRIOR_SHARE = 0.1
@@ -86,6 +87,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], url: str = "url", keep:
     hold for subdomains as well, and the longest one decides.  Returns the ``keep`` columns with
     ``host``, ``path``, ``rule`` (null without one), ``template``, ``share`` and ``verdict``.  Null URLs and those
     without ``://`` have an empty host and path.  Each row is judged, repeated ones alike.
+    Kept columns named like one of these get ``_input`` appended.
 
     ``labelled`` has URLs as ``url`` and whether they are unwanted as ``blocked``.  They count as evidence
     for their templates, beside the pages that rules judge, and are not returned.  Rows with a null are left out.
@@ -113,6 +115,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], url: str = "url", keep:
     shares = write_table(_template_shares(templates), new_folder(pages.sparkSession, "url-shares"))
     own = F.when(F.col("share") >= 0.5, "block").otherwise("allow")
     verdict = F.when(F.col("rule").isNull(), own).when(is_blocked, "block").otherwise("allow")
+    keep = kept_names(keep, ("host", "path", "rule", "template", "share", "verdict"))
     return found.where("label IS NULL").join(shares, ["host", "template"], "left").select(
         *[F.col(n).alias(k) for n, k in zip(names, keep, strict=True)], "host", "path", "rule",
         F.array_join("template", "/").alias("template"), F.coalesce("share", F.lit(PRIOR_SHARE)).alias("share"),
