@@ -22,17 +22,30 @@ BASE_PHRASES = {"under the mit license": "mit", "apache license version 2": "apa
 
 #: Further notice phrases that only add labels.
 NOTICE_PHRASES = {
-    "gnu general public license version 3": "gpl-3", "gnu general public license version 2": "gpl-2",
-    "gnu lesser general public license": "lgpl", "gnu affero general public license": "agpl-3",
-    "mozilla public license version 2": "mpl-2", "creative commons attribution": "cc-by",
-    "all rights reserved": "all-rights-reserved", "cc0 1 0 universal": "cc0",
     "permission is hereby granted free of charge to any person obtaining a copy": "mit",
     "redistribution and use in source and binary forms": "bsd",
+    "bsd 2 clause license": "bsd", "bsd 3 clause license": "bsd",
+    "permission to use copy modify and or distribute this software for any purpose": "isc",
+    "altered source versions must be plainly marked as such": "zlib",
+    "boost software license version 1 0": "bsl-1",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "gnu general public license version 3": "gpl-3", "gnu general public license version 2": "gpl-2",
+    "gnu general public license as published by the free software foundation either version 3": "gpl-3",
+    "gnu general public license as published by the free software foundation either version 2": "gpl-2",
+    "gnu lesser general public license": "lgpl", "gnu affero general public license": "agpl-3",
+    "gnu free documentation license": "gfdl",
+    "mozilla public license version 2": "mpl-2", "mozilla public license v 2": "mpl-2",
+    "eclipse public license": "epl", "european union public licence": "eupl",
+    "creative commons attribution": "cc-by", "creative commons attribution sharealike": "cc-by-sa",
+    "creative commons attribution noderivatives": "cc-by-nd", "creative commons attribution noncommercial": "cc-by-nc",
+    "cc0 1 0 universal": "cc0", "open database license": "odbl",
+    "all rights reserved": "all-rights-reserved",
 }
 
 #: How freely a text under each label may be used, from 0 to 1; labels not named here count as 0.5.
-FREEDOM = {"mit": 1.0, "apache-2": 1.0, "bsd": 1.0, "cc0": 1.0, "cc-by": 0.9, "mpl-2": 0.7, "lgpl": 0.6,
-           "gpl-2": 0.4, "gpl-3": 0.4, "agpl-3": 0.3, "cc-by-nc": 0.1, "all-rights-reserved": 0.0}
+FREEDOM = {"mit": 1.0, "apache-2": 1.0, "bsd": 1.0, "isc": 1.0, "bsl-1": 1.0, "unlicense": 1.0, "cc0": 1.0, "cc-by": 0.9,
+           "mpl-2": 0.7, "epl": 0.7, "lgpl": 0.6, "cc-by-sa": 0.6, "odbl": 0.6, "gpl-2": 0.4, "gpl-3": 0.4, "agpl-3": 0.3,
+           "cc-by-nd": 0.2, "cc-by-nc": 0.1, "all-rights-reserved": 0.0}
 UNKNOWN = 0.5
 
 _TAG = " spdx license identifier "
@@ -42,7 +55,8 @@ _RANK = {"or": 1, "and": 2, "with": 3}
 
 #: Identifiers in tags begin with these; they get the labels used for phrases.
 _FAMILIES = {"mit": "mit", "apache-2.0": "apache-2", "bsd": "bsd", "0bsd": "bsd", "cc0": "cc0", "cc-by-nc": "cc-by-nc",
-             "cc-by": "cc-by", "mpl-2.0": "mpl-2", "lgpl": "lgpl", "agpl": "agpl-3", "gpl-2": "gpl-2", "gpl-3": "gpl-3"}
+             "cc-by": "cc-by", "cc-by-sa": "cc-by-sa", "cc-by-nd": "cc-by-nd", "isc": "isc", "bsl-1.0": "bsl-1",
+             "unlicense": "unlicense", "epl": "epl", "eupl": "eupl", "gfdl": "gfdl", "odbl": "odbl", "mpl-2.0": "mpl-2", "lgpl": "lgpl", "agpl": "agpl-3", "gpl-2": "gpl-2", "gpl-3": "gpl-3"}
 
 
 def _label(identifier: str) -> str:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -158,6 +159,33 @@ def test_url_rules_on_deep_paths_leave_neighbours_alone(spark):
     assert {(r.url.split("/")[7], r.verdict) for r in got} == {("bad", "block"), ("good", "allow")}
 
 
+def test_licences_match_a_plain_search(spark):
+    docs = spark.read.parquet(folder("odd") + "/documents.parquet").select("doc_id", "text")
+    # Notices made up for the test, some of them inside longer ones or cut off.
+    notices = [" -- ".join([*licences.NOTICE_PHRASES, *licences.BASE_PHRASES, "Under the MIT licenses"]).upper(),
+               "Creative Commons Attribution-NonCommercial. Under the MIT License, under the MIT License"]
+    docs = docs.union(spark.createDataFrame([(-1 - i, t) for i, t in enumerate(notices)], docs.schema))
+    want, phrases = set(), {**licences.NOTICE_PHRASES, **licences.BASE_PHRASES}
+    for row in docs.collect():
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), row.text or ""))
+        line = f" {' '.join(words)} "
+        base = {p: [i for i in range(len(words)) if words[i:i + len(p.split())] == p.split()] for p in licences.BASE_PHRASES}
+        places = sum(base.values(), [])
+        named = {label for p, label in phrases.items() if f" {p} " in line}
+        want.add((row.doc_id, len(words), len(places), min(places, default=None), max(places, default=None),
+                  ",".join(sorted({licences.BASE_PHRASES[p] for p, at in base.items() if at})), ",".join(sorted(named))))
+    got = {tuple(r)[:7] for r in licences.scan_licences(docs.where("text IS NULL OR NOT lower(text) LIKE '%spdx%'"), keep=("doc_id",)).collect()}
+    assert got <= want and len(got) > 900
+
+
+def test_many_notices_take_linear_time():
+    automaton = licences._automaton(licences.BASE_PHRASES, licences.NOTICE_PHRASES)
+    text = "under the mit license, " * 40_000
+    started = time.process_time()
+    assert licences.scan_text(text, automaton)[:4] == (160_000, 40_000, 0, 159_996)
+    assert time.process_time() - started < 5
+
+
 def test_mostly_blocked_hosts_lose_their_other_sections(spark):
     sections = {"mostly.org": range(9), "hardly.org": range(2)}
     rules = {f"{host}/s{i}x/": "block" for host, own in sections.items() for i in own}
