@@ -26,7 +26,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewise.session import stored_keys, write_table
+from ratewise.session import new_folder, stored_keys, write_table
 
 QUANTILES = [0.0, 0.25, 0.5, 0.75, 1.0]
 
@@ -223,7 +223,8 @@ def holdout_split(obs: DataFrame, p: float = 0.1, seed: int = 1,
     the key sets of the undrawn rows.
     """
     drawn = stratified_draw(obs, Draw(p, seed, "holdout"), [0], label, id_col)[0]
-    marked = obs.withColumn("drawn", drawn)
+    # Both key sets and both parts of the result read the flag, so it is written instead of hashing each row four times.
+    marked = write_table(obs.withColumn("drawn", drawn), new_folder(obs.sparkSession, "drawn"))
     undrawn = marked.where(~F.col("drawn"))
     users = stored_keys(undrawn.select("user_id").distinct()).withColumn("_u", F.lit(True))
     movies = stored_keys(undrawn.select("movie_id").distinct()).withColumn("_m", F.lit(True))
