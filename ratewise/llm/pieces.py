@@ -23,7 +23,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.llm.spans import SpanMemo, encoded_slices, forget_after, space_starts
+from ratewise.llm.spans import SpanMemo, encoded_slices, space_starts, tidied
 
 SPACE = "▁"
 REMEMBERED_PAIRS = 300_000
@@ -169,7 +169,7 @@ def encode_texts(docs: DataFrame, model_file: str, text: str = "text", ids: str
 
     def encode(batches):
         memo = _memo(model.value)
-        for batch in forget_after(memo, batches):
+        for batch in tidied(batches):
             column = pc.fill_null(batch.column(at).cast(pa.large_string()), "")
             full = pc.greater(pc.binary_length(column), 0)
             space, nothing = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())

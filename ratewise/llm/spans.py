@@ -110,10 +110,9 @@ def encoded_slices(column: pa.Array, memo: SpanMemo,
         yield part, ids, row_totals(counts, np.searchsorted(begin, part.bounds))
 
 
-def forget_after(memo: SpanMemo, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pass on the batches of a task, and empty the memo after the last."""
+def tidied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass on the batches of a task and give its memory back after the last; memos stay for the next task."""
     try:
         yield from batches
     finally:
-        memo.known.clear()
         give_back_memory()

@@ -13,8 +13,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ratewise.llm.spans import (SpanMemo, after_wide_space, encoded_slices, forget_after, mark_edges, row_totals,
-                                space_starts)
+from ratewise.llm.spans import (SpanMemo, after_wide_space, encoded_slices, mark_edges, row_totals, space_starts,
+                                tidied)
 
 BATCH = 20_000
 
@@ -97,7 +97,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text: str = "text", n_tok
 
     def count(batches):
         memo, special = _counter(*shared.value)
-        for batch in forget_after(memo, batches):
+        for batch in tidied(batches):
             sizes = [np.zeros(0, np.int64)]
             for part, counts, spans in encoded_slices(batch.column(at), memo, lambda p: cut_before_spaces(p, special)):
                 sizes.append(row_totals(counts, np.concatenate([[0], np.cumsum(spans)])))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ratewise.llm.folders import open_store, shared_folder
 from ratewise.llm.packed import pack, unpack
-from ratewise.llm.spans import SpanMemo, encoded_slices, forget_after, mark_edges
+from ratewise.llm.spans import SpanMemo, encoded_slices, mark_edges, tidied
 from ratewise.llm.texts import SPACES
 from ratewise.llm.token_counts import BATCH, load_tokenizer, special_strings
 from ratewise.session import new_folder, write_table
@@ -96,7 +96,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, doc_id:
         lists, ids, sizes, at, total = [], [], [], 0, 0
         store, path = open_store(folder)
         name, out = f"{uuid.uuid4().hex}.ids", None
-        for batch in forget_after(memo, batches):
+        for batch in tidied(batches):
             if not batch.num_rows:
                 continue
             out = out or store.open_output_stream(f"{path}/{name}")
