@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.llm.columns import kept_names
+from ratewise.operators.ranking import number_rows
 from ratewise.session import new_folder, write_table
 
 WORD = r"[^ \t\n\x0B\f\r]+"
@@ -33,24 +34,11 @@ def _draw_number(id_col: str, seed: int):
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 1)
 
 
-def _numbered(sources: DataFrame) -> DataFrame:
-    """Distinct sources with their ``place`` from 0 in code point order, a null one last."""
-    sorted_parts = write_table(
-        sources.orderBy(F.col("source").asc_nulls_last()).select("source", F.monotonically_increasing_id().alias("at")),
-        new_folder(sources.sparkSession, "sorted-sources"))
-    part = F.shiftright("at", 33)  # the number of the sorted partition
-    before = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
-    parts = sorted_parts.groupBy(part.alias("part")).agg(F.count("*").alias("n")).select(
-        "part", F.coalesce(before, F.lit(0)).alias("before"))
-    return sorted_parts.withColumn("part", part).join(parts, "part").select(
-        "source", (F.col("before") + F.col("at").bitwiseAND((1 << 33) - 1)).alias("place"))
-
-
 def repeating_weights(docs: DataFrame, weights: tuple[float, ...], source: str = "source") -> DataFrame:
     """``source, weight``: the sources in code point order, a null one last, weigh ``weights`` in turn."""
     turn = F.array(*[F.lit(float(w)) for w in weights])
-    named = _numbered(docs.select(F.col(source).alias("source")).distinct())
-    return named.select("source", F.get(turn, F.col("place") % len(weights)).alias("weight"))
+    named = number_rows(docs.select(F.col(source).alias("source")).distinct(), [F.col("source").asc_nulls_last()])
+    return named.select("source", F.get(turn, (F.col("place") - 1) % len(weights)).alias("weight"))
 
 
 def fill_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFrame:

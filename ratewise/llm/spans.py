@@ -17,7 +17,7 @@ from ratewise.llm.texts import SPACES, TextSlice, give_back_memory, text_slices
 from ratewise.llm.vocabulary import number_spans
 
 # Spans that one worker process remembers, and the longest of them in bytes.
-REMEMBERED_SPANS = 300_000
+REMEMBERED_SPANS = 500_000
 REMEMBERED_BYTES = 64
 
 _LETTERS = np.zeros(256, bool)
@@ -70,23 +70,28 @@ class SpanMemo:
     def __init__(self, encode: Callable[[list[bytes]], list[list[int]]], limit: int = REMEMBERED_SPANS):
         self.encode = encode
         self.limit = limit
+        # When the newer half is full, it replaces the older one, from which spans in use come back.
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def values(self, data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All spans' values one after the other, and how many each span has."""
         if not len(begin):
             return np.zeros(0, np.int32), np.zeros(0, np.int64)
         numbers, texts = number_spans(data, begin, end)
-        used = np.flatnonzero(np.bincount(numbers, minlength=len(texts)))
-        inverse = np.searchsorted(used, numbers)
-        spans = texts.cast(pa.large_binary()).take(pa.array(used)).to_pylist()
-        known = self.known
-        missing = [s for s in spans if s not in known]
-        own = dict(zip(missing, (array("i", v).tobytes() for v in self.encode(missing)), strict=True)) if missing else {}
+        used = np.zeros(len(texts), bool)
+        used[numbers] = True
+        inverse = (np.cumsum(used) - 1)[numbers]
+        spans = texts.cast(pa.large_binary()).filter(pa.array(used)).to_pylist()
+        known, older = self.known, self.older
+        own = {s: older[s] for s in spans if s not in known and s in older}
+        missing = [s for s in spans if s not in known and s not in own]
+        if missing:
+            own.update(zip(missing, (array("i", v).tobytes() for v in self.encode(missing)), strict=True))
         packed = [known[s] if s in known else own[s] for s in spans]
-        if len(known) + len(own) > self.limit:
-            known.clear()
-        known.update((s, v) for s, v in own.items() if len(s) <= REMEMBERED_BYTES)
+        if len(known) + len(own) > self.limit // 2:
+            self.known, self.older = {}, known
+        self.known.update((s, v) for s, v in own.items() if len(s) <= REMEMBERED_BYTES)
         sizes = np.fromiter(map(len, packed), np.int64, len(packed)) >> 2
         flat, starts = np.frombuffer(b"".join(packed), np.int32), np.cumsum(sizes) - sizes
         counts = sizes[inverse]

@@ -27,6 +27,9 @@ from ratewise.llm.texts import SPACES
 from ratewise.llm.token_counts import BATCH, load_tokenizer, special_strings
 from ratewise.session import new_folder, write_table
 
+# Words that one worker process remembers; encoding takes most of the time, so these are more than elsewhere.
+REMEMBERED_WORDS = 800_000
+
 _END = struct.Struct("<Q4s")
 _MARK = b"TOKF"
 
@@ -59,7 +62,7 @@ def _encoder(definition: str) -> tuple[SpanMemo, list[bytes]]:
             found += [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         return found
 
-    return SpanMemo(encode), special_strings(tokenizer)
+    return SpanMemo(encode, REMEMBERED_WORDS), special_strings(tokenizer)
 
 
 def _finish(out, *directory: dict[str, pa.Array]) -> None:
