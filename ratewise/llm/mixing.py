@@ -54,9 +54,10 @@ def fill_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFrame
         full = cap <= F.col("weight") * level
         row = sources.agg(F.count_if(full).alias("n"), F.sum(F.when(full, cap)).alias("taken"),
                           F.sum(F.when(~full, F.col("weight"))).alias("weight")).first()
-        if row.n == clamped or not row.weight:
-            return sources.withColumn("target", F.least(cap.cast("double"), F.col("weight") * level)
-                                      if row.weight else F.when(F.col("weight") > 0, cap).otherwise(0).cast("double"))
+        if not row.weight:  # every source with a weight is at its cap
+            return sources.withColumn("target", F.when(F.col("weight") > 0, cap).otherwise(0).cast("double"))
+        if row.n <= clamped:
+            return sources.withColumn("target", F.least(cap.cast("double"), F.col("weight") * level))
         clamped = row.n
         level = (total - (row.taken or 0)) / row.weight
 
