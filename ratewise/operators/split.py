@@ -13,6 +13,11 @@ small table show which bucket straddles each quota, and only the rows of
 that bucket are ranked.  The row at the quota becomes a cut-off key, and a
 row is drawn exactly when its ``(hash, row_id)`` is at or below the cut-off:
 a per-row comparison with literals, with no join back and no global sort.
+
+Hashing costs far more than all the rest, and each draw reads the table several
+times.  :func:`with_key_starts` therefore stores the first byte of every hash.
+A draw then counts and compares these bytes and hashes only the rows whose byte
+equals that of their stratum's cut-off, about one in 256.
 """
 
 from __future__ import annotations
@@ -23,9 +28,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ShortType, StructType
 
+from ratewise.functions.digests import md5_first_bytes
 from ratewise.session import new_folder, stored_keys, write_table
 
 QUANTILES = [0.0, 0.25, 0.5, 0.75, 1.0]
@@ -66,10 +74,44 @@ def _stratum_sql(label: str, cuts: Sequence[float]) -> str:
     return "(" + " + ".join(["0", *terms]) + ")"
 
 
-def _key_sql(draw: Draw, rep: int, id_col: str) -> str:
+def _key_prefix(draw: Draw, rep: int) -> str:
     if not re.fullmatch(r"[A-Za-z0-9_]+", draw.salt):
         raise ValueError(f"salt must be a plain word, got {draw.salt!r}")
-    return f"md5(concat('{int(draw.seed)}:{draw.salt}:{int(rep)}:', {id_col}))"
+    return f"{int(draw.seed)}:{draw.salt}:{int(rep)}:"
+
+
+def _key_sql(draw: Draw, rep: int, id_col: str) -> str:
+    return f"md5(concat('{_key_prefix(draw, rep)}', {id_col}))"
+
+
+def start_col(draw: Draw, rep: int) -> str:
+    """Column for the first byte of a row's hash in one rep of a draw."""
+    return f"_start_{int(draw.seed)}_{draw.salt}_{int(rep)}"
+
+
+def with_key_starts(df: DataFrame, draws: Sequence[tuple[Draw, Sequence[int]]], id_col: str = "rating_id") -> DataFrame:
+    """``df`` with the first byte of each row's hash for every rep of some draws, to be written before drawing."""
+    prefixes = {start_col(draw, rep): _key_prefix(draw, rep) for draw, reps in draws for rep in reps}
+
+    def hashed(batches):
+        for batch in batches:
+            starts = md5_first_bytes(batch[id_col], list(prefixes.values()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, starts)], [*batch.schema.names, *prefixes])
+
+    schema = StructType(list(df.schema))
+    for name in prefixes:
+        schema = schema.add(name, ShortType())
+    return df.mapInArrow(hashed, schema)
+
+
+def start_columns(df: DataFrame) -> list[str]:
+    """The columns that :func:`with_key_starts` added."""
+    return [c for c in df.columns if c.startswith("_start_")]
+
+
+def _by_stratum(stratum: str, values: Mapping[int, str]) -> str:
+    """SQL looking up a stratum's value in a literal array; null for strata without one."""
+    return f"get(array({', '.join(values.get(s, 'NULL') for s in range(max(values) + 1))}), {stratum})"
 
 
 def _bucket_digits(n_max: int) -> int:
@@ -114,7 +156,8 @@ def stratified_draw(
     must be non-null.  Three small jobs run here: quantiles and counts,
     bucket counts, and the ranking of the straddling buckets; they return at
     most a few numbers per rep and stratum to the driver.  Expressions are
-    SQL text so that Spark parses each in one call.
+    SQL text so that Spark parses each in one call.  With the columns of
+    :func:`with_key_starts` for this draw, hardly any row is hashed again.
     """
     reps = list(reps)
     keys = {r: _key_sql(draw, r, id_col) for r in reps}
@@ -138,18 +181,30 @@ def stratified_draw(
     live = [r for r in reps if counts[r]]
     if not live:
         return {r: F.lit(False) for r in reps}
-    digits = _bucket_digits(max(counts[r] for r in live))
+    stored = all(start_col(draw, r) in df.columns for r in live)
+    digits = 2 if stored else _bucket_digits(max(counts[r] for r in live))
     strata = {r: _stratum_sql(label, cuts[r]) for r in live}
 
     # 2. Rows per (rep, stratum, bucket); running totals find the bucket
-    #    holding each stratum's quota.  Each row is hashed once per rep.
-    cells = ", ".join(
-        f"CASE WHEN {elig[r]} THEN named_struct('rep', {r}, 'stratum', {strata[r]}, 'key', {keys[r]}) END"
-        for r in live)
-    exploded = (df.selectExpr(f"explode(array({cells})) AS c", f"{id_col} AS rid")
-                .where("c IS NOT NULL")
-                .selectExpr("c.rep", "c.stratum", "c.key", "rid", f"substring(c.key, 1, {digits}) AS bucket"))
-    bucket_counts = exploded.groupBy("rep", "stratum", "bucket").agg(F.count(F.lit(1)).alias("cnt"))
+    #    holding each stratum's quota.  Each row is hashed once per rep,
+    #    unless the starts of its hashes are stored.
+    def hashed(rows: DataFrame, taken: Mapping[int, str]) -> DataFrame:
+        cells = ", ".join(
+            f"CASE WHEN {taken[r]} THEN named_struct('rep', {r}, 'stratum', {strata[r]}, 'prefix', '{_key_prefix(draw, r)}') END"
+            for r in live)
+        return (rows.selectExpr(f"explode(array({cells})) AS c", f"{id_col} AS rid")
+                .where("c IS NOT NULL").selectExpr("c.rep", "c.stratum", "md5(concat(c.prefix, rid)) AS key", "rid"))
+
+    if stored:
+        cells = ", ".join(f"CASE WHEN {elig[r]} THEN named_struct('rep', {r}, 'stratum', {strata[r]}, "
+                          f"'start', {start_col(draw, r)}) END" for r in live)
+        bucket_counts = (df.selectExpr(f"explode(array({cells})) AS c").where("c IS NOT NULL")
+                         .groupBy("c.rep", "c.stratum", "c.start").agg(F.count(F.lit(1)).alias("cnt"))
+                         .selectExpr("rep", "stratum", "lpad(lower(hex(start)), 2, '0') AS bucket", "cnt"))
+    else:
+        exploded = hashed(df, elig)
+        bucket_counts = exploded.groupBy("rep", "stratum", F.substring("key", 1, digits).alias("bucket")).agg(
+            F.count(F.lit(1)).alias("cnt"))
     part = Window.partitionBy("rep", "stratum")
     running = part.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     quota = F.ceil(F.lit(Decimal(str(draw.p))) * F.sum("cnt").over(part)).cast("bigint")
@@ -161,6 +216,11 @@ def stratified_draw(
                 .select("rep", "stratum", "bucket", "cnt", (F.col("quota") - F.col("before")).alias("need"))
                 .collect())
     straddle = [t.asDict() for t in straddle]
+    if stored:
+        # Only rows of straddling buckets are hashed from here on.
+        first = {r: {t["stratum"]: f"{int(t['bucket'], 16)}S" for t in straddle if t["rep"] == r} for r in live}
+        near = {r: f"{start_col(draw, r)} = {_by_stratum(strata[r], first[r])}" if first[r] else "false" for r in live}
+        exploded = hashed(df.where(" OR ".join(near.values())), {r: f"{near[r]} AND {elig[r]}" for r in live})
 
     # A straddling bucket too big to rank in one task is refined: its rows are
     # counted again by a longer hash prefix, and the quota moves to the
@@ -203,9 +263,11 @@ def stratified_draw(
         if r not in live or not cutoffs[r]:
             flags[r] = F.lit(False)
             continue
-        cases = " ".join(f"WHEN {strata[r]} = {stratum} THEN '{value}'"
-                         for stratum, value in sorted(cutoffs[r].items()))
-        flags[r] = F.expr(f"{elig[r]} AND coalesce(concat({keys[r]}, {id_col}) <= CASE {cases} END, false)")
+        below = f"concat({keys[r]}, {id_col}) <= {_by_stratum(strata[r], {s: f"'{v}'" for s, v in cutoffs[r].items()})}"
+        if stored:
+            start, edge = start_col(draw, r), _by_stratum(strata[r], {s: f"{int(v[:2], 16)}S" for s, v in cutoffs[r].items()})
+            below = f"if({start} = {edge}, {below}, {start} < {edge})"
+        flags[r] = F.expr(f"{elig[r]} AND coalesce({below}, false)")
     return flags
 
 
@@ -223,8 +285,7 @@ def holdout_split(obs: DataFrame, p: float = 0.1, seed: int = 1,
     the key sets of the undrawn rows.
     """
     drawn = stratified_draw(obs, Draw(p, seed, "holdout"), [0], label, id_col)[0]
-    # Both key sets and both parts of the result read the flag, so it is written instead of hashing each row four times.
-    marked = write_table(obs.withColumn("drawn", drawn), new_folder(obs.sparkSession, "drawn"))
+    marked = obs.withColumn("drawn", drawn)
     undrawn = marked.where(~F.col("drawn"))
     users = stored_keys(undrawn.select("user_id").distinct()).withColumn("_u", F.lit(True))
     movies = stored_keys(undrawn.select("movie_id").distinct()).withColumn("_m", F.lit(True))
@@ -272,10 +333,10 @@ def scored_col(rep: int) -> str:
 
 def resample_membership(train: DataFrame, times: int = 5, p: float = 0.2, inner_p: float = 0.2,
                         seed: int = 1, label: str = "rating",
-                        id_col: str = "rating_id", stage_path: str | None = None) -> DataFrame:
+                        id_col: str = "rating_id", keep: Sequence[str] | None = None) -> DataFrame:
     """Repeated stratified resamples of a training table and a tuning split inside each.
 
-    One row per input row (not one per rep) with, for each rep ``r``:
+    One row per input row (not one per rep) with the columns ``keep``, by default all, and for each rep ``r``:
 
     * ``part_r``: ``test`` for the rep's test part (``p`` of each stratum);
       the rest is split again with ``inner_p`` and quantiles recomputed on
@@ -284,42 +345,34 @@ def resample_membership(train: DataFrame, times: int = 5, p: float = 0.2, inner_
     * ``scored_r``: a test row whose user and movie each occur in the rep's
       training part (every part but ``test``), the rows a rep is scored on.
 
-    Test parts of different reps are independent and may overlap.
-    ``stage_path``, a workspace path, stores the outer draw for the later passes,
-    and ``stage_path + '_inner'`` the outer and inner draws together.
+    Test parts of different reps are independent and may overlap.  The draws are read
+    by several passes, so a large ``train`` should have the columns of :func:`with_key_starts`.
     """
     reps = list(range(1, times + 1))
     outer = stratified_draw(train, Draw(p, seed, "outer"), reps, label, id_col)
     marked = train.withColumns({f"_test_{r}": outer[r] for r in reps})
-    if stage_path is not None:
-        # The inner draw, the key flags and the final join all read the outer
-        # flags; writing them once spares recomputing five hashes per row.
-        marked = write_table(marked, stage_path)
     inner = stratified_draw(marked, Draw(inner_p, seed, "inner"), reps, label, id_col,
                             eligible={r: f"NOT _test_{r}" for r in reps})
     marked = marked.withColumns({f"_inner_{r}": inner[r] for r in reps})
-    if stage_path is not None:
-        # The user flags, the movie flags and the final join each read the
-        # inner flags; storing them hashes each row once instead of three times.
-        marked = write_table(marked, f"{stage_path}_inner")
+    # The user flags, the movie flags and the joins read the draws, so these are written.  One bit per rep instead of
+    # one column keeps the rows short where a join shuffles them, and the generated code small enough to be compiled.
+    keep = list(keep or train.columns)
+    bits = {r: f"{1 << i}L" for i, r in enumerate(reps)}
+    masks = [" | ".join(f"if({flag}_{r}, {bit}, 0L)" for r, bit in bits.items()) + f" AS {flag}" for flag in ("_test", "_inner")]
+    marked = write_table(marked.selectExpr(*dict.fromkeys([*keep, "user_id", "movie_id"]), *masks), new_folder(train.sparkSession, "draws"))
 
     def key_flags(key: str) -> DataFrame:
-        aggs = []
-        for r in reps:
-            aggs += [F.expr(f"max(NOT _test_{r} AND NOT _inner_{r}) AS {key}_in_{r}"),
-                     F.expr(f"max(NOT _test_{r}) AS {key}_tr_{r}")]
-        return stored_keys(marked.groupBy(key).agg(*aggs))
+        return stored_keys(marked.groupBy(key).agg(F.expr(f"bit_or(~(_test | _inner)) AS {key}_in"),
+                                                   F.expr(f"bit_or(~_test) AS {key}_tr")))
 
-    joined = marked.join(key_flags("user_id"), "user_id").join(key_flags("movie_id"), "movie_id")
+    joined = marked.join(key_flags("user_id"), "user_id").join(key_flags("movie_id"), "movie_id").selectExpr(
+        *keep, "_test", "_inner", "user_id_in & movie_id_in AS _known_in", "user_id_tr & movie_id_tr AS _known_tr")
     out = []
-    for r in reps:
-        known_in = f"user_id_in_{r} AND movie_id_in_{r}"
-        known_tr = f"user_id_tr_{r} AND movie_id_tr_{r}"
-        out += [f"CASE WHEN _test_{r} THEN '{TEST}' WHEN _inner_{r} THEN "
-                f"CASE WHEN {known_in} THEN '{INNER_TEST}' ELSE '{DROPPED}' END "
-                f"ELSE '{INNER_TRAIN}' END AS {part_col(r)}",
-                f"_test_{r} AND {known_tr} AS {scored_col(r)}"]
-    return joined.selectExpr(*train.columns, *out)
+    for r, bit in bits.items():
+        out += [f"CASE WHEN _test & {bit} != 0 THEN '{TEST}' WHEN _inner & {bit} = 0 THEN '{INNER_TRAIN}' "
+                f"WHEN _known_in & {bit} != 0 THEN '{INNER_TEST}' ELSE '{DROPPED}' END AS {part_col(r)}",
+                f"_test & _known_tr & {bit} != 0 AS {scored_col(r)}"]
+    return joined.selectExpr(*keep, *out)
 
 
 def outer_membership(train: DataFrame, times: int = 5, p: float = 0.2, seed: int = 1, label: str = "rating",

@@ -27,12 +27,14 @@ from ratewise.operators.split import (
     TEST,
     TRAIN,
     VALIDATION,
+    Draw,
     explode_reps,
     holdout_split,
     outer_membership,
     part_col,
     resample_membership,
     scored_col,
+    start_columns,
 )
 from ratewise.operators.tuning import ResampleTuning, rep_effects
 from ratewise.plans.common import attributes, keyed_ratings, run_name
@@ -51,18 +53,23 @@ def membership_columns(times: int = TIMES) -> list[str]:
     return [c for r in range(1, times + 1) for c in (part_col(r), scored_col(r))]
 
 
+def resample_draws(*salts: str) -> list[tuple[Draw, range]]:
+    """The draws of the five resamples: ``outer`` for test parts, ``inner`` for tuning splits."""
+    return [(Draw(RESAMPLE_P, SEED, salt), range(1, TIMES + 1)) for salt in salts]
+
+
 def resample_table(ratings: DataFrame, ws: Workspace, run: str, times: int = TIMES) -> DataFrame:
     """Five stratified 80/20 resamples with inner tuning splits, written to the workspace."""
-    keyed = keyed_ratings(ratings, ws, run)
-    membership = resample_membership(keyed, times, RESAMPLE_P, RESAMPLE_P, SEED,
-                                     stage_path=ws.path(run, "outer"))
+    keyed = keyed_ratings(ratings, ws, run, resample_draws("outer", "inner"))
+    membership = resample_membership(keyed, times, RESAMPLE_P, RESAMPLE_P, SEED, keep=RATING_COLS)
     return write_table(membership, ws.path(run, "resamples"))
 
 
 def outer_table(ratings: DataFrame, ws: Workspace, run: str, times: int = TIMES) -> DataFrame:
     """The same five resamples without tuning splits and scored rows, written to the workspace."""
-    keyed = keyed_ratings(ratings, ws, run)
-    return write_table(outer_membership(keyed, times, RESAMPLE_P, SEED), ws.path(run, "resamples"))
+    keyed = keyed_ratings(ratings, ws, run, resample_draws("outer"))
+    membership = outer_membership(keyed, times, RESAMPLE_P, SEED)
+    return write_table(membership.select(*RATING_COLS, *membership_columns(times)), ws.path(run, "resamples"))
 
 
 def _tuning(spark: SparkSession, folder: str, name: str, penalties=None, resamples=resample_table) -> ResampleTuning:
@@ -134,7 +141,7 @@ def averaged_movie_effects(spark: SparkSession, folder: str) -> DataFrame:
 
 def movie_effects_by_rep(spark: SparkSession, folder: str) -> DataFrame:
     """The five reps' movie effects (penalty 5) side by side, and their mean where present."""
-    tuning = _tuning(spark, folder, "fixed-movie", {"movie": FIXED_PENALTY}, outer_table)
+    tuning = _tuning(spark, folder, "effects-by-rep", {"movie": FIXED_PENALTY}, outer_table)
     result = tuning.run_stage("movie")
     wide = rep_effects(result.sums, "movie_id", FIXED_PENALTY, TIMES)
     return wide.join(result.averaged.select("movie_id", F.col("effect").alias("mean_effect")),
@@ -234,12 +241,11 @@ def tune_fit_and_score(ratings: DataFrame, movies: DataFrame, ws: Workspace, run
     and resampled mean, and one score on the validation part.
     """
     attrs = movie_attributes(movies).select("movie_id", "genres", "release_year")
-    keyed = keyed_ratings(ratings, ws, run)
+    keyed = keyed_ratings(ratings, ws, run, [(Draw(HOLDOUT_P, SEED, "holdout"), [0]), *resample_draws("outer", "inner")])
     split = write_table(holdout_split(keyed, HOLDOUT_P, SEED), ws.path(run, "split"),
                         partition_by=["role"])
-    train = split.where(F.col("role") == TRAIN).select("rating_id", *RATING_COLS)
-    membership = write_table(resample_membership(train, TIMES, RESAMPLE_P, RESAMPLE_P, SEED,
-                                                 stage_path=ws.path(run, "outer")),
+    train = split.where(F.col("role") == TRAIN).select("rating_id", *RATING_COLS, *start_columns(keyed))
+    membership = write_table(resample_membership(train, TIMES, RESAMPLE_P, RESAMPLE_P, SEED, keep=RATING_COLS),
                              ws.path(run, "resamples"))
     tuning = ResampleTuning(membership.select("user_id", "movie_id", "rating", *membership_columns()),
                             attrs, ws, f"{run}/tuning", TIMES)

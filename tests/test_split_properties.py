@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ratewise.functions.columns import seeded_key
+from ratewise.functions.digests import md5_first_bytes
 from ratewise.operators import split as split_mod
 from ratewise.operators.identity import with_rating_ids
-from ratewise.operators.split import Draw, resample_membership, stratified_draw, stratum_of
+from ratewise.operators.split import Draw, resample_membership, stratified_draw, stratum_of, with_key_starts
 from ratewise.sources.tables import read_ratings
 from tests.conftest import folder
 
@@ -71,6 +74,27 @@ def test_straddle_buckets_of_mixed_widths(spark, keyed, monkeypatch):
     assert got == want
 
 
+def test_md5_of_many_texts_equals_hashlib():
+    texts = ["", "a", "é" * 30, *("x" * n for n in (44, 45, 46, 53, 54, 55, 109, 110, 300))]
+    sliced = pa.array(["left out", *texts])[1:]
+    prefixes = ["1:outer:1:", "1:outer:2:", "1:holdout:0:"]
+    want = [[hashlib.md5((p + t).encode()).digest()[0] for t in texts] for p in prefixes]
+    assert [found.tolist() for found in md5_first_bytes(sliced, prefixes)] == want
+
+
+@pytest.mark.parametrize("limit", [1_000_000, 2])
+def test_stored_starts_give_the_same_draws(keyed, monkeypatch, limit):
+    monkeypatch.setattr(split_mod, "RANK_LIMIT_ROWS", limit)
+    outer, inner = Draw(0.2, 1, "outer"), Draw(0.2, 1, "inner")
+    stored = with_key_starts(keyed, [(outer, [1, 2]), (inner, [1, 2])]).cache()
+    flag = stratified_draw(stored, outer, [1, 2])[2]
+    got = {r[0] for r in stored.where(flag).select("rating_id").collect()}
+    assert got == {r[0] for r in literal_draw(keyed, outer, rep=2).collect()}
+    columns = ["rating_id", "part_1", "scored_1", "part_2", "scored_2"]
+    found = resample_membership(stored, times=2, keep=["rating_id"])
+    assert sorted(found.select(columns).collect()) == sorted(resample_membership(keyed, times=2).select(columns).collect())
+
+
 def test_quota_per_stratum(spark, keyed):
     draw = Draw(0.2, 3, "outer")
     flag = stratified_draw(keyed, draw, [1])[1]
