@@ -48,11 +48,16 @@ def _backtest_block(rows: DataFrame, attributes: DataFrame, years: Sequence[int]
     by_year = write_table(rows.groupBy("movie_id", "year").agg(F.count("*").alias("n"), F.sum("rating").alias("s")),
                           ws.path(name, "movie-years"))
     movie = grouped(by_year, "movie_id", lambda i: f"s - n * {mu[i]}", "n", "sum")
-    movie = write_table(movie.selectExpr("movie_id", f"{_per_year(ss, ns, penalty)} AS bm"), ws.path(name, "movie"))
+    totals = write_table(movie.selectExpr("movie_id", *ns, *ss, f"{_per_year(ss, ns, penalty)} AS bm"), ws.path(name, "movie-totals"))
+    movie = write_table(totals.select("movie_id", "bm"), ws.path(name, "movie"))
     user = grouped(rows.join(movie, "movie_id"), "user_id", lambda i: f"rating - {mu[i]} - bm[{i}]")
     user = write_table(user.selectExpr("user_id", f"{_per_year(ss, ns, penalty)} AS bu"), ws.path(name, "user"))
-    rest = grouped(rows.join(movie, "movie_id").join(user, "user_id"), "movie_id",
-                   lambda i: f"rating - {mu[i]} - bm[{i}] - bu[{i}]")
+    # What a movie's ratings leave after both effects follows from its totals and the sum of its users' effects,
+    # so that no rating has to carry its movie's array through the join with the users.
+    users = rows.select("user_id", "movie_id", "year").join(user, "user_id").groupBy("movie_id").agg(
+        *[F.expr(f"{early(i, f'bu[{i}]')} AS u{i}") for i in k])
+    rest = totals.join(users, "movie_id").selectExpr(
+        "movie_id", *ns, *[f"s{i} - n{i} * coalesce(bm[{i}], 0D) - u{i} AS s{i}" for i in k])
     rest = write_table(rest.join(attributes.select("movie_id", "genres", "release_year"), "movie_id", "left"),
                        ws.path(name, "rest"))
 
@@ -66,13 +71,14 @@ def _backtest_block(rows: DataFrame, attributes: DataFrame, years: Sequence[int]
     rest = rest.join(release, rest["release_year"].eqNullSafe(release["_release_year"]), "left")
     movie = write_table(rest.select("movie_id", "bg", "by").join(movie, "movie_id"), ws.path(name, "movie-all"))
 
-    # Each test row takes the effects of its own year's model.
+    # Each test row takes the effects of its own year's model, the movie's before it is sent on to its user's.
     place = "CASE year " + " ".join(f"WHEN {y} THEN {i}" for i, y in enumerate(years)) + " END"
     mean = f"element_at(array({', '.join(mu)}), place + 1)"
     test = rows.withColumn("place", F.expr(place)).where("place IS NOT NULL")
-    scored = test.join(movie, "movie_id", "left").join(user, "user_id", "left").selectExpr(
-        "year", f"rating - {mean} AS rest", "get(bm, place) IS NOT NULL AND get(bu, place) IS NOT NULL AS known",
-        "get(bm, place) + get(bu, place) + get(bg, place) + get(by, place) AS effects")
+    test = test.join(movie, "movie_id", "left").selectExpr(
+        "user_id", "year", "place", f"rating - {mean} AS rest", *[f"get({b}, place) AS {b}" for b in ("bm", "bg", "by")])
+    scored = test.join(user, "user_id", "left").selectExpr(
+        "year", "rest", "bm IS NOT NULL AND get(bu, place) IS NOT NULL AS known", "bm + get(bu, place) + bg + by AS effects")
     return scored.groupBy("year").agg(
         F.count("*").alias("n_test"), F.count_if("known").alias("n_scored"),
         F.sqrt(F.avg(F.expr("CASE WHEN known THEN rest * rest END"))).alias("mean_rmse"),

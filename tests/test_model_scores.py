@@ -103,6 +103,12 @@ def test_averaged_effects_write_inner_splits(spark):
     assert {r[0] for r in newest.select("part_1").distinct().collect()} >= {"test", "inner_train", "inner_test"}
 
 
+def test_backtest_rows_carry_one_effect_of_their_movie(spark):
+    plan = modelling.yearly_backtest(spark, folder("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    below = plan[plan.index("Join LeftOuter, (user_id"):]
+    assert "bm#" in below and "[place" in below.split("Join LeftOuter, (movie_id")[0]
+
+
 def test_removed_rows(spark):
     where = folder("odd")
     removed = modelling.removed_rows(spark, where)
