@@ -15,7 +15,7 @@ from ratewise.functions.columns import seeded_key
 from ratewise.functions.digests import md5_first_bytes
 from ratewise.operators import split as split_mod
 from ratewise.operators.identity import with_rating_ids
-from ratewise.operators.split import Draw, resample_membership, stratified_draw, stratum_of, with_key_starts
+from ratewise.operators.split import Draw, mask_columns, resample_membership, stratified_draw, stratum_of, with_key_starts, with_masks
 from ratewise.sources.tables import read_ratings
 from tests.conftest import folder
 
@@ -129,3 +129,10 @@ def test_resamples_lose_no_row_and_inner_test_is_covered(spark, keyed):
         assert scored.join(train.select("user_id").distinct(), "user_id", "left_anti").count() == 0
     reps_differ = m.where(F.col("part_1") != F.col("part_2")).count()
     assert reps_differ > 0
+
+
+def test_masks_say_the_same_as_parts(keyed):
+    found = resample_membership(keyed, times=3)
+    masks = mask_columns()
+    derived = with_masks(found.drop(*masks), 3)
+    assert found.select("rating_id", *masks).exceptAll(derived.select("rating_id", *masks)).count() == 0
