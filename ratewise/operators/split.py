@@ -93,15 +93,16 @@ def with_key_starts(df: DataFrame, draws: Sequence[tuple[Draw, Sequence[int]]],
     """``df`` with the first byte of each row's hash for every rep of some draws, to be written before drawing."""
     prefixes = {start_col(draw, rep): _key_prefix(draw, rep) for draw, reps in draws for rep in reps}
 
-    def hashed(batches):
-        for batch in batches:
-            starts = md5_first_bytes(batch[id_col], list(prefixes.values()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, starts)], [*batch.schema.names, *prefixes])
-
-    schema = StructType(list(df.schema))
+    schema = StructType()
     for name in prefixes:
         schema = schema.add(name, ShortType())
-    return df.mapInArrow(hashed, schema)
+
+    # A function of the ids alone: the other columns need not be passed to Python and back.
+    @F.arrow_udf(schema)
+    def starts(ids: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays([pa.array(x) for x in md5_first_bytes(ids, list(prefixes.values()))], list(prefixes))
+
+    return df.withColumn("_starts", starts(id_col)).select(*df.columns, "_starts.*")
 
 
 def start_columns(df: DataFrame) -> list[str]:

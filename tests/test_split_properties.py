@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import re
 from decimal import Decimal
 
 import pyarrow as pa
@@ -95,6 +96,11 @@ def test_stored_starts_give_the_same_draws(keyed, monkeypatch, limit):
     assert sorted(found.select(columns).collect()) == sorted(resample_membership(keyed, times=2).select(columns).collect())
 
 
+def test_only_ids_are_passed_to_python_for_hashing(keyed):
+    plan = with_key_starts(keyed, [(Draw(0.2, 1, "outer"), [1, 2])])._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" not in plan and re.findall(r"ArrowEvalPython \[(.*?)\]", plan)[0].count("(rating_id#") == 1
+
+
 def test_quota_per_stratum(spark, keyed):
     draw = Draw(0.2, 3, "outer")
     flag = stratified_draw(keyed, draw, [1])[1]
