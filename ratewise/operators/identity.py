@@ -18,6 +18,9 @@ from ratewise.functions.columns import row_id
 
 RATING_FIELDS = ["user_id", "movie_id", "rating", "rated_at"]
 
+# SQL for the id of a numbered rating, the same text as that of ``row_id``.
+RATING_ID = "concat_ws(':', " + ", ".join(f"coalesce(CAST({c} AS STRING), '')" for c in [*RATING_FIELDS, "occurrence"]) + ")"
+
 # Copies expanded by one generator row.  Larger copy groups are cut into
 # chunks of this many copies and spread over tasks before expansion.
 COPY_CHUNK = 1 << 20

@@ -15,23 +15,25 @@ row is drawn exactly when its ``(hash, row_id)`` is at or below the cut-off:
 a per-row comparison with literals, with no join back and no global sort.
 
 Hashing costs far more than all the rest, and each draw reads the table several
-times.  :func:`with_key_starts` therefore stores the first byte of every hash.
-A draw then counts and compares these bytes and hashes only the rows whose byte
-equals that of their stratum's cut-off, about one in 256.
+times.  :func:`with_key_starts` therefore stores the first byte of every hash,
+those of up to seven reps in one number.  A draw then counts these bytes, compares
+those of all reps in a few steps, and hashes only the rows whose byte equals that
+of their stratum's cut-off, about one in 256 per rep.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ShortType, StructType
+from pyspark.sql.types import LongType, StructType
 
 from ratewise.functions.digests import md5_first_bytes
 from ratewise.session import new_folder, stored_keys, write_table
@@ -47,6 +49,9 @@ MAX_BUCKET_DIGITS = 5
 RANK_LIMIT_ROWS = 1_000_000
 REFINE_DIGITS = 2
 HASH_DIGITS = 32
+# First bytes of hashes lie side by side in a number, each with a spare bit above it; 63 bits hold seven.
+FIELD_BITS = 9
+FIELDS = 7
 
 TRAIN, VALIDATION = "train", "validation"
 TEST, INNER_TRAIN, INNER_TEST, DROPPED = "test", "inner_train", "inner_test", "dropped"
@@ -84,23 +89,30 @@ def _key_sql(draw: Draw, rep: int, id_col: str) -> str:
     return f"md5(concat('{_key_prefix(draw, rep)}', {id_col}))"
 
 
-def start_col(draw: Draw, rep: int) -> str:
-    """Column for the first byte of a row's hash in one rep of a draw."""
-    return f"_start_{int(draw.seed)}_{draw.salt}_{int(rep)}"
+def start_col(draw: Draw, reps: Sequence[int]) -> str:
+    """Column for the first bytes of a row's hashes in up to seven reps of a draw."""
+    return "_".join(map(str, ["_start", int(draw.seed), draw.salt, *reps]))
+
+
+def _in_fields(reps: Sequence[int]) -> list[Sequence[int]]:
+    """Reps in parts whose first bytes fit one number."""
+    return [reps[i:i + FIELDS] for i in range(0, len(reps), FIELDS)]
 
 
 def with_key_starts(df: DataFrame, draws: Sequence[tuple[Draw, Sequence[int]]], id_col: str = "rating_id") -> DataFrame:
     """``df`` with the first byte of each row's hash for every rep of some draws, to be written before drawing."""
-    prefixes = {start_col(draw, rep): _key_prefix(draw, rep) for draw, reps in draws for rep in reps}
+    prefixes = {start_col(draw, part): [_key_prefix(draw, rep) for rep in part] for draw, reps in draws for part in _in_fields(reps)}
 
     schema = StructType()
     for name in prefixes:
-        schema = schema.add(name, ShortType())
+        schema = schema.add(name, LongType())
 
     # A function of the ids alone: the other columns need not be passed to Python and back.
     @F.arrow_udf(schema)
     def starts(ids: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays([pa.array(x) for x in md5_first_bytes(ids, list(prefixes.values()))], list(prefixes))
+        found = iter(md5_first_bytes(ids, sum(prefixes.values(), [])))
+        packed = [sum(next(found).astype(np.int64) << FIELD_BITS * i for i in range(len(part))) for part in prefixes.values()]
+        return pa.StructArray.from_arrays([pa.array(x) for x in packed], list(prefixes))
 
     return df.withColumn("_starts", starts(id_col)).select(*df.columns, "_starts.*")
 
@@ -142,97 +154,27 @@ def _need_sql(buckets: Sequence[Mapping]) -> str:
     return lookups[0] if len(lookups) == 1 else f"coalesce({', '.join(lookups)})"
 
 
-def stratified_draw(
-    df: DataFrame,
-    draw: Draw,
-    reps: Sequence[int],
-    label: str = "rating",
-    id_col: str = "rating_id",
-    eligible: Mapping[int, str] | None = None,
-) -> dict[int, Column]:
-    """For each rep, a boolean Column marking the rows of ``df`` the draw takes.
-
-    ``eligible[rep]``, a SQL condition, restricts a rep's draw (and its
-    quantiles) to some rows; by default every row is eligible.  ``label``
-    must be non-null.  Three small jobs run here: quantiles and counts,
-    bucket counts, and the ranking of the straddling buckets; they return at
-    most a few numbers per rep and stratum to the driver.  Expressions are
-    SQL text so that Spark parses each in one call.  With the columns of
-    :func:`with_key_starts` for this draw, hardly any row is hashed again.
-    """
-    reps = list(reps)
-    keys = {r: _key_sql(draw, r, id_col) for r in reps}
-    elig = {r: (f"({eligible[r]})" if eligible is not None else "true") for r in reps}
-    quantiles = "array(" + ", ".join(str(q) for q in QUANTILES) + ")"
+def _hashed(rows: DataFrame, draw: Draw, taken: Mapping[int, str], strata: Mapping[int, str], id_col: str) -> DataFrame:
+    """``rep, stratum, key, rid``: the hash of each row for every rep whose SQL condition ``taken`` holds."""
+    cells = ", ".join(f"CASE WHEN {taken[r]} THEN named_struct('rep', {r}, 'stratum', {strata[r]}, 'prefix', '{_key_prefix(draw, r)}') END"
+                      for r in taken)
+    return (rows.selectExpr(f"explode(array({cells})) AS c", f"{id_col} AS rid")
+            .where("c IS NOT NULL").selectExpr("c.rep", "c.stratum", "md5(concat(c.prefix, rid)) AS key", "rid"))
 
-    # 1. Quantile cuts and eligible counts per rep (one shared pass when all
-    #    reps split the same rows).
-    if eligible is None:
-        row = df.agg(F.expr(f"percentile({label}, {quantiles}) AS q"), F.expr(f"count({label}) AS n")).first()
-        cuts = {r: sorted(set(row["q"] or [])) for r in reps}
-        counts = {r: row["n"] for r in reps}
-    else:
-        # Rows are first counted per label, which is cheaper than adding each one to every rep's percentiles.
-        values = df.where(f"{label} IS NOT NULL").groupBy(F.col(label).alias("x")).agg(
-            *[F.expr(f"count_if({elig[r]}) AS n{r}") for r in reps])
-        row = values.agg(*[F.expr(f"percentile(x, {quantiles}, n{r}) AS q{r}") for r in reps],
-                         *[F.expr(f"coalesce(sum(n{r}), 0) AS n{r}") for r in reps]).first()
-        cuts = {r: sorted(set(row[f"q{r}"] or [])) for r in reps}
-        counts = {r: row[f"n{r}"] for r in reps}
-    live = [r for r in reps if counts[r]]
-    if not live:
-        return {r: F.lit(False) for r in reps}
-    stored = all(start_col(draw, r) in df.columns for r in live)
-    digits = 2 if stored else _bucket_digits(max(counts[r] for r in live))
-    strata = {r: _stratum_sql(label, cuts[r]) for r in live}
-
-    # 2. Rows per (rep, stratum, bucket); running totals find the bucket
-    #    holding each stratum's quota.  Each row is hashed once per rep,
-    #    unless the starts of its hashes are stored.
-    def hashed(rows: DataFrame, taken: Mapping[int, str]) -> DataFrame:
-        cells = ", ".join(
-            f"CASE WHEN {taken[r]} THEN named_struct('rep', {r}, 'stratum', {strata[r]}, 'prefix', '{_key_prefix(draw, r)}') END"
-            for r in live)
-        return (rows.selectExpr(f"explode(array({cells})) AS c", f"{id_col} AS rid")
-                .where("c IS NOT NULL").selectExpr("c.rep", "c.stratum", "md5(concat(c.prefix, rid)) AS key", "rid"))
-
-    if stored:
-        cells = ", ".join(f"CASE WHEN {elig[r]} THEN named_struct('rep', {r}, 'stratum', {strata[r]}, "
-                          f"'start', {start_col(draw, r)}) END" for r in live)
-        bucket_counts = (df.selectExpr(f"explode(array({cells})) AS c").where("c IS NOT NULL")
-                         .groupBy("c.rep", "c.stratum", "c.start").agg(F.count(F.lit(1)).alias("cnt"))
-                         .selectExpr("rep", "stratum", "lpad(lower(hex(start)), 2, '0') AS bucket", "cnt"))
-    else:
-        exploded = hashed(df, elig)
-        bucket_counts = exploded.groupBy("rep", "stratum", F.substring("key", 1, digits).alias("bucket")).agg(
-            F.count(F.lit(1)).alias("cnt"))
-    part = Window.partitionBy("rep", "stratum")
-    running = part.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    quota = F.ceil(F.lit(Decimal(str(draw.p))) * F.sum("cnt").over(part)).cast("bigint")
-    straddle = (bucket_counts
-                .select("rep", "stratum", "bucket", "cnt", quota.alias("quota"),
-                        F.coalesce(F.sum("cnt").over(running), F.lit(0)).alias("before"))
-                .where((F.col("before") < F.col("quota"))
-                       & (F.col("before") + F.col("cnt") >= F.col("quota")))
-                .select("rep", "stratum", "bucket", "cnt", (F.col("quota") - F.col("before")).alias("need"))
-                .collect())
-    straddle = [t.asDict() for t in straddle]
-    if stored:
-        # Only rows of straddling buckets are hashed from here on.
-        first = {r: {t["stratum"]: f"{int(t['bucket'], 16)}S" for t in straddle if t["rep"] == r} for r in live}
-        near = {r: f"{start_col(draw, r)} = {_by_stratum(strata[r], first[r])}" if first[r] else "false" for r in live}
-        exploded = hashed(df.where(" OR ".join(near.values())), {r: f"{near[r]} AND {elig[r]}" for r in live})
 
+def _cut_offs(hashed: DataFrame, straddle: list[dict]) -> dict[int, dict[int, str]]:
+    """Per rep and stratum, hash and id of the row at the quota, from the buckets that straddle it."""
     # A straddling bucket too big to rank in one task is refined: its rows are
     # counted again by a longer hash prefix, and the quota moves to the
     # sub-bucket that straddles it.  Each round reads only that bucket's rows.
+    running = Window.partitionBy("rep", "stratum").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     while any(t["cnt"] > RANK_LIMIT_ROWS for t in straddle):
         big = [t for t in straddle if t["cnt"] > RANK_LIMIT_ROWS]
         keep = [t for t in straddle if t["cnt"] <= RANK_LIMIT_ROWS]
         width = len(big[0]["bucket"]) + REFINE_DIGITS
         if width > HASH_DIGITS:
             break
-        sub = (exploded.withColumn("need", F.expr(_need_sql(big)))
+        sub = (hashed.withColumn("need", F.expr(_need_sql(big)))
                .where("need IS NOT NULL")
                .groupBy("rep", "stratum", F.substring("key", 1, width).alias("bucket"))
                .agg(F.max("need").alias("need"), F.count(F.lit(1)).alias("cnt"))
@@ -244,34 +186,185 @@ def stratified_draw(
                .collect())
         straddle = keep + [t.asDict() for t in sub]
 
-    # 3. Rank only the rows of straddling buckets; the row at the quota is the
-    #    stratum's cut-off.
-    cutoffs: dict[int, dict[int, str]] = {r: {} for r in live}
+    # Only the rows of straddling buckets are ranked.
+    found: dict[int, dict[int, str]] = {}
     if straddle:
-        ranked = (exploded.withColumn("need", F.expr(_need_sql(straddle)))
+        ranked = (hashed.withColumn("need", F.expr(_need_sql(straddle)))
                   .where("need IS NOT NULL")
                   .withColumn("_rank", F.row_number().over(
                       Window.partitionBy("rep", "stratum").orderBy("key", "rid")))
                   .where(F.col("_rank") == F.col("need"))
                   .select("rep", "stratum", "key", "rid").collect())
         for t in ranked:
-            cutoffs[t["rep"]][t["stratum"]] = t["key"] + t["rid"]
-
-    # 4. Per-row comparison with the cut-offs.  The hash has a fixed length,
-    #    so comparing ``hash || row_id`` as text orders rows by hash, then id.
-    flags: dict[int, Column] = {}
-    for r in reps:
-        if r not in live or not cutoffs[r]:
-            flags[r] = F.lit(False)
-            continue
-        below = f"concat({keys[r]}, {id_col}) <= {_by_stratum(strata[r], {s: f"'{v}'" for s, v in cutoffs[r].items()})}"
-        if stored:
-            start, edge = start_col(draw, r), _by_stratum(strata[r], {s: f"{int(v[:2], 16)}S" for s, v in cutoffs[r].items()})
-            below = f"if({start} = {edge}, {below}, {start} < {edge})"
-        flags[r] = F.expr(f"{elig[r]} AND coalesce({below}, false)")
+            found.setdefault(t["rep"], {})[t["stratum"]] = t["key"] + t["rid"]
+    return found
+
+
+def _label_cuts(df: DataFrame, reps: Sequence[int], label: str, out: str) -> tuple[dict[int, list[float]], int]:
+    """Each rep's quantile cuts of the labels of rows without its bit in ``out``, and the largest number of such rows."""
+    quantiles = "array(" + ", ".join(str(q) for q in QUANTILES) + ")"
+    # Rows are first counted per label, which is cheaper than adding each one to every rep's percentiles.
+    values = df.where(f"{label} IS NOT NULL").selectExpr(f"{label} AS x", f"{out} AS _out").groupBy("x").agg(
+        *[F.expr(f"count_if(_out & {1 << i}L = 0) AS n{r}") for i, r in enumerate(reps)])
+    row = values.agg(*[F.expr(f"percentile(x, {quantiles}, n{r}) AS q{r}") for r in reps],
+                     *[F.expr(f"coalesce(sum(n{r}), 0) AS n{r}") for r in reps]).first()
+    return {r: sorted(set(row[f"q{r}"] or [])) for r in reps}, max(row[f"n{r}"] for r in reps)
+
+
+def stratified_draw(
+    df: DataFrame,
+    draw: Draw,
+    reps: Sequence[int],
+    label: str = "rating",
+    id_col: str = "rating_id",
+) -> dict[int, Column]:
+    """For each rep, a boolean Column marking the rows of ``df`` the draw takes; see :func:`with_drawn`."""
+    flags = {}
+    for part, steps in _mask_steps(df, draw, reps, label, id_col, "0L"):
+        done: list[str] = []
+        for step in steps:
+            done.append(f"({step(*done)})")
+        flags |= {r: F.expr(f"{done[-1]} & {1 << i}L != 0") for i, r in enumerate(part)}
     return flags
 
 
+def with_drawn(df: DataFrame, name: str, draw: Draw, reps: Sequence[int], label: str = "rating", id_col: str = "rating_id",
+               out: str = "0L") -> DataFrame:
+    """``df`` with a number ``name`` of one bit per rep, the lowest for the first, set where the draw takes the row.
+
+    ``out``, SQL for such a number too, has the bits of the reps that leave a row out of the draw and its
+    quantiles; by default no row is left out.  ``label`` must be non-null.  Three small jobs run here:
+    quantiles and counts, bucket counts, and the ranking of the straddling buckets; they return few numbers
+    per rep and stratum to the driver.  Expressions are SQL text so that Spark parses each in one call.  With
+    the columns of :func:`with_key_starts` for this draw and these reps, hardly any row is hashed again.
+    """
+    marked, masks = df, []
+    for at, (_, steps) in enumerate(_mask_steps(df, draw, reps, label, id_col, out)):
+        # Each step has a column of its own: repeated in later steps, they would make the generated code too long to be compiled.
+        done: list[str] = []
+        for step in steps:
+            marked = marked.withColumn(f"{name}_{at}_{len(done)}", F.expr(step(*done)))
+            done.append(f"{name}_{at}_{len(done)}")
+        masks.append(f"shiftleft({done[-1]}, {at * FIELDS})")
+    return marked.selectExpr(*df.columns, f"{' | '.join(masks)} AS {name}")
+
+
+def _mask_steps(df: DataFrame, draw: Draw, reps: Sequence[int], label: str, id_col: str,
+                out: str) -> list[tuple[Sequence[int], list[Callable[..., str]]]]:
+    """For up to seven reps at a time, functions giving SQL from that of the steps before; the last gives the mask."""
+    reps = list(reps)
+    cuts, n_max = _label_cuts(df, reps, label, out)
+    found = []
+    for at, part in enumerate(_in_fields(reps)):
+        find = _mask_by_starts if start_col(draw, part) in df.columns else _mask_by_hashes
+        found.append((part, find(df, draw, part, cuts, n_max, label, id_col, f"shiftright({out}, {at * FIELDS})" if at else out)))
+    return found
+
+
+def _mask_by_hashes(df: DataFrame, draw: Draw, reps: Sequence[int], cuts: Mapping[int, Sequence[float]], n_max: int,
+                    label: str, id_col: str, out: str) -> list[Callable[..., str]]:
+    """The mask of up to seven reps by hashing every row in each pass."""
+    strata = {r: _stratum_sql(label, cuts[r]) for r in reps}
+    eligible = {r: f"({out}) & {1 << i}L = 0" for i, r in enumerate(reps)}
+    hashed = _hashed(df, draw, eligible, strata, id_col)
+    # Running totals of the rows per bucket find the bucket that holds each stratum's quota.
+    part = Window.partitionBy("rep", "stratum")
+    running = part.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    quota = F.ceil(F.lit(Decimal(str(draw.p))) * F.sum("cnt").over(part)).cast("bigint")
+    straddle = (hashed.groupBy("rep", "stratum", F.substring("key", 1, _bucket_digits(n_max)).alias("bucket"))
+                .agg(F.count(F.lit(1)).alias("cnt"))
+                .select("rep", "stratum", "bucket", "cnt", quota.alias("quota"),
+                        F.coalesce(F.sum("cnt").over(running), F.lit(0)).alias("before"))
+                .where((F.col("before") < F.col("quota"))
+                       & (F.col("before") + F.col("cnt") >= F.col("quota")))
+                .select("rep", "stratum", "bucket", "cnt", (F.col("quota") - F.col("before")).alias("need"))
+                .collect())
+    found = _cut_offs(hashed, [t.asDict() for t in straddle])
+    # The hash has a fixed length, so comparing ``hash || row_id`` as text orders rows by hash, then id.
+    keys = {r: _by_stratum(strata[r], {s: f"'{v}'" for s, v in found[r].items()}) for r in reps if r in found}
+    mask = " | ".join(["0L", *(f"if({eligible[r]} AND coalesce(concat({_key_sql(draw, r, id_col)}, {id_col}) <= {keys[r]}, false), {1 << i}L, 0L)"
+                               for i, r in enumerate(reps) if r in keys)])
+    return [lambda: mask]
+
+
+def _count_starts(df: DataFrame, starts: str, reps: int, zone: str, zones: int, out: str) -> np.ndarray:
+    """Number of rows by rep, zone of the label and first byte of the hash."""
+
+    def count(batches):
+        total = np.zeros((reps, zones * 256), np.int64)
+        for batch in batches:
+            first, fields, left_out = (x.to_numpy() for x in batch.columns)
+            for i in range(reps):
+                cells = first + (fields >> FIELD_BITS * i & 255)
+                total[i] += np.bincount(cells[left_out >> i & 1 == 0], minlength=zones * 256)
+        cells = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total.ravel()[cells])], ["cell", "n"])
+
+    rows = df.where(f"{zone} IS NOT NULL").selectExpr(f"256L * {zone} AS zone", starts, f"{out} AS _out")
+    total = np.zeros(reps * zones * 256, np.int64)
+    for cell, n in rows.mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n")).collect():
+        total[cell] = n
+    return total.reshape(reps, zones, 256)
+
+
+def _mask_by_starts(df: DataFrame, draw: Draw, reps: Sequence[int], cuts: Mapping[int, Sequence[float]], n_max: int,
+                    label: str, id_col: str, out: str) -> list[Callable[..., str]]:
+    """The mask of up to seven reps with stored first bytes of their hashes."""
+    # Zones lie between the cuts of all reps, so each zone belongs to one stratum of every rep.
+    inner = {r: cuts[r][1:-1] for r in reps}
+    edges = sorted({c for r in reps for c in inner[r]})
+    zone, zones = _stratum_sql(label, [0, *edges, 0]), range(len(edges) + 1)
+    strata = {r: [sum(c in inner[r] for c in edges[:z]) for z in zones] for r in reps}
+    starts = start_col(draw, reps)
+    counts = _count_starts(df, starts, len(reps), zone, len(zones), out)
+
+    # In every stratum, the byte of the quota's row.
+    straddle, limits = [], [0] * len(zones)
+    for i, r in enumerate(reps):
+        for stratum in sorted(set(strata[r])):
+            inside = [z for z in zones if strata[r][z] == stratum]
+            upto = counts[i, inside].sum(0).cumsum()
+            quota = math.ceil(Decimal(str(draw.p)) * int(upto[-1]))
+            if not quota:
+                continue
+            byte = int(np.searchsorted(upto, quota))
+            before = int(upto[byte - 1]) if byte else 0
+            straddle.append({"rep": r, "stratum": stratum, "bucket": f"{byte:02x}", "cnt": int(upto[byte]) - before, "need": quota - before})
+            for z in inside:
+                limits[z] |= byte << FIELD_BITS * i
+
+    # All reps are compared in one step: with the spare bits set, subtracting the limits keeps the spare bit
+    # of each byte that is at least its limit.  Subtracting one more shows which of them equal it.
+    spare, ones = (sum(x << FIELD_BITS * i for i in range(len(reps))) for x in (256, 1))
+
+    def rest(zone: str) -> str:
+        return f"({starts} | {spare}L) - {_by_stratum(zone, {z: f'{x}L' for z, x in enumerate(limits)})}"
+
+    def equal(zone: str, rest: str) -> str:
+        return f"{rest} & ~({rest} - {ones}L) & {spare}L"
+
+    at_limit = [f"& {256 << FIELD_BITS * i}L != 0" for i in range(len(reps))]
+    near = df.selectExpr("*", f"{zone} AS _zone").selectExpr("*", f"{rest('_zone')} AS _rest").selectExpr(
+        "*", f"{equal('_zone', '_rest')} AS _equal").where("_equal != 0")
+    cut_offs = _cut_offs(_hashed(near, draw, {r: f"_equal {at_limit[i]} AND ({out}) & {1 << i}L = 0" for i, r in enumerate(reps)},
+                                 {r: f"get(array({', '.join(map(str, strata[r]))}), _zone)" for r in reps}, id_col), straddle)
+    # The few rows at a limit go through a list of the reps; a condition for each rep would make the generated code
+    # too long to be compiled.
+    listed = []
+    for i, r in enumerate(reps):
+        found = [cut_offs.get(r, {}).get(stratum) for stratum in strata[r]]
+        keys = ", ".join("CAST(NULL AS STRING)" if key is None else f"'{key}'" for key in found)
+        listed.append(f"named_struct('field', {256 << FIELD_BITS * i}L, 'bit', {1 << i}L, 'prefix', '{_key_prefix(draw, r)}', 'keys', array({keys}))")
+
+    def mask(zone: str, rest: str, equal: str) -> str:
+        below = " | ".join(f"shiftright(~{rest}, {(FIELD_BITS - 1) * (i + 1)}) & {1 << i}L" for i in range(len(reps)))
+        ranked = (f"aggregate(array({', '.join(listed)}), 0L, (found, r) -> found | if({equal} & r.field != 0 AND "
+                  f"coalesce(concat(md5(concat(r.prefix, {id_col})), {id_col}) <= get(r.keys, {zone}), false), r.bit, 0L))")
+        return f"coalesce(({below} | if({equal} = 0, 0L, {ranked})) & ~({out}), 0L)"
+
+    return [lambda: zone, rest, equal, mask]
+
+
 def _flag(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(False))
 
@@ -285,8 +378,7 @@ def holdout_split(obs: DataFrame, p: float = 0.1, seed: int = 1,
     row is training, so no row is lost.  Only the drawn rows are joined to
     the key sets of the undrawn rows.
     """
-    drawn = stratified_draw(obs, Draw(p, seed, "holdout"), [0], label, id_col)[0]
-    marked = obs.withColumn("drawn", drawn)
+    marked = with_drawn(obs, "_drawn", Draw(p, seed, "holdout"), [0], label, id_col).selectExpr(*obs.columns, "_drawn != 0 AS drawn")
     undrawn = marked.where(~F.col("drawn"))
     users = stored_keys(undrawn.select("user_id").distinct()).withColumn("_u", F.lit(True))
     movies = stored_keys(undrawn.select("movie_id").distinct()).withColumn("_m", F.lit(True))
@@ -374,17 +466,12 @@ def resample_membership(train: DataFrame, times: int = 5, p: float = 0.2, inner_
     by several passes, so a large ``train`` should have the columns of :func:`with_key_starts`.
     """
     reps = list(range(1, times + 1))
-    outer = stratified_draw(train, Draw(p, seed, "outer"), reps, label, id_col)
-    marked = train.withColumns({f"_test_{r}": outer[r] for r in reps})
-    inner = stratified_draw(marked, Draw(inner_p, seed, "inner"), reps, label, id_col,
-                            eligible={r: f"NOT _test_{r}" for r in reps})
-    marked = marked.withColumns({f"_inner_{r}": inner[r] for r in reps})
-    # The user flags, the movie flags and the joins read the draws, so these are written.  One bit per rep instead of
-    # one column keeps the rows short where a join shuffles them, and the generated code small enough to be compiled.
     keep = list(keep or train.columns)
-    bits = {r: f"{1 << i}L" for i, r in enumerate(reps)}
-    masks = [" | ".join(f"if({flag}_{r}, {bit}, 0L)" for r, bit in bits.items()) + f" AS {flag}" for flag in ("_test", "_inner")]
-    marked = write_table(marked.selectExpr(*dict.fromkeys([*keep, "user_id", "movie_id"]), *masks), new_folder(train.sparkSession, "draws"))
+    marked = with_drawn(train, "_test", Draw(p, seed, "outer"), reps, label, id_col)
+    marked = with_drawn(marked, "_inner", Draw(inner_p, seed, "inner"), reps, label, id_col, "_test")
+    marked = marked.select(*dict.fromkeys([*keep, "user_id", "movie_id"]), "_test", "_inner")
+    # The user flags, the movie flags and the joins read the draws, so these are written.
+    marked = write_table(marked, new_folder(train.sparkSession, "draws"))
 
     def key_flags(key: str) -> DataFrame:
         return stored_keys(marked.groupBy(key).agg(F.expr(f"bit_or(~(_test | _inner)) AS {key}_in"),
@@ -393,7 +480,7 @@ def resample_membership(train: DataFrame, times: int = 5, p: float = 0.2, inner_
     joined = marked.join(key_flags("user_id"), "user_id").join(key_flags("movie_id"), "movie_id").selectExpr(
         *keep, "_test", "_inner", "user_id_in & movie_id_in AS _known_in", "user_id_tr & movie_id_tr AS _known_tr")
     out = []
-    for r, bit in bits.items():
+    for r, bit in ((r, f"{1 << (r - 1)}L") for r in reps):
         out += [f"CASE WHEN _test & {bit} != 0 THEN '{TEST}' WHEN _inner & {bit} = 0 THEN '{INNER_TRAIN}' "
                 f"WHEN _known_in & {bit} != 0 THEN '{INNER_TEST}' ELSE '{DROPPED}' END AS {part_col(r)}",
                 f"_test & _known_tr & {bit} != 0 AS {scored_col(r)}"]
@@ -408,10 +495,10 @@ def outer_membership(train: DataFrame, times: int = 5, p: float = 0.2, seed: int
 
     For jobs that neither tune nor score; ``scored_r`` is false for every row.
     """
-    outer = stratified_draw(train, Draw(p, seed, "outer"), list(range(1, times + 1)), label, id_col)
-    return train.withColumns(
-        {part_col(r): F.when(drawn, F.lit(TEST)).otherwise(F.lit(TRAIN)) for r, drawn in outer.items()}
-        | {scored_col(r): F.lit(False) for r in outer})
+    parts = [f"if(_test & {1 << (r - 1)}L != 0, '{TEST}', '{TRAIN}') AS {part_col(r)}" for r in range(1, times + 1)]
+    return with_drawn(train, "_test", Draw(p, seed, "outer"), range(1, times + 1), label, id_col).selectExpr(
+        *train.columns, *parts, *[f"false AS {scored_col(r)}" for r in range(1, times + 1)],
+        *[f"{f'~_test & {(1 << times) - 1}L' if part == 'tr' else '0L'} AS {mask_col(part)}" for part in ("in", "it", "tr", "sc")])
 
 
 def explode_reps(membership: DataFrame, times: int, cols: Sequence[str]) -> DataFrame:

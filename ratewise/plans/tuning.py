@@ -23,6 +23,7 @@ from ratewise.operators.effects import (
     fit_additive_effects,
 )
 from ratewise.operators.enrich import movie_attributes
+from ratewise.operators.identity import RATING_ID
 from ratewise.operators.split import (
     TEST,
     TRAIN,
@@ -34,9 +35,7 @@ from ratewise.operators.split import (
     outer_membership,
     part_col,
     resample_membership,
-    scored_col,
     start_columns,
-    with_masks,
 )
 from ratewise.operators.tuning import ResampleTuning, rep_effects
 from ratewise.plans.common import attributes, keyed_ratings, run_name
@@ -51,10 +50,6 @@ FIXED_PENALTY = 5.0
 RATING_COLS = ["user_id", "movie_id", "rating", "rated_at"]
 
 
-def membership_columns(times: int = TIMES) -> list[str]:
-    return [c for r in range(1, times + 1) for c in (part_col(r), scored_col(r))]
-
-
 def tuning_columns(membership: DataFrame) -> DataFrame:
     """What tuning reads of a membership table."""
     return membership.select("user_id", "movie_id", "rating", *mask_columns())
@@ -65,25 +60,32 @@ def resample_draws(*salts: str) -> list[tuple[Draw, range]]:
     return [(Draw(RESAMPLE_P, SEED, salt), range(1, TIMES + 1)) for salt in salts]
 
 
-def resample_table(ratings: DataFrame, ws: Workspace, run: str, times: int = TIMES) -> DataFrame:
-    """Five stratified 80/20 resamples with inner tuning splits, written to the workspace."""
+def inner_resamples(ratings: DataFrame, ws: Workspace, run: str, times: int = TIMES) -> DataFrame:
+    """Five stratified 80/20 resamples with inner tuning splits."""
     keyed = keyed_ratings(ratings, ws, run, resample_draws("outer", "inner"))
-    membership = resample_membership(keyed, times, RESAMPLE_P, RESAMPLE_P, SEED, keep=RATING_COLS)
-    return write_table(membership, ws.path(run, "resamples"))
+    return resample_membership(keyed, times, RESAMPLE_P, RESAMPLE_P, SEED, id_col=RATING_ID, keep=RATING_COLS)
 
 
-def outer_table(ratings: DataFrame, ws: Workspace, run: str, times: int = TIMES) -> DataFrame:
-    """The same five resamples without tuning splits and scored rows, written to the workspace."""
+def outer_resamples(ratings: DataFrame, ws: Workspace, run: str, times: int = TIMES) -> DataFrame:
+    """The same five resamples without tuning splits and scored rows."""
     keyed = keyed_ratings(ratings, ws, run, resample_draws("outer"))
-    membership = outer_membership(keyed, times, RESAMPLE_P, SEED)
-    return write_table(membership.select(*RATING_COLS, *membership_columns(times)), ws.path(run, "resamples"))
+    return outer_membership(keyed, times, RESAMPLE_P, SEED, id_col=RATING_ID)
+
+
+def written_resamples(membership: DataFrame, ws: Workspace, run: str, times: int = TIMES) -> DataFrame:
+    """Resamples written to the workspace, for jobs that read them several times.
+
+    The masks tell which rows are scored, so ``scored_r`` is not written beside them.
+    """
+    parts = [part_col(r) for r in range(1, times + 1)]
+    return write_table(membership.select(*RATING_COLS, *parts, *mask_columns()), ws.path(run, "resamples"))
 
 
-def _tuning(spark: SparkSession, folder: str, name: str, penalties=None, resamples=resample_table) -> ResampleTuning:
+def _tuning(spark: SparkSession, folder: str, name: str, penalties=None, resamples=inner_resamples) -> ResampleTuning:
     ws = workspace(spark)
     run = run_name(name, folder)
-    membership = resamples(read_ratings(spark, folder), ws, run)
-    return ResampleTuning(tuning_columns(with_masks(membership, TIMES)),
+    membership = written_resamples(resamples(read_ratings(spark, folder), ws, run), ws, run)
+    return ResampleTuning(tuning_columns(membership),
                           attributes(spark, folder), ws, f"{run}/tuning", TIMES,
                           penalties=dict(penalties or {}))
 
@@ -91,7 +93,7 @@ def _tuning(spark: SparkSession, folder: str, name: str, penalties=None, resampl
 def repeated_splits(spark: SparkSession, folder: str) -> DataFrame:
     """Each rated row once per rep with ``is_test``; test parts of reps may overlap."""
     ws = workspace(spark)
-    membership = outer_table(read_ratings(spark, folder), ws, run_name("resamples", folder))
+    membership = outer_resamples(read_ratings(spark, folder), ws, run_name("resamples", folder))
     long = explode_reps(membership, TIMES, RATING_COLS)
     return long.select(*RATING_COLS, F.col("rep").cast("int").alias("rep"),
                        (F.col("part") == TEST).alias("is_test"))
@@ -100,14 +102,14 @@ def repeated_splits(spark: SparkSession, folder: str) -> DataFrame:
 def tuning_splits(spark: SparkSession, folder: str) -> DataFrame:
     """Each rated row once per rep with its part: test, inner_train, inner_test or dropped."""
     ws = workspace(spark)
-    membership = resample_table(read_ratings(spark, folder), ws, run_name("resamples", folder))
+    membership = inner_resamples(read_ratings(spark, folder), ws, run_name("resamples", folder))
     long = explode_reps(membership, TIMES, RATING_COLS)
     return long.select(*RATING_COLS, F.col("rep").cast("int").alias("rep"), "part")
 
 
 def resampled_mean(spark: SparkSession, folder: str) -> DataFrame:
     """``mu``: mean over the five reps of each training part's mean rating."""
-    tuning = _tuning(spark, folder, "resampled-mean", resamples=outer_table)
+    tuning = _tuning(spark, folder, "resampled-mean", resamples=outer_resamples)
     mu = tuning.resampled_mean()
     return tuning.raw_movie_sums().agg(F.count(F.lit(1)).alias("_k")).select(
         F.lit(mu).cast("double").alias("mu"), F.lit(TIMES).cast("int").alias("n_reps"))
@@ -148,7 +150,7 @@ def averaged_movie_effects(spark: SparkSession, folder: str) -> DataFrame:
 
 def movie_effects_by_rep(spark: SparkSession, folder: str) -> DataFrame:
     """The five reps' movie effects (penalty 5) side by side, and their mean where present."""
-    tuning = _tuning(spark, folder, "effects-by-rep", {"movie": FIXED_PENALTY}, outer_table)
+    tuning = _tuning(spark, folder, "effects-by-rep", {"movie": FIXED_PENALTY}, outer_resamples)
     result = tuning.run_stage("movie")
     wide = rep_effects(result.sums, "movie_id", FIXED_PENALTY, TIMES)
     return wide.join(result.averaged.select("movie_id", F.col("effect").alias("mean_effect")),
@@ -249,12 +251,12 @@ def tune_fit_and_score(ratings: DataFrame, movies: DataFrame, ws: Workspace, run
     """
     attrs = movie_attributes(movies).select("movie_id", "genres", "release_year")
     keyed = keyed_ratings(ratings, ws, run, [(Draw(HOLDOUT_P, SEED, "holdout"), [0]), *resample_draws("outer", "inner")])
-    split = write_table(holdout_split(keyed, HOLDOUT_P, SEED), ws.path(run, "split"),
+    split = write_table(holdout_split(keyed, HOLDOUT_P, SEED, id_col=RATING_ID), ws.path(run, "split"),
                         partition_by=["role"])
-    train = split.where(F.col("role") == TRAIN).select("rating_id", *RATING_COLS, *start_columns(keyed))
-    membership = write_table(resample_membership(train, TIMES, RESAMPLE_P, RESAMPLE_P, SEED, keep=RATING_COLS),
-                             ws.path(run, "resamples"))
-    tuning = ResampleTuning(tuning_columns(with_masks(membership, TIMES)),
+    train = split.where(F.col("role") == TRAIN).select(*RATING_COLS, "occurrence", *start_columns(keyed))
+    membership = resample_membership(train, TIMES, RESAMPLE_P, RESAMPLE_P, SEED, id_col=RATING_ID, keep=RATING_COLS)
+    membership = written_resamples(membership, ws, run)
+    tuning = ResampleTuning(tuning_columns(membership),
                             attrs, ws, f"{run}/tuning", TIMES)
     tuning.run()
     model = fit_additive_effects(train.select("user_id", "movie_id", "rating"), attrs, ws,

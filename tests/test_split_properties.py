@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import hashlib
 import math
 import re
@@ -17,6 +18,8 @@ from ratewise.functions.digests import md5_first_bytes
 from ratewise.operators import split as split_mod
 from ratewise.operators.identity import with_rating_ids
 from ratewise.operators.split import Draw, mask_columns, resample_membership, stratified_draw, stratum_of, with_key_starts, with_masks
+from ratewise.plans import tuning
+from ratewise.session import new_folder, workspace, write_table
 from ratewise.sources.tables import read_ratings
 from tests.conftest import folder
 
@@ -142,3 +145,29 @@ def test_masks_say_the_same_as_parts(keyed):
     masks = mask_columns()
     derived = with_masks(found.drop(*masks), 3)
     assert found.select("rating_id", *masks).exceptAll(derived.select("rating_id", *masks)).count() == 0
+
+
+def test_stored_starts_of_nine_reps(spark, keyed):
+    draws = [(Draw(0.2, 1, "outer"), range(1, 10)), (Draw(0.2, 1, "inner"), range(1, 10))]
+    stored = with_key_starts(keyed, draws).cache()
+    assert len(split_mod.start_columns(stored)) == 4  # seven reps in one number
+    masks = ["rating_id", *mask_columns()]
+    found = resample_membership(stored, times=9, keep=["rating_id"]).select(masks)
+    assert sorted(found.collect()) == sorted(resample_membership(keyed, times=9, keep=["rating_id"]).select(masks).collect())
+
+
+def test_code_of_two_draws_is_short_enough_to_be_compiled(spark, keyed):
+    draws = [(Draw(0.2, 1, salt), range(1, 6)) for salt in ("outer", "inner")]
+    marked = write_table(with_key_starts(keyed, draws), new_folder(spark, "starts"))
+    for (draw, reps), out in zip(draws, ("0L", "outer"), strict=True):
+        marked = split_mod.with_drawn(marked, draw.salt, draw, reps, out=out)
+    debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+    code = debug.codegenString(marked._jdf.queryExecution().executedPlan())
+    # The Java machine only interprets methods of more than 8,000 bytes, which takes many times as long.
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 4000
+
+
+def test_splits_that_are_read_once_are_not_written_first(spark):
+    before = set(glob.glob(f"{workspace(spark).root.removeprefix('file:')}/resamples-*/resamples"))
+    assert tuning.repeated_splits(spark, folder("sf0.001")).count() == 5 * tuning.tuning_splits(spark, folder("sf0.001")).where("rep = 1").count()
+    assert set(glob.glob(f"{workspace(spark).root.removeprefix('file:')}/resamples-*/resamples")) == before
